@@ -1,0 +1,89 @@
+"""Type-aware access to JSON held as ``variant`` values, where 10, "10" and {"pk": 10} can be told apart."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.numeric import finite
+from shelfcast.functions.text import read_number
+
+
+def with_document(rows: DataFrame, text_column: str) -> DataFrame:
+    """Add ``document``: the text parsed as exactly one JSON value, or null.
+
+    JSON allows a key to repeat, and the last value counts. Spark accepts that only under a session option, which
+    is switched on here.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(text_column)
+    # Spark ignores whatever follows the first value, so the text is parsed in an array that a marker must close.
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.col("document")
+    return rows.withColumn(
+        "document", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
+    ).withColumn("document", F.when(F.try_variant_get(wrapped, "$[1]", "string") == marker, member(wrapped, "[0]")))
+
+
+def member(value: Column, path: str) -> Column:
+    """The value under a case-sensitive path such as 'a.b' or '[0]'; null if absent."""
+    return F.try_variant_get(value, f"${path}" if path.startswith("[") else f"$.{path}", "variant")
+
+
+def first_member(value: Column, *keys: str) -> Column:
+    """The value of the first key that is present and not JSON null. 0, false and "" count as values."""
+    *earlier, last = [member(value, key) for key in keys]
+    return F.coalesce(*[F.when(~F.is_variant_null(candidate), candidate) for candidate in earlier], last)
+
+
+def is_object(value: Column) -> Column:
+    """Whether the value is a JSON object. Never null."""
+    return value.try_cast("struct<any:variant>").isNotNull()
+
+
+def is_string(value: Column) -> Column:
+    """Whether the value is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def is_number(value: Column) -> Column:
+    """Whether the value is a JSON number."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+
+
+def elements(value: Column) -> Column:
+    """The elements of a JSON array; null for anything else."""
+    return value.try_cast("array<variant>")
+
+
+def members(value: Column) -> Column:
+    """A JSON object as a map; null for anything else."""
+    return value.try_cast("map<string,variant>")
+
+
+def foreign_key(value: Column) -> Column:
+    """The value itself or, for a nested record, its ``pk``, else its ``id``."""
+    return F.coalesce(first_member(value, "pk", "id"), value)
+
+
+def as_text(value: Column) -> Column:
+    """The content of a non-empty string, or the JSON text of a number or boolean; else null."""
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    # The cast writes 10.0 as 10. Integers of this size are never stored as decimals, so the fraction was there.
+    lost_fraction = kind.startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
+    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).when(~kind.endswith(">") & (text != ""), text)
+
+
+def as_boolean(value: Column) -> Column:
+    """A JSON boolean; null for anything else, 1 and "true" included."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def as_number(value: Column) -> Column:
+    """A finite JSON number; null for anything else."""
+    return F.when(is_number(value), finite(value.try_cast("double")))
+
+
+def as_quantity(value: Column) -> Column:
+    """A JSON number, or a string that holds just a decimal number; else null."""
+    return read_number(value.try_cast("string"))
