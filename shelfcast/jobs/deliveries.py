@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.deliveries import Deliveries
+from shelfcast.operators.deliveries import FILE_KEY, Deliveries
 from shelfcast.operators.keyed import latest_rows
 from shelfcast.operators.panel import PANEL_KEY
 from shelfcast.schemas import INVENTORY_CONTRACTS
 from shelfcast.sources.files import write_table
 from shelfcast.sources.folders import materialize, scratch_folder
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.landing import read_delivery_folders
+from shelfcast.sources.tables import append_new, read_table
 from shelfcast.sources.upserts import BATCH, UpsertTable
 from shelfcast.threads import run_together
 
@@ -18,6 +19,11 @@ _DEMAND = "demand_history"
 _RECORD_ORDER = ["delivery_id", "record_no"]
 
 
+def land_deliveries(spark: SparkSession, deliveries_dir: str, data_dir: str) -> DataFrame:
+    """Add the CSV files of numbered delivery folders to the table ``csv_records`` of a data folder."""
+    return append_new(read_delivery_folders(spark, deliveries_dir), data_dir, "csv_records", [*FILE_KEY, "record_no"])
+
+
 def validate_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every delivery for its five files, write all ``failures`` and return the verdict on each file."""
     output_dir = output_dir or scratch_folder(spark)

@@ -1,4 +1,4 @@
-"""Landing API snapshots and refreshing the normalized tables from them."""
+"""Landing API snapshots, refreshing the normalized tables from them and checking the inventory tables."""
 
 from __future__ import annotations
 
@@ -9,23 +9,46 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.text import snapshot_id
 from shelfcast.operators import pages
+from shelfcast.plans.ingest import validate_tables
 from shelfcast.sources.files import replace_partitions, write_table
 from shelfcast.sources.folders import materialize, scratch_folder
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.landing import read_page_files
+from shelfcast.sources.tables import append_new, read_table, spread
 from shelfcast.threads import run_together
 
 _SNAPSHOT_KEY = ["snapshot_at", "resource"]
 _FOLDERS = ["snapshot_id", "resource"]
 
 
+def land_pages(spark: SparkSession, pages_dir: str, data_dir: str) -> DataFrame:
+    """Add API responses saved as SNAPSHOT/RESOURCE/NUMBER.json to the table ``api_pages`` of a data folder."""
+    return append_new(read_page_files(spark, pages_dir), data_dir, "api_pages", ["page_id"])
+
+
+def check_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Check the five inventory tables against their contracts and write the counts of ``table_failures``."""
+    return write_table(validate_tables(spark, data_dir), f"{output_dir}/table_failures")
+
+
 def _with_snapshot_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("snapshot_id", snapshot_id(F.col("snapshot_at")))
 
 
 def _refresh_table(elements: DataFrame, resource: str, output_dir: str) -> None:
+    """Replace a table by the latest snapshot, unless an earlier run has already landed a newer one."""
     own = elements.where(F.col("resource") == resource)
-    current = own.where(F.col("snapshot_at") == own.agg(F.max("snapshot_at")).scalar())
-    write_table(pages.normalize(current, resource), f"{output_dir}/normalized/{resource}")
+    latest = F.max("snapshot_at")
+    latest_at, latest_id = own.agg(latest.cast("string"), snapshot_id(latest)).first()
+    folders = find(elements.sparkSession, f"{output_dir}/raw/snapshot_id=*/resource={resource}")
+    landed_ids = [folder.path.split("/")[-2].removeprefix("snapshot_id=") for folder in folders]
+    if all(landed_id <= (latest_id or "") for landed_id in landed_ids):
+        current = own.where(F.col("snapshot_at") == F.lit(latest_at).cast("timestamp_ntz"))
+        write_table(pages.normalize(current, resource), f"{output_dir}/normalized/{resource}")
+
+
+def _land(rows: DataFrame, path: str) -> DataFrame:
+    replace_partitions(_with_snapshot_id(rows).hint("rebalance", *_FOLDERS), path, _FOLDERS)
+    return rows
 
 
 def _snapshot_counts(elements: DataFrame, failures: DataFrame) -> DataFrame:
@@ -49,19 +72,19 @@ def _snapshot_counts(elements: DataFrame, failures: DataFrame) -> DataFrame:
 def ingest_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land every snapshot, refresh the normalized tables from the latest one and report the counts.
 
-    Writes ``raw`` (JSON lines) and ``bad_pages`` with one folder per snapshot and resource, ``normalized`` with one
-    table per resource, ``failures`` and ``counts``. A rerun replaces the folders of the snapshots in its input and
-    keeps those of earlier ones.
+    Writes ``raw`` (JSON lines), ``bad_pages`` and ``failures`` with one folder per snapshot and resource,
+    ``normalized`` with one table per resource, and ``counts``. A rerun replaces the folders of the snapshots in its
+    input and keeps all others.
     """
     output_dir = output_dir or scratch_folder(spark)
     landed = read_table(spark, data_dir, "api_pages").where(F.col("resource").isin(*pages.RESOURCE_FIELDS))
-    elements = materialize(pages.page_elements(landed))
-    raw = _with_snapshot_id(pages.page_records(elements)).select(*_FOLDERS, "record_json")
+    elements = materialize(pages.page_elements(spread(landed)))
+    raw = _with_snapshot_id(pages.page_records(elements)).select(*_FOLDERS, "record_json").hint("rebalance", *_FOLDERS)
     failures, *_ = run_together(
         spark,
-        lambda: write_table(pages.processed_failures(elements), f"{output_dir}/failures"),
+        lambda: _land(materialize(pages.processed_failures(elements)), f"{output_dir}/failures"),
+        lambda: _land(pages.bad_pages(elements), f"{output_dir}/bad_pages"),
         lambda: replace_partitions(raw, f"{output_dir}/raw", _FOLDERS, "text"),
-        lambda: replace_partitions(_with_snapshot_id(pages.bad_pages(elements)), f"{output_dir}/bad_pages", _FOLDERS),
         *[partial(_refresh_table, elements, resource, output_dir) for resource in pages.RESOURCE_FIELDS],
     )
     return write_table(_snapshot_counts(elements, failures), f"{output_dir}/counts")

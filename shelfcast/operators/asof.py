@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import finite
 from shelfcast.operators.keyed import latest_rows
+from shelfcast.sources.folders import materialize
 
 
 def as_of_join(
@@ -51,20 +52,20 @@ def as_of_join(
     return events.join(spans, valid, "left").drop("fact_key", "bucket", "replaced_at")
 
 
-def _movement_times(movements: DataFrame) -> DataFrame:
-    return movements.select("movement_id", "part_id", "moved_at").distinct()
+def movement_times(ledger: DataFrame) -> DataFrame:
+    """The part and time of each movement, once."""
+    return ledger.select("movement_id", "part_id", "moved_at").distinct()
 
 
-def demand_as_of(movements: DataFrame, demand: DataFrame, ttl_days: int = 730) -> DataFrame:
-    """Each movement with the latest demand row of its part; a correction wins over the line that it corrects."""
+def with_demand_as_of(movements: DataFrame, demand: DataFrame, ttl_days: int = 730) -> DataFrame:
+    """Add the latest demand row of each movement's part; a correction wins over the line that it corrects."""
     facts = demand.withColumn("quantity_demand", finite(F.col("quantity_demand")))
-    return as_of_join(_movement_times(movements), facts, "part_id", "moved_at", "demand_date", ttl_days, ["line_no"])
+    return as_of_join(movements, facts, "part_id", "moved_at", "demand_date", ttl_days, ["line_no"])
 
 
-def stock_as_of(movements: DataFrame, stock: DataFrame, ttl_days: int = 30) -> DataFrame:
-    """Each movement with the last stock record fetched for its part. Lots are not added up."""
+def with_stock_as_of(movements: DataFrame, stock: DataFrame, ttl_days: int = 30) -> DataFrame:
+    """Add the last stock record fetched for each movement's part. Lots are not added up."""
     fetch_order = ["page_id", "record_pos"]
-    facts = stock.select(
-        "part_id", "snapshot_at", F.col("quantity").alias("stock_quantity"), "location_id", "status", *fetch_order
-    )
-    return as_of_join(_movement_times(movements), facts, "part_id", "moved_at", "snapshot_at", ttl_days, fetch_order)
+    facts = stock.selectExpr("part_id", "snapshot_at", "quantity as stock_quantity", "location_id", "status", *fetch_order)
+    # Stored first, or the filters of the join would be pushed into the JSON parsing and repeat it.
+    return as_of_join(movements, materialize(facts), "part_id", "moved_at", "snapshot_at", ttl_days, fetch_order)

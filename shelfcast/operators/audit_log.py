@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import first_label
 from shelfcast.operators.isolation import flag_anomalies
 from shelfcast.operators.keyed import union_all
-from shelfcast.operators.movements import ANOMALY_FEATURES, MIN_PART_MOVEMENTS, anomaly_features, top_risk_parts
+from shelfcast.operators.movements import (
+    ANOMALY_FEATURES,
+    FACTOR_SEPARATOR,
+    MIN_PART_MOVEMENTS,
+    anomaly_features,
+    top_risk_parts,
+)
 from shelfcast.settings import AnomalySettings
 
 # What the log needs to know about a scored movement.
@@ -69,6 +75,7 @@ def audit_events(risk: DataFrame, logged_at: datetime, min_rows: int = AnomalySe
             severity="'WARNING'",
         ),
     )
+    factors = f"array_remove(split(factors, '{FACTOR_SEPARATOR}'), '')"
     movements = _log(
         risk,
         logged_at,
@@ -84,7 +91,7 @@ def audit_events(risk: DataFrame, logged_at: datetime, min_rows: int = AnomalySe
             "risk_level || ' risk, scored ' || risk_score || '.'",
             severity="case risk_level when 'HIGH' then 'WARNING' when 'CRITICAL' then 'CRITICAL' else 'INFO' end",
             about=("part_id", "movement_id"),
-            metadata=f"to_json(struct(slice(factors, 1, {_LOGGED_FACTORS}) as factors))",
+            metadata=f"to_json(struct(slice({factors}, 1, {_LOGGED_FACTORS}) as factors))",
         ),
     )
     thin_parts = _log(

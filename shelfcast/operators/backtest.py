@@ -47,7 +47,7 @@ def with_newsvendor_choice(rows: DataFrame, levels: Sequence[float] = QuantileSe
     )
 
 
-def demand_variability() -> Column:
+def history_std() -> Column:
     """The population standard deviation of a series' ``history``: 0 without one, and exactly 0 if it is constant."""
     count = "greatest(size(history), 1)"
     mean = f"aggregate(history, 0d, (total, quantity) -> total + (quantity - history[0])) / {count}"
@@ -63,7 +63,7 @@ def backtest_frame(
     A missing unit costs its price; a spare one costs a day's holding. A part without a positive price costs nothing.
     """
     levels, costs = settings.quantiles.levels, settings.costs
-    per_part = {"price": non_negative("unit_cost"), "demand_std": demand_variability()}
+    per_part = {"price": non_negative("unit_cost"), "demand_std": history_std()}
     rows = repair_quantiles(quantiles(routed_forecast(holdout, settings.series, per_part)), levels)
     priced = rows.withColumns(
         {

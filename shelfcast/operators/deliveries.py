@@ -6,15 +6,17 @@ different from many small ones.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import csv_fields, has_unclosed_quote, read_cell
-from shelfcast.operators.validation import failed_check
+from shelfcast.operators.validation import failed_text_check
 from shelfcast.schemas import INVENTORY_CONTRACTS, Contract
 from shelfcast.sources.folders import materialize
+from shelfcast.sources.tables import spread
 
 FILE_KEY = ["delivery_id", "file_name"]
 
@@ -68,7 +70,7 @@ class Deliveries:
         """The data records with their file's description, their ``fields`` and whether they are ``malformed``."""
         text = F.col("record_text")
         return (
-            self._records.where("record_no != 0")
+            spread(self._records.where("record_no != 0"))
             .join(self.files, FILE_KEY)
             .withColumn("fields", csv_fields(text))
             .withColumn("malformed", has_unclosed_quote(text) | F.expr("size(fields) != field_count"))
@@ -81,15 +83,22 @@ class Deliveries:
         )
         whole_record = "array(struct('' as column_name, -1 as rule_no, -1 as place))"
         cell, rule_no = F.col("cell_text"), F.col("rule_no")
-        check = F.when(F.col("malformed"), "malformed")
+        check, rules_by_type = F.when(F.col("malformed"), "malformed"), defaultdict(list)
         for number, rule in enumerate(self._rules):
-            check = check.when(rule_no == number, failed_check(cell, rule))
+            check = check.when(rule_no == number, failed_text_check(cell, F.col(f"as_{rule.type}"), rule))
+            rules_by_type[rule.type].append(number)
+        values = {
+            f"as_{data_type}": F.when(rule_no.isin(numbers), read_cell(cell, data_type))
+            for data_type, numbers in rules_by_type.items()
+        }
         cell_failures = (
             self._split_records()
             .selectExpr("*", f"inline_outer(if(malformed, {whole_record}, expected))")
             .where("malformed or place >= 0")
             .withColumn("cell_text", F.expr("nullif(get(fields, place), '')"))
-            .select(*FILE_KEY, "record_no", "column_name", check.alias("check_name"), "cell_text")
+            .withColumns(values)
+            # Without the explode, the filter would be pushed down and read each cell again for every check.
+            .select(*FILE_KEY, "record_no", "column_name", F.explode(F.array(check)).alias("check_name"), "cell_text")
             .where("check_name is not null")
         )
         return header_failures.unionByName(cell_failures)
@@ -114,26 +123,22 @@ class Deliveries:
     def typed_rows(self, table: str) -> DataFrame:
         """The records of one table's files, typed, with ``reasons`` that list their faults or are empty."""
         contract = self._contracts[f"{table}.csv"]
-        cells = {name: F.expr(f"get(fields, expected[{at}].place)") for at, name in enumerate(contract)}
-
-        def reason(name: str) -> Column:
-            return F.concat(F.lit(f"{name}: "), failed_check(F.col(name), contract[name]))
-
+        texts = {f"{name}_text": F.expr(f"get(fields, expected[{at}].place)") for at, name in enumerate(contract)}
+        values = {name: read_cell(F.col(f"{name}_text"), rule.type) for name, rule in contract.items()}
+        cell_reasons = [
+            F.concat(F.lit(f"{name}: "), failed_text_check(F.col(f"{name}_text"), F.col(name), rule))
+            for name, rule in contract.items()
+        ]
         header_reasons = "array_join(transform(header_faults, fault -> fault.name || ': ' || fault.check_name), '; ')"
         reasons = (
             F.when(F.size("header_faults") > 0, F.expr(header_reasons))
             .when(F.col("malformed"), "malformed")
-            .otherwise(F.concat_ws("; ", *map(reason, contract)))
+            .otherwise(F.concat_ws("; ", *cell_reasons))
         )
         return (
             self._split_records()
             .where(F.col("file_name") == f"{table}.csv")
-            .withColumns(cells)
-            .select(
-                *[read_cell(F.col(name), rule.type).alias(name) for name, rule in contract.items()],
-                "delivery_id",
-                "record_no",
-                "record_text",
-                reasons.alias("reasons"),
-            )
+            .withColumns(texts)
+            .withColumns(values)
+            .select(*contract, "delivery_id", "record_no", "record_text", reasons.alias("reasons"))
         )

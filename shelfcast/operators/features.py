@@ -59,19 +59,26 @@ def model_features(features: Iterable[str] | None = None, excluded: Sequence[str
     return chosen
 
 
-def _offset_sum(rows: int, term: str = "{0}") -> str:
-    """SQL for the sum of a term over the offsets of the previous rows, grouped by week to keep the plan shallow."""
-    terms = [term.format(f"offset_{back}") for back in range(2, rows + 1)]
-    return "({})".format(" + ".join(f"({' + '.join(terms[at : at + 7])})" for at in range(0, len(terms), 7)))
+def _offset_sum(rows: int, term: str = "{}") -> str:
+    """SQL for the sum of a term over the previous rows, each taken as its offset to the latest of them.
+
+    Offsets avoid cancellation in the variance and make it exactly 0 on a constant stretch. The sum is written out
+    because Spark compiles that, whereas it interprets array lambdas and sliding window frames.
+    """
+    offsets = [f"coalesce(get(quantities, position - {back}) - previous, 0d)" for back in range(2, rows + 1)]
+    weeks = [" + ".join(map(term.format, offsets[at : at + 7])) for at in range(0, len(offsets), 7)]
+    return f"(({') + ('.join(weeks)}))"
 
 
 def _rolling_mean(rows: int) -> str:
-    return f"(count_{rows} * previous + {_offset_sum(rows)}) / greatest(count_{rows}, 1d)"
+    return f"(count_{rows} * previous + {_offset_sum(rows)}) / count_{rows}"
 
 
 def _rolling_std(rows: int) -> str:
-    squares = f"{_offset_sum(rows, '{0} * {0}')} - pow({_offset_sum(rows)}, 2) / greatest(count_{rows}, 1d)"
-    return f"sqrt(greatest({squares}, 0d) / greatest(count_{rows} - 1, 1d))"
+    # Spark gives a repeated expression a method of its own, which keeps the generated code small enough for the JIT.
+    squares = _offset_sum(rows, "pow({}, 2d)")
+    centred = f"{squares} - least(pow({_offset_sum(rows)}, 2d) / count_{rows}, {squares})"
+    return f"coalesce(sqrt(({centred}) / greatest(count_{rows} - 1d, 1d)), 0d)"
 
 
 def feature_rows(
@@ -81,36 +88,27 @@ def feature_rows(
 
     Lags and rolling windows count rows, not days, and only the requested rows are computed. ``keep`` names further
     columns of the series to repeat on its rows.
-
-    Rolling values are built from offsets to the previous quantity. That avoids cancellation in the variance and
-    makes it exactly 0 on a constant stretch.
     """
     bounds = {"start": F.lit(0) if start is None else start, "stop": F.size("dates") if stop is None else stop}
     positions = series.withColumns(bounds).selectExpr(
         "*", "explode(if(start < stop, sequence(start, stop - 1), null)) as position"
     )
     observed = positions.selectExpr(
-        "part_id",
+        "*",
         "dates[position] as demand_date",
-        "quantities[position] as quantity_demand",
         "coalesce(patterns[position], part_pattern) as demand_pattern",
         "get(quantities, position - 1) as previous",
-        *[f"get(quantities, position - {back}) as lag_{back}" for back in range(2, WARM_UP_ROWS + 1)],
-        "double(least(position, 7)) as count_7",
-        "double(least(position, 28)) as count_28",
-        *PART_ATTRIBUTES,
-        *keep,
+        *[f"double(greatest(least(position, {rows}), 1)) as count_{rows}" for rows in (7, 28)],
     )
-    offsets = [f"coalesce(lag_{back} - previous, 0d) as offset_{back}" for back in range(2, WARM_UP_ROWS + 1)]
-    return observed.selectExpr("*", *offsets).selectExpr(
+    return observed.selectExpr(
         *PANEL_KEY,
-        "quantity_demand",
+        "quantities[position] as quantity_demand",
         "demand_pattern",
         "weekday(demand_date) as day_of_week",
         "month(demand_date) as month",
         "weekofyear(demand_date) as week_of_year",
         "int(weekday(demand_date) >= 5) as is_weekend",
-        *[f"lag_{back}" for back in LAGS],
+        *[f"get(quantities, position - {back}) as lag_{back}" for back in LAGS],
         f"{_rolling_mean(7)} as rolling_mean_7",
         f"{_rolling_mean(28)} as rolling_mean_28",
         f"{_rolling_std(28)} as rolling_std_28",

@@ -78,17 +78,23 @@ def uncalibrated_intervals(backtest: DataFrame) -> DataFrame:
 
 def interval_coverage(rows: DataFrame, bounds: Sequence[str], pattern: str = "demand_pattern") -> DataFrame:
     """Coverage and mean width of the rows that have both ``bounds``, per pattern and in total."""
-    bounded = rows.select(pattern, "quantity_demand", *bounds).dropna().toDF("pattern", "actual", "lower", "upper")
-    # A rollup of nothing has no total, so a row of nulls is added that counts nowhere.
-    padded = bounded.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    named = rows.select(pattern, "quantity_demand", *bounds).toDF("pattern", "actual", "lower", "upper")
     actual, lower, upper = F.col("actual"), F.col("lower"), F.col("upper")
+    complete = F.expr("pattern is not null and actual + lower + upper is not null")
+    measures = named.select(
+        "pattern",
+        F.when(complete, is_covered(actual, lower, upper).cast("int")).alias("covered"),
+        F.when(complete, non_negative(upper - lower)).alias("width"),
+    )
+    # A rollup of nothing has no total, so a row of nulls is added that counts nowhere.
+    padded = measures.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
     return (
         padded.rollup("pattern")
         .agg(
             F.expr("grouping(pattern) = 1 as is_total"),
-            F.count(actual).alias("row_count"),
-            F.avg(is_covered(actual, lower, upper).cast("int")).alias("coverage"),
-            F.avg(F.greatest(upper, lower) - lower).alias("average_width"),
+            F.expr("count(covered) as row_count"),
+            F.expr("avg(covered) as coverage"),
+            F.expr("avg(width) as average_width"),
         )
         .where("is_total or row_count > 0")
         .selectExpr("is_total", "if(is_total, 'all', pattern) as demand_pattern", "row_count", "coverage", "average_width")

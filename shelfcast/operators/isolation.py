@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +24,18 @@ from shelfcast.sources.folders import materialize
 # The module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_WORD_BITS = 64
+_ROWS_PER_STEP = 256
 
-class _Tree(NamedTuple):
-    """A tree padded to full depth. The root is node 1, and node n has the children 2n and 2n + 1."""
+# Per feature the ends of its ranges and their sets of leaves; then each leaf's share in the mean path length.
+_LeafIndex = tuple[list[np.ndarray], list[np.ndarray], np.ndarray]
 
-    feature: np.ndarray
-    threshold: np.ndarray
+
+class _Leaves(NamedTuple):
+    """Leaves as boxes: a leaf holds the rows above ``low`` and up to ``high`` in every feature."""
+
+    low: np.ndarray
+    high: np.ndarray
     path_length: np.ndarray
 
 
@@ -37,27 +44,27 @@ def _expected_path_length(rows: int) -> float:
     return max(rows - 1, 0) if rows <= 2 else 2 * (math.log(rows - 1) + np.euler_gamma - (rows - 1) / rows)
 
 
-def _grow(sample: np.ndarray, depth: int, random: np.random.Generator) -> _Tree:
-    tree = _Tree(np.zeros(2**depth, np.int64), np.full(2**depth, np.inf), np.zeros(2 ** (depth + 1)))
-    pending = [(1, 0, sample)]
+def _grow(sample: np.ndarray, depth: int, random: np.random.Generator) -> Iterator[tuple[list, list, float]]:
+    """The leaves of one tree that splits a random feature at a random value until rows are alone or alike."""
+    unbounded = np.full(sample.shape[1], np.inf)
+    pending = [(sample, 0, -unbounded, unbounded)]
     while pending:
-        node, level, rows = pending.pop()
-        low, high = rows.min(axis=0, initial=np.inf), rows.max(axis=0, initial=-np.inf)
-        varying = np.flatnonzero(low < high)
+        rows, level, low, high = pending.pop()
+        least, most = rows.min(axis=0, initial=np.inf), rows.max(axis=0, initial=-np.inf)
+        varying = np.flatnonzero(least < most)
         if level == depth or not len(varying):
-            # Below a leaf all thresholds are infinite, so its rows end at its leftmost descendant.
-            tree.path_length[node << (depth - level)] = level + _expected_path_length(len(rows))
+            yield low.tolist(), high.tolist(), float(level + _expected_path_length(len(rows)))
             continue
         feature, share = varying[random.integers(len(varying))], random.random()
-        tree.feature[node], tree.threshold[node] = feature, (1 - share) * low[feature] + share * high[feature]
-        right = rows[:, feature] > tree.threshold[node]
-        pending += [(2 * node, level + 1, rows[~right]), (2 * node + 1, level + 1, rows[right])]
-    return tree
+        left_high, right_low = high.copy(), low.copy()
+        left_high[feature] = right_low[feature] = (1 - share) * least[feature] + share * most[feature]
+        right = rows[:, feature] > right_low[feature]
+        pending += [(rows[~right], level + 1, low, left_high), (rows[right], level + 1, right_low, high)]
 
 
 def _grow_forest(
     rows: DataFrame, key: str, features: Sequence[str], row_count: int, settings: AnomalySettings
-) -> list[_Tree]:
+) -> list[_Leaves]:
     """Draw the samples by hashes of ``key``, so that they do not depend on the order or partitioning of the rows."""
     trees, size, seed = settings.trees, min(settings.rows_per_tree, row_count), settings.seed
     depth = math.ceil(math.log2(size))
@@ -79,30 +86,52 @@ def _grow_forest(
         drawn = offer.sort_by("draw").slice(0, size)
         sample = np.column_stack([drawn[name].to_numpy() for name in features])
         number = offer["tree"][0].as_py()
-        tree = _grow(sample, depth, np.random.default_rng([seed, number]))
-        return pa.Table.from_pylist([{"tree": number, **tree._asdict()}])
+        leaves = zip(*_grow(sample, depth, np.random.default_rng([seed, number])))
+        return pa.Table.from_pylist([{"tree": number, **dict(zip(_Leaves._fields, leaves))}])
+
+    schema = "tree bigint, low array<array<double>>, high array<array<double>>, path_length array<double>"
+    tasks = min(trees, rows.sparkSession.sparkContext.defaultParallelism)
+    grown = offered.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, schema).collect()
+    return [_Leaves(*map(np.array, arrays)) for _, *arrays in sorted(grown)]
+
+
+def _index_leaves(trees: Sequence[_Leaves]) -> _LeafIndex:
+    """Prepare to find a row's leaf in every tree at once, with bit sets instead of walks (Lucchese et al., 2015).
+
+    The split values of a feature cut its axis into ranges, and each range has a bit for every leaf that spans it.
+    Trees are padded to whole words with empty leaves.
+    """
+
+    def padded(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([values, np.zeros((-len(values) % _WORD_BITS, *values.shape[1:]))])
+
+    low, high, path_length = (np.concatenate([padded(part) for part in parts]) for parts in zip(*trees))
+    range_ends = [np.unique(ends) for ends in high.T]
+    leaf_sets = [
+        np.packbits((starts < ends[:, None]) & (ends[:, None] <= stops), axis=1, bitorder="little").view("<u8")
+        for starts, stops, ends in zip(low.T.copy(), high.T.copy(), range_ends)
+    ]
+    # One more entry per word stands for "no bit set".
+    return range_ends, leaf_sets, np.pad(path_length.reshape(-1, _WORD_BITS), ((0, 0), (0, 1))) / len(trees)
+
 
-    schema = "tree bigint, feature array<bigint>, threshold array<double>, path_length array<double>"
-    grown = offered.groupBy("tree").applyInArrow(grow, schema).collect()
-    return [_Tree(*map(np.array, arrays)) for _, *arrays in sorted(grown)]
+def _mean_path_length(index: _LeafIndex, columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Intersecting the sets of a row's ranges leaves one bit per tree, and so at most one per word."""
+    range_ends, leaf_sets, shares = index
+    sets = [leaves[np.searchsorted(ends, values)] for leaves, ends, values in zip(leaf_sets, range_ends, columns)]
+    bit_numbers = np.bitwise_count(reduce(np.bitwise_and, sets) - np.uint64(1))
+    return shares.take(np.arange(0, shares.size, _WORD_BITS + 1) + bit_numbers).sum(axis=1)
 
 
-def _normality(forest: list[_Tree], features: Sequence[str], sample_size: int) -> Column:
+def _normality(forest: Broadcast[_LeafIndex], features: Sequence[str], sample_size: int) -> Column:
     """The negated anomaly score of the paper: near -1 for isolated rows, above -0.5 for ordinary ones."""
-    depth = math.ceil(math.log2(sample_size))
-    expected = len(forest) * _expected_path_length(sample_size)
 
     def score(*columns: pa.Array) -> pa.Array:
-        cells = np.column_stack([column.to_numpy() for column in columns]).astype(float).ravel()
-        row_starts = np.arange(0, len(cells), len(columns))
-        total = np.zeros(len(row_starts))
-        for tree in forest:
-            nodes = np.ones(len(row_starts), np.int64)
-            for _ in range(depth):
-                right = cells.take(row_starts + tree.feature.take(nodes)) > tree.threshold.take(nodes)
-                nodes += nodes + right
-            total += tree.path_length.take(nodes)
-        return pa.array(-np.exp2(-total / expected))
+        lengths = [
+            _mean_path_length(forest.value, [column.slice(start, _ROWS_PER_STEP).to_numpy() for column in columns])
+            for start in range(0, len(columns[0]), _ROWS_PER_STEP)
+        ]
+        return pa.array(-np.exp2(-np.concatenate(lengths) / _expected_path_length(sample_size)))
 
     return F.arrow_udf(score, "double")(*features)
 
@@ -120,8 +149,11 @@ def flag_anomalies(
     if row_count < settings.min_rows:
         return stored.withColumns({"anomaly_score": F.lit(0.0), "is_anomaly": F.lit(0)})
 
-    forest = _grow_forest(stored, key, features, row_count, settings)
-    scored = materialize(stored.withColumn("value", _normality(forest, features, min(settings.rows_per_tree, row_count))))
+    # The size of the forest follows from its settings, not from the data.
+    trees = _grow_forest(stored, key, features, row_count, settings)
+    forest = rows.sparkSession.sparkContext.broadcast(_index_leaves(trees))
+    normality = _normality(forest, features, min(settings.rows_per_tree, row_count))
+    scored = materialize(stored.withColumn("value", normality))
     cut = ranked_values(scored, []).agg(linear_quantile(settings.contamination)).first()[0]
     score = F.col("value") - cut
     return scored.withColumns({"anomaly_score": score, "is_anomaly": (score < 0).cast("int")}).drop("value")

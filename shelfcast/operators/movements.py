@@ -31,6 +31,8 @@ RISK_COLUMNS = (
     "factors",
 )
 
+FACTOR_SEPARATOR = "; "
+
 # A part with fewer movements has no meaningful z-score.
 MIN_PART_MOVEMENTS = 3
 
@@ -140,15 +142,15 @@ def movement_risk(movements: DataFrame, settings: RiskSettings = RiskSettings())
     fired = {name: rule.fires for name, rule in rules.items()}
     # Weights are added in ten-thousandths, so that 0.2 and 0.1 make exactly 0.3.
     points = sum(rule.fires.cast("int") * round(rule.weight * 10_000) for rule in rules.values())
-    factors = F.concat_ws("\n", *[F.when(rule.fires, F.expr(rule.factor)) for rule in rules.values()])
+    first_fired = first_label(fired)
     return (
         movements.withColumns({**_own_faults(settings), "part_std": F.coalesce("part_spread", F.lit(_TINY_STD))})
         .withColumns(
             {
                 "risk_score": F.least(points / 10_000, F.lit(1.0)),
-                "rules": F.nullif(all_labels(fired), F.lit("")),
-                "rule_triggered": first_label(fired),
-                "factors": F.array_remove(F.split(factors, "\n"), ""),
+                "rules": F.when(first_fired.isNotNull(), all_labels(fired)),
+                "rule_triggered": first_fired,
+                "factors": F.concat_ws(FACTOR_SEPARATOR, *[F.when(rule.fires, F.expr(rule.factor)) for rule in rules.values()]),
             }
         )
         .withColumn("risk_level", checks.movement_risk_level(F.col("risk_score")))

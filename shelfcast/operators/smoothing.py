@@ -55,23 +55,26 @@ def _days_before_end(days: np.ndarray, season: int) -> np.ndarray:
 
 
 def _initial_state(values: np.ndarray, back: np.ndarray, season: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Level and trend per candidate, and the seasonal effects, just before the first observation.
+    """Level, trend and seasonal effects of every candidate just before the first observation.
 
-    Trend and season are least-squares fits. The level is a backcast that forgets as fast as the candidate does.
+    Trend and season are a least-squares fit. The level is a backcast that forgets as fast as the candidate does.
     """
-    age, slots = back[0] - back, -back % season
-    curves = np.cumsum(_DAMPINGS[:, None] ** np.arange(1, back[0] + 2), axis=1)[:, age]
-    centred = curves - curves.mean(axis=1, keepdims=True)
-    regression = centred / np.maximum((centred**2).sum(axis=1, keepdims=True), 1e-12)
+    curves = np.cumsum(_DAMPINGS[:, None] ** np.arange(1, back[0] + 2), axis=1)[:, back[0] - back]
+    weights = (1 - _ALPHAS[:, None]) ** np.arange(len(values))
+    weights /= weights.sum(axis=1, keepdims=True)
 
-    detrended = values - values.mean() - centred[1] * (regression[1] @ values)
-    effects = np.bincount(slots, detrended, season) / np.maximum(np.bincount(slots, minlength=season), 1)
-    adjusted = values - effects[slots]
+    def fit(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        members = slots[:, None] == np.arange(season)
+        slot_means = members / np.maximum(members.sum(axis=0), 1)
+        centred = curves - (curves @ slot_means)[:, slots]
+        slopes = centred @ (values - (values @ slot_means)[slots]) / np.maximum((centred**2).sum(axis=1), 1e-9)
+        detrended = values - slopes[:, None] * curves
+        effects = (detrended - detrended.mean(axis=1, keepdims=True)) @ slot_means
+        return (detrended - effects[:, slots]) @ weights.T, slopes, effects
 
-    slopes = regression @ adjusted
-    weights = (1 - _ALPHAS[:, None]) ** np.arange(len(values))
-    levels = (adjusted - slopes[:, None] * curves) @ weights.T / weights.sum(axis=1)
-    return levels[_CANDIDATES.damping_at, _CANDIDATES.alpha_at], slopes[_CANDIDATES.damping_at], effects
+    levels, slopes, effects = map(np.array, zip(fit(0 * back), fit(-back % season)))
+    form = (_CANDIDATES["gamma"] > 0).astype(int), _CANDIDATES["damping_at"]
+    return levels[(*form, _CANDIDATES["alpha_at"])], slopes[form], effects[form]
 
 
 def _fit_chunk(
@@ -92,7 +95,7 @@ def _fit_chunk(
     first_level, first_trend, effects = map(np.array, zip(*states))
 
     level, trend, squared_error = np.zeros((3, len(series), len(_CANDIDATES)))
-    seasonal = effects.T[:, :, None] * (gamma > 0)
+    seasonal = np.moveaxis(effects, 2, 0).copy()
     for back in range(starts.max(), -1, -1):
         if (starting := starts == back).any():
             level[starting], trend[starting] = first_level[starting], first_trend[starting]
@@ -141,4 +144,5 @@ def auto_ets(history: Column, dates: Column, season: int, horizon: int) -> Colum
                 fitted[row] = (str(model), path) if np.isfinite(path).all() else None
         return pa.array(fitted, pa.struct([("model", pa.string()), ("path", pa.list_(pa.float64()))]))
 
-    return F.arrow_udf(fit, "model string, path array<double>")(history, dates)
+    # The fit is repeatable. The mark only keeps Spark from running it a second time for a filter on its result.
+    return F.arrow_udf(fit, "model string, path array<double>").asNondeterministic()(history, dates)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import audit_log, movements
 from shelfcast.sources.files import write_json_lines
@@ -19,8 +18,7 @@ def _profiled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movement_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable movement with its score under five weighted rules, and the reasons in words."""
-    risk = movements.movement_risk(_profiled(spark, data_dir)).select(*movements.RISK_COLUMNS)
-    return risk.withColumn("factors", F.array_join("factors", "; "))
+    return movements.movement_risk(_profiled(spark, data_dir)).select(*movements.RISK_COLUMNS)
 
 
 def after_hours_movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import asof, features, panel, splits
+from shelfcast.operators.backtest import history_std
 from shelfcast.operators.keyed import union_all
 from shelfcast.plans.ingest import normalize_stock
 from shelfcast.plans.inputs import load_daily_demand, load_holdout, load_parts, load_series
@@ -55,11 +56,26 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def demand_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population standard deviation of each part's training demand, on which its safety stock rests."""
+    histories = load_holdout(spark, data_dir).histories().where("history_rows > 0")
+    return histories.select("part_id", F.expr("bigint(history_rows) as train_rows"), history_std().alias("demand_std"))
+
+
+def _movement_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asof.movement_times(read_table(spark, data_dir, "stock_movements"))
+
+
 def demand_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock movement with the latest demand known on its date, at most two years old."""
-    return asof.demand_as_of(read_table(spark, data_dir, "stock_movements"), read_table(spark, data_dir, "demand_history"))
+    return asof.with_demand_as_of(_movement_times(spark, data_dir), read_table(spark, data_dir, "demand_history"))
 
 
 def stock_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock movement with the latest stock record ingested for its part, at most 30 days old."""
-    return asof.stock_as_of(read_table(spark, data_dir, "stock_movements"), normalize_stock(spark, data_dir))
+    return asof.with_stock_as_of(_movement_times(spark, data_dir), normalize_stock(spark, data_dir))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock movement with both the demand and the stock known at its time, as one feature table."""
+    return asof.with_stock_as_of(demand_as_of(spark, data_dir), normalize_stock(spark, data_dir))

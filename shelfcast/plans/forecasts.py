@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import accuracy, series_forecasts
+from shelfcast.operators.keyed import union_all
 from shelfcast.operators.panel import PANEL_KEY
 from shelfcast.plans.inputs import CLOSED_FORM, load_holdout
+from shelfcast.settings import INTERMITTENT_MODELS, REGULAR_MODELS, SeriesSettings
 
+_BIAS_CORRECTED = SeriesSettings(regular_model="seasonal_naive", intermittent_model="croston_sba")
 _FORECASTS = {
     "lag_7": "lag_7",
     "moving_average_7": "rolling_mean_7",
@@ -37,6 +40,12 @@ def routed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _routed(spark, data_dir).select(*PANEL_KEY, "quantity_demand", "route", "step", "model", "forecast")
 
 
+def croston_sba(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows of the intermittent series with the bias-corrected form of Croston's forecast."""
+    rows = series_forecasts.routed_forecast(load_holdout(spark, data_dir), _BIAS_CORRECTED)
+    return rows.where("model = 'croston_sba'").select(*PANEL_KEY, "step", "quantity_demand", "forecast")
+
+
 def auto_ets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows of the regular series, each series forecast by its best exponential smoothing model."""
     rows = series_forecasts.routed_forecast(load_holdout(spark, data_dir))
@@ -54,6 +63,18 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.forecast_accuracy(_routed(spark, data_dir), _FORECASTS)
 
 
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series models allowed for each demand pattern, ranked by their errors on the same test rows."""
+    holdout = load_holdout(spark, data_dir)
+    runs = [
+        series_forecasts.routed_forecast(holdout, SeriesSettings(regular, intermittent))
+        .where(F.col("model") != series_forecasts.NO_MODEL)
+        .withColumn("model", F.when(F.col("route") == "regular", regular).otherwise(intermittent))
+        for regular, intermittent in zip(REGULAR_MODELS, INTERMITTENT_MODELS, strict=True)
+    ]
+    return accuracy.leaderboard(union_all(runs), "route")
+
+
 def worst_forecast_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten parts that the routed forecast gets most wrong."""
     return accuracy.worst_parts(_routed(spark, data_dir), "forecast")

@@ -79,7 +79,7 @@ def stream_scoring(
     rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(f"{replay_dir}/features")
     landed = spark.read.schema(rows.schema).parquet(f"{replay_dir}/features")
     pace = Pace(files_per_batch=math.ceil(len(landed.inputFiles()) / _REPLAY_BATCHES))
-    streamed = score_stream(spark, f"{replay_dir}/features", f"{output_dir}/model", replay_dir, pace)
+    streamed = score_stream(spark, f"{replay_dir}/features", replay_dir, f"{output_dir}/model", pace)
     in_batch = model.predict(landed, "batch_prediction").select(*PANEL_KEY, "batch_prediction")
     return streamed.join(in_batch, list(PANEL_KEY))
 

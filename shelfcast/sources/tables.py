@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
+from shelfcast.functions.text import read_cell
 from shelfcast.schemas import LINE_NO, TABLES, require_columns, table_schema
 from shelfcast.sources.files import read_csv_text
 from shelfcast.sources.folders import exists, find
@@ -37,7 +38,31 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if LINE_NO in declared and LINE_NO not in rows.columns and len(rows.inputFiles()) == 1:
         rows = rows.withColumn(LINE_NO, F.monotonically_increasing_id())
     require_columns(rows, declared, f"table {table}")
-    return rows.select(*[F.col(name).try_cast(data_type) for name, data_type in declared.items()])
+    stored = dict(rows.dtypes)
+
+    def typed(name: str) -> Column:
+        cell, data_type = F.col(name), declared[name]
+        return (read_cell(cell, data_type) if stored[name] == "string" else cell.try_cast(data_type)).alias(name)
+
+    return rows.select(*map(typed, declared))
+
+
+def append_new(rows: DataFrame, data_dir: str, table: str, key: list[str]) -> DataFrame:
+    """Append the rows whose key a Parquet table does not have yet, and return the whole table."""
+    spark, path = rows.sparkSession, f"{data_dir}/{table}.parquet"
+    reader = spark.read.schema(table_schema(table))
+    new = rows.join(reader.parquet(path), key, "left_anti") if exists(spark, path) else rows
+    new.select(*TABLES[table]).write.mode("append").parquet(path)
+    return reader.parquet(path)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer partitions than that; a large table is left alone.
+
+    Text compresses so well that a file too small for Spark to split can take long to parse.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:

@@ -13,12 +13,16 @@ from shelfcast.operators.panel import PANEL_KEY, daily_demand, demand_series, is
 from shelfcast.schemas import LINE_NO
 from shelfcast.settings import RiskSettings
 from shelfcast.sources.folders import cached, scratch_folder
-from shelfcast.sources.tables import read_table, stream_table
+from shelfcast.sources.tables import read_table, spread, stream_table
 from shelfcast.sources.upserts import BATCH, BatchLog, UpsertTable
 from shelfcast.streaming.runner import Pace, append_unseen, run_batches
 from shelfcast.threads import run_together
 
 
+def _lot_records(elements: DataFrame) -> DataFrame:
+    return pages.normalize(elements, "stock_records").withColumn("first_seen_at", F.col("snapshot_at"))
+
+
 def _latest_lots(lots: DataFrame) -> DataFrame:
     first_seen = F.min("first_seen_at").alias("earliest")
     latest = latest_rows(lots, ["id"], ["snapshot_at", *pages.RECORD_KEY], first_seen)
@@ -34,27 +38,21 @@ def stream_stock_upsert(
     """
     output_dir = output_dir or scratch_folder(spark)
     stream = stream_table(spark, data_dir, "api_pages", pace.files_per_batch).where("resource = 'stock_records'")
-    elements = pages.page_elements(stream)
-
-    def lot_records(parsed: DataFrame) -> DataFrame:
-        return pages.normalize(parsed, "stock_records").withColumn("first_seen_at", F.col("snapshot_at"))
-
-    schema = lot_records(elements).schema
+    schema = _lot_records(pages.page_elements(stream)).schema
     bad_pages = BatchLog(spark, f"{output_dir}/quarantine/pages", stream.schema)
     nameless = BatchLog(spark, f"{output_dir}/quarantine/records", schema)
     lots = UpsertTable(spark, f"{output_dir}/lots", schema, _latest_lots)
 
-    def upsert(parsed: DataFrame, batch: int) -> None:
-        with cached(parsed):
-            records = lot_records(parsed)
+    def upsert(landed: DataFrame, batch: int) -> None:
+        with cached(pages.page_elements(spread(landed))) as elements, cached(_lot_records(elements)) as records:
+            lots.upsert(_latest_lots(records.where("id is not null")), batch)
             run_together(
                 spark,
-                lambda: bad_pages.append(pages.bad_pages(parsed), batch),
+                lambda: bad_pages.append(pages.bad_pages(elements), batch),
                 lambda: nameless.append(records.where("id is null"), batch),
-                lambda: lots.upsert(_latest_lots(records.where("id is not null")), batch),
             )
 
-    run_batches(elements, upsert, output_dir, pace)
+    run_batches(stream, upsert, output_dir, pace)
     stored = lots.read()
     is_current = F.col("snapshot_at") == stored.agg(F.max("snapshot_at")).scalar()
     fields = [name for name in pages.RESOURCE_FIELDS["stock_records"] if name != "id"]

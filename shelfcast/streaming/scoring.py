@@ -13,7 +13,7 @@ _KEY_SCHEMA = "part_id string, demand_date date"
 
 
 def score_stream(
-    spark: SparkSession, features_dir: str, model_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, features_dir: str, output_dir: str, model_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Append a prediction for each feature row that lands in a Parquet folder, and return all predictions so far.
 

@@ -1,0 +1 @@
+"""Tests of the library. The supplied data sets are found through the environment variable TEST_DATA_DIR."""

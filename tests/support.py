@@ -4,16 +4,33 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+import time
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from shelfcast.operators.panel import daily_demand, demand_series, parts_metadata
+from shelfcast.operators.splits import Holdout
 from shelfcast.plans.reference_sql import reference_sql
-from shelfcast.schemas import TABLES
+from shelfcast.schemas import TABLES, table_schema
+from shelfcast.settings import QuantileSettings, Settings, TreeSettings, TuningSettings
+from shelfcast.sources.folders import materialize
+
+# Small models, for tests of what surrounds a fit. Tests of accuracy use the defaults.
+QUICK = Settings(
+    trees=TreeSettings(trees=4, learning_rate=0.5), quantiles=QuantileSettings(trees=2), tuning=TuningSettings(trials=3)
+)
+
+# Options under which small inputs take the paths of large ones: many blocks, and no broadcast joins.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def data_dir(name: str) -> str:
@@ -21,6 +38,73 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def table_of(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows in the layout of an input table."""
+    return frame(spark, table_schema(table), rows)
+
+
+def _arrow(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares the start of Python workers."""
+    return spark.createDataFrame(_arrow(schema, rows), schema)
+
+
+def evaluate(spark: SparkSession, schema: str, rows: Iterable[Sequence], expression: Column) -> list:
+    """The value of an expression on each row."""
+    return [row[0] for row in frame(spark, schema, rows).select(expression).collect()]
+
+
+def land(folder: Path, table: str, rows: Iterable[Sequence]) -> str:
+    """Add one Parquet file to a table of a data folder, stamped later than those before it. Returns the folder."""
+    path = folder / f"{table}.parquet"
+    path.mkdir(parents=True, exist_ok=True)
+    number = len(list(path.iterdir()))
+    file = path / f"part-{number}.parquet"
+    pq.write_table(_arrow(table_schema(table), rows), file)
+    os.utime(file, (time.time() + number,) * 2)
+    return str(folder)
+
+
+def day(offset: int) -> date:
+    """A date counted from a Monday."""
+    return date(2024, 1, 1) + timedelta(days=offset)
+
+
+def moment(**offset: float) -> datetime:
+    """A time counted from the midnight that starts ``day(0)``."""
+    return datetime(2024, 1, 1) + timedelta(**offset)
+
+
+def part(part_id: str | None, line_no: int, **values: object) -> tuple:
+    """A line of the part catalogue, valid unless ``values`` say otherwise."""
+    valid = (part_id, "SKU", "bolt", "1", "501", 10.0, 40.0, 10.0, 7, 50.0, 0, "regular", line_no)
+    return tuple((dict(zip(TABLES["part_master"], valid)) | values).values())
+
+
+def demand_lines(series: Mapping[str, Sequence[float | None]], patterns: Mapping[str, str | None] | None = None) -> list:
+    """Demand lines from daily quantities per part. None leaves a day out."""
+    lines = [
+        (part_id, day(offset), float(quantity), 0, (patterns or {}).get(part_id, "regular"))
+        for part_id, quantities in series.items()
+        for offset, quantity in enumerate(quantities)
+        if quantity is not None
+    ]
+    return [(*line, number) for number, line in enumerate(lines)]
+
+
+def holdout_of(
+    spark: SparkSession, series: Mapping[str, Sequence[float | None]], patterns: Mapping[str, str] | None = None
+) -> Holdout:
+    """The holdout of daily quantities per part, each part with a valid catalogue line."""
+    parts = parts_metadata(table_of(spark, "part_master", [part(name, at) for at, name in enumerate(series)]))
+    daily = daily_demand(table_of(spark, "demand_history", demand_lines(series, patterns)))
+    return Holdout.of(materialize(demand_series(daily, parts)))
+
+
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -53,16 +137,19 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def _rows(table: pa.Table) -> Iterable[tuple]:
-    return zip(*[column.to_pylist() for column in table.columns])
-
-
 def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
     """Compare a result's columns, types and rows with those of the SQL file ``name``."""
     actual, expected = result.toArrow(), run_sql(reference_sql(name), folder)
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got {columns[0]}, expected {columns[1]}"
-    assert_same_rows(_rows(actual), _rows(expected))
+    assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
+
+    floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    actual, expected = (table.sort_by([(field.name, "ascending") for field in floats_last]) for table in (actual, expected))
+    for column in actual.column_names:
+        if not actual[column].equals(expected[column]):
+            for row, pair in enumerate(zip(actual[column].to_pylist(), expected[column].to_pylist())):
+                assert _is_close(*pair), f"{column}: expected {pair[1]!r} in {actual.slice(row, 1).to_pylist()}"
 
 
 @contextmanager
