@@ -44,7 +44,9 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 _TEXT_WRITERS = {"csv": write_csv, "jsonl": write_json_lines}
 
 
-def run_query(spark: SparkSession, data_dir: str, output_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+def run_query(
+    spark: SparkSession, data_dir: str, output_dir: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """Run one of the ready-made queries and write its result under its name."""
     query, path = QUERIES[name], f"{output_dir}/{name}.{file_format}"
     folders = (data_dir, output_dir) if "output_dir" in inspect.signature(query).parameters else (data_dir,)

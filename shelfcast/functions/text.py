@@ -70,7 +70,8 @@ def has_unclosed_quote(record: Column) -> Column:
 
 def sensitive_terms_in(lowered: Column) -> Column:
     """The ``SENSITIVE_TERMS`` that occur anywhere in lower-cased text, as an array."""
-    return F.array_compact(F.array(*[F.when(lowered.contains(term), term) for term in SENSITIVE_TERMS]))
+    found = [F.when(lowered.contains(term), term).otherwise("") for term in SENSITIVE_TERMS]
+    return F.array_remove(F.array(*found), "")
 
 
 def snapshot_id(snapshot_at: Column) -> Column:

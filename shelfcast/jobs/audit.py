@@ -24,7 +24,7 @@ def require_no_sensitive_terms(outputs: Mapping[str, DataFrame]) -> None:
     """Stop if the text in any of the tables holds a secret-like term. The error names the term, never its context."""
 
     def terms(name: str, rows: DataFrame) -> DataFrame:
-        texts = [column for column, data_type in rows.dtypes if data_type in ("string", "array<string>")]
+        texts = [column for column, data_type in rows.dtypes if data_type == "string"]
         lowered = rows.select(F.lower(F.concat_ws("\n", *texts)).alias("text"))
         return lowered.select(F.lit(name).alias("output"), F.explode(sensitive_terms_in(F.col("text"))).alias("term"))
 
@@ -49,14 +49,14 @@ def audit_movements(
     log = audit_log.audit_events(risk, started_at, settings.anomalies.min_rows).unionByName(
         audit_log.anomaly_events(anomalies, started_at)
     )
+    scores = risk.select(*movements.RISK_COLUMNS)
+    require_no_sensitive_terms({"risk_scores": scores, "anomalies": anomalies, "audit_log": log})
 
-    # The two ids are the only text that the outputs take from the ledger. All other wording is fixed.
-    require_no_sensitive_terms({"movement and part ids": profiled.select("movement_id", "part_id")})
     set_aside = write_table(ledger.where(~movements.is_usable_movement()).distinct(), f"{output_dir}/quarantine")
     posture, *_ = run_together(
         spark,
         lambda: materialize(audit_log.risk_posture(risk, anomalies, set_aside, settings.anomalies)),
-        lambda: write_json_lines(risk.select(*movements.RISK_COLUMNS), f"{output_dir}/risk_scores"),
+        lambda: write_json_lines(scores, f"{output_dir}/risk_scores"),
         lambda: write_csv(anomalies, f"{output_dir}/anomalies"),
         lambda: write_json_lines(log, f"{output_dir}/audit_log"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.deliveries import FILE_KEY, Deliveries
-from shelfcast.operators.keyed import latest_rows
+from shelfcast.operators.keyed import keep_latest, latest_rows
 from shelfcast.operators.panel import PANEL_KEY
 from shelfcast.schemas import INVENTORY_CONTRACTS
 from shelfcast.sources.files import write_table
@@ -48,9 +48,7 @@ def load_demand_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     refused = records.where("reasons != ''").select(*_RECORD_ORDER, "record_text", "reasons")
     accepted = _latest_delivered(records.where("reasons = ''").drop("record_text", "reasons"))
 
-    quarantine = UpsertTable(
-        spark, f"{output_dir}/quarantine", refused.schema, lambda rows: latest_rows(rows, _RECORD_ORDER, [BATCH])
-    )
+    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", refused.schema, keep_latest(_RECORD_ORDER, BATCH))
     demand = UpsertTable(spark, f"{output_dir}/demand", accepted.schema, _latest_delivered)
     run_together(spark, lambda: quarantine.upsert(refused), lambda: demand.upsert(accepted))
     return demand.read()

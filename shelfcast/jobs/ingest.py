@@ -11,7 +11,7 @@ from shelfcast.functions.text import snapshot_id
 from shelfcast.operators import pages
 from shelfcast.plans.ingest import validate_tables
 from shelfcast.sources.files import replace_partitions, write_table
-from shelfcast.sources.folders import materialize, scratch_folder
+from shelfcast.sources.folders import find, materialize, scratch_folder
 from shelfcast.sources.landing import read_page_files
 from shelfcast.sources.tables import append_new, read_table, spread
 from shelfcast.threads import run_together
@@ -40,7 +40,7 @@ def _refresh_table(elements: DataFrame, resource: str, output_dir: str) -> None:
     latest = F.max("snapshot_at")
     latest_at, latest_id = own.agg(latest.cast("string"), snapshot_id(latest)).first()
     folders = find(elements.sparkSession, f"{output_dir}/raw/snapshot_id=*/resource={resource}")
-    landed_ids = [folder.path.split("/")[-2].removeprefix("snapshot_id=") for folder in folders]
+    landed_ids = [folder.split("/")[-2].removeprefix("snapshot_id=") for folder in folders]
     if all(landed_id <= (latest_id or "") for landed_id in landed_ids):
         current = own.where(F.col("snapshot_at") == F.lit(latest_at).cast("timestamp_ntz"))
         write_table(pages.normalize(current, resource), f"{output_dir}/normalized/{resource}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import registry_log, runs
-from shelfcast.operators.keyed import latest_rows
+from shelfcast.operators.keyed import keep_latest
 from shelfcast.operators.registry_log import MODEL_KEY
 from shelfcast.settings import Settings
 from shelfcast.sources.folders import materialize, scratch_folder
@@ -28,13 +28,13 @@ class ModelRegistry:
             spark,
             f"{path}/versions",
             "site_id bigint, model_name string, run_id string, model_version bigint",
-            lambda rows: latest_rows(rows, _RUN_KEY, [BATCH]),
+            keep_latest(_RUN_KEY, BATCH),
         )
         self.champions = UpsertTable(
             spark,
             f"{path}/champions",
             "site_id bigint, model_name string, champion string, previous_champion string",
-            lambda rows: latest_rows(rows, MODEL_KEY, [BATCH]),
+            keep_latest(MODEL_KEY, BATCH),
         )
 
     def champion(self, site_id: int, model_name: str) -> Row | None:
@@ -49,7 +49,9 @@ class ModelRegistry:
         versions = self.versions.upsert(registry_log.model_versions(events))
         ends = registry_log.final_champions(registry_log.champion_history(events, versions))
         self.champions.upsert(
-            ends.selectExpr(*MODEL_KEY, "string(champion_after) as champion", "string(rollback_target) as previous_champion")
+            ends.selectExpr(
+                *MODEL_KEY, "string(champion_after) as champion", "string(rollback_target) as previous_champion"
+            )
         )
 
     def move_champions(self, marks: DataFrame) -> None:

@@ -66,6 +66,7 @@ def with_demand_as_of(movements: DataFrame, demand: DataFrame, ttl_days: int = 7
 def with_stock_as_of(movements: DataFrame, stock: DataFrame, ttl_days: int = 30) -> DataFrame:
     """Add the last stock record fetched for each movement's part. Lots are not added up."""
     fetch_order = ["page_id", "record_pos"]
-    facts = stock.selectExpr("part_id", "snapshot_at", "quantity as stock_quantity", "location_id", "status", *fetch_order)
+    quantity = F.col("quantity").alias("stock_quantity")
+    facts = stock.select("part_id", "snapshot_at", quantity, "location_id", "status", *fetch_order)
     # Stored first, or the filters of the join would be pushed into the JSON parsing and repeat it.
     return as_of_join(movements, materialize(facts), "part_id", "moved_at", "snapshot_at", ttl_days, fetch_order)

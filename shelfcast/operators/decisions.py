@@ -14,6 +14,7 @@ from shelfcast.operators.series_forecasts import conformal_forecast
 from shelfcast.operators.splits import Holdout
 from shelfcast.settings import Settings
 from shelfcast.sources.folders import materialize
+from shelfcast.threads import run_together
 
 # The raw bounds are the 10th and 90th percentile.
 _RAW_NOMINAL = 0.8
@@ -84,7 +85,9 @@ class DecisionRun:
             coverage.withColumns({"method": F.lit(method), "nominal": F.lit(nominal)})
             for method, nominal, coverage in methods
         )
-        return labelled.select("method", "is_total", "demand_pattern", "nominal", "row_count", "coverage", "average_width")
+        return labelled.select(
+            "method", "is_total", "demand_pattern", "nominal", "row_count", "coverage", "average_width"
+        )
 
     @cached_property
     def pinball_loss(self) -> DataFrame:
@@ -127,18 +130,21 @@ class DecisionRun:
         parts = self.holdout.series.selectExpr(
             "part_id", "part_pattern as demand_pattern", "lead_time_days", "current_stock", "unit_cost"
         )
-        return reorders.reorder_recommendations(self.forecast_summary, parts, self.settings.reorders, self.settings.costs)
+        settings = self.settings
+        return reorders.reorder_recommendations(self.forecast_summary, parts, settings.reorders, settings.costs)
 
     @cached_property
     def report(self) -> DataFrame:
         """One row with the periods, sizes, headline metrics and warnings of the run."""
-        advice = self.recommendations.selectExpr("count(*) as parts", "count_if(risk_level = 'high') as high_risk")
-        parts = self.backtest.sparkSession.range(1, numPartitions=1).select(
+        spark = self.backtest.sparkSession
+        recommendations, review = run_together(spark, lambda: self.recommendations, lambda: self.policy_review)
+        advice = recommendations.selectExpr("count(*) as parts", "count_if(risk_level = 'high') as high_risk")
+        parts = spark.range(1, numPartitions=1).select(
             _only_row(advice).alias("advice"),
             _only_row(self.coverage_verdict).alias("verdict"),
             _only_row(self.cost_sensitivity.where(F.col("scenario") == costs.BASE_SCENARIO)).alias("base"),
             _only_row(self.pinball_loss.where("forecast_name = 'selected'")).alias("selected"),
-            _only_row(self.policy_review).alias("review"),
+            _only_row(review).alias("review"),
         )
         warnings = "array_append(split(review.warnings, ';'), if(base.large_reduction, 'large_reduction_base', ''))"
         return parts.selectExpr(

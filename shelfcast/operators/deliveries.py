@@ -43,10 +43,11 @@ class Deliveries:
 
         def listed(contract: Contract) -> str:
             return ", ".join(
-                f"struct('{name}' as column_name, {self._rules.index(rule)} as rule_no)" for name, rule in contract.items()
+                f"struct('{name}' as column_name, {self._rules.index(rule)} as rule_no)"
+                for name, rule in contract.items()
             )
 
-        by_file = " ".join(f"when '{file}' then array({listed(contract)})" for file, contract in self._contracts.items())
+        by_file = [f"when '{file}' then array({listed(contract)})" for file, contract in self._contracts.items()]
         place = "int(array_position(header, wanted.column_name)) - 1 as place"
         return (
             self._records.groupBy(*FILE_KEY)
@@ -55,7 +56,10 @@ class Deliveries:
                 F.expr("max(record_text) filter (where record_no = 0) as header"),
             )
             .withColumns(
-                {"header": F.coalesce(csv_fields(F.col("header")), F.array()), "expected": F.expr(f"case file_name {by_file} end")}
+                {
+                    "header": F.coalesce(csv_fields(F.col("header")), F.array()),
+                    "expected": F.expr(f"case file_name {' '.join(by_file)} end"),
+                }
             )
             .selectExpr(
                 *FILE_KEY,
@@ -79,7 +83,10 @@ class Deliveries:
     def failures(self) -> DataFrame:
         """Every faulty header name, malformed record and failing cell. A malformed record's cells are not checked."""
         header_failures = self.files.selectExpr(
-            *FILE_KEY, "0L as record_no", "inline(header_faults) as (column_name, check_name)", "string(null) as cell_text"
+            *FILE_KEY,
+            "0L as record_no",
+            "inline(header_faults) as (column_name, check_name)",
+            "string(null) as cell_text",
         )
         whole_record = "array(struct('' as column_name, -1 as rule_no, -1 as place))"
         cell, rule_no = F.col("cell_text"), F.col("rule_no")
@@ -114,7 +121,7 @@ class Deliveries:
             .join(counts, FILE_KEY, "left")
             .selectExpr(
                 *FILE_KEY,
-                "case when row_count is null then 'missing' when failure_count > 0 then 'invalid' else 'valid' end as status",
+                "if(row_count is null, 'missing', if(failure_count > 0, 'invalid', 'valid')) as status",
                 *[f"zeroifnull({name}) as {name}" for name in ("row_count", "failure_count", "failed_rows")],
             )
             .selectExpr("*", "every(status = 'valid') over (partition by delivery_id) as delivery_valid")

@@ -97,7 +97,8 @@ def interval_coverage(rows: DataFrame, bounds: Sequence[str], pattern: str = "de
             F.expr("avg(width) as average_width"),
         )
         .where("is_total or row_count > 0")
-        .selectExpr("is_total", "if(is_total, 'all', pattern) as demand_pattern", "row_count", "coverage", "average_width")
+        .withColumn("demand_pattern", F.expr("if(is_total, 'all', pattern)"))
+        .select("is_total", "demand_pattern", "row_count", "coverage", "average_width")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +30,11 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ext
     return reduced.select(*keys, "winner.*", *reduced.columns[len(keys) + 1 :])
 
 
+def keep_latest(keys: Sequence[str], *order: str) -> Callable[[DataFrame], DataFrame]:
+    """``latest_rows`` as a function of the rows alone, for use as the merge of a keyed table."""
+    return lambda rows: latest_rows(rows, keys, order)
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank_column: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. Only those rows meet in one task."""
     return rows.orderBy(*order).limit(count).withColumn(rank_column, F.row_number().over(Window.orderBy(*order)))

@@ -64,7 +64,8 @@ def _nearby_count(movements: Column, days: int) -> Column:
 
 def _statistics_by_window(movements: DataFrame, nearby_days: int) -> DataFrame:
     """For parts of modest size: one shuffle by part serves the removal of copies and all windows."""
-    part = Window.partitionBy("part_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_day = Window.partitionBy("part_id").orderBy("day")
+    part = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     statistics = {name: aggregate.over(part) for name, aggregate in _part_aggregates().items()}
     unique = movements.repartition("part_id").distinct()
     return unique.withColumns({**statistics, "nearby_count": _nearby_count(F.lit(1), nearby_days)})
@@ -76,7 +77,7 @@ def _statistics_by_join(movements: DataFrame, nearby_days: int) -> DataFrame:
     parts = unique.groupBy("part_id").agg(*[aggregate.alias(name) for name, aggregate in _part_aggregates().items()])
     days = unique.groupBy("part_id", "day").count()
     nearby = days.select("part_id", "day", _nearby_count(F.col("count"), nearby_days).alias("nearby_count"))
-    return unique.join(materialize(nearby.join(parts, "part_id")), ["part_id", "day"])
+    return unique.join(materialize(nearby.join(parts, "part_id")), ["part_id", "day"], "left")
 
 
 def profiled_movements(
@@ -132,7 +133,7 @@ def _risk_rules(settings: RiskSettings) -> dict[str, _RiskRule]:
         "RULE_UNKNOWN_REFERENCE": _RiskRule(
             settings.unknown_reference_weight, F.col("unknown_reference"), "'reference has no known form'"
         ),
-        "RULE_DATA_QUALITY": _RiskRule(settings.bad_type_weight, F.col("bad_type"), "'movement type is not a known one'"),
+        "RULE_DATA_QUALITY": _RiskRule(settings.bad_type_weight, F.col("bad_type"), "'movement type is unknown'"),
     }
 
 
@@ -142,6 +143,7 @@ def movement_risk(movements: DataFrame, settings: RiskSettings = RiskSettings())
     fired = {name: rule.fires for name, rule in rules.items()}
     # Weights are added in ten-thousandths, so that 0.2 and 0.1 make exactly 0.3.
     points = sum(rule.fires.cast("int") * round(rule.weight * 10_000) for rule in rules.values())
+    factors = [F.when(rule.fires, F.expr(rule.factor)) for rule in rules.values()]
     first_fired = first_label(fired)
     return (
         movements.withColumns({**_own_faults(settings), "part_std": F.coalesce("part_spread", F.lit(_TINY_STD))})
@@ -150,7 +152,7 @@ def movement_risk(movements: DataFrame, settings: RiskSettings = RiskSettings())
                 "risk_score": F.least(points / 10_000, F.lit(1.0)),
                 "rules": F.when(first_fired.isNotNull(), all_labels(fired)),
                 "rule_triggered": first_fired,
-                "factors": F.concat_ws(FACTOR_SEPARATOR, *[F.when(rule.fires, F.expr(rule.factor)) for rule in rules.values()]),
+                "factors": F.concat_ws(FACTOR_SEPARATOR, *factors),
             }
         )
         .withColumn("risk_level", checks.movement_risk_level(F.col("risk_score")))
@@ -184,7 +186,8 @@ def anomaly_features(movements: DataFrame) -> DataFrame:
 def after_hours_movements(ledger: DataFrame, settings: RiskSettings = RiskSettings()) -> DataFrame:
     """The movements recorded outside operating hours, each once, whatever else is wrong with them."""
     late = ledger.where(_own_faults(settings)["after_hours"])
-    return late.selectExpr("movement_id", "part_id", "moved_at", "movement_type", "hour(moved_at) as hour_of_day").distinct()
+    unique = late.select("movement_id", "part_id", "moved_at", "movement_type").distinct()
+    return unique.withColumn("hour_of_day", F.hour("moved_at"))
 
 
 def movements_to_review(ledger: DataFrame, settings: RiskSettings = RiskSettings()) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions import json_values as json
+from shelfcast.functions import variants
 from shelfcast.functions.text import snapshot_id
 from shelfcast.operators.keyed import union_all
 from shelfcast.operators.validation import failing_cells
@@ -21,7 +21,7 @@ class Field(NamedTuple):
     """Where a column comes from: the first of ``keys`` that has a value, which for a foreign key may be nested."""
 
     keys: tuple[str, ...]
-    read: Callable[[Column], Column] = json.as_text
+    read: Callable[[Column], Column] = variants.as_text
     is_foreign_key: bool = False
 
 
@@ -34,13 +34,13 @@ RESOURCE_FIELDS: dict[str, dict[str, Field]] = {
         "description": Field(("description",)),
         "ipn": Field(("IPN", "ipn")),
         "category_id": Field(("category",), is_foreign_key=True),
-        "active": Field(("active",), json.as_boolean),
-        "virtual": Field(("virtual",), json.as_boolean),
+        "active": Field(("active",), variants.as_boolean),
+        "virtual": Field(("virtual",), variants.as_boolean),
     },
     "stock_records": {
         "id": _ID,
         "part_id": Field(("part",), is_foreign_key=True),
-        "quantity": Field(("quantity",), json.as_quantity),
+        "quantity": Field(("quantity",), variants.as_quantity),
         "location_id": Field(("location",), is_foreign_key=True),
         "status": Field(("status",)),
         "batch": Field(("batch",)),
@@ -54,9 +54,9 @@ RESOURCE_FIELDS: dict[str, dict[str, Field]] = {
     "companies": {
         "id": _ID,
         "name": Field(("name",)),
-        "is_supplier": Field(("is_supplier",), json.as_boolean),
-        "is_manufacturer": Field(("is_manufacturer",), json.as_boolean),
-        "is_customer": Field(("is_customer",), json.as_boolean),
+        "is_supplier": Field(("is_supplier",), variants.as_boolean),
+        "is_manufacturer": Field(("is_manufacturer",), variants.as_boolean),
+        "is_customer": Field(("is_customer",), variants.as_boolean),
     },
 }
 
@@ -68,9 +68,9 @@ def page_elements(pages: DataFrame) -> DataFrame:
     keeps its text. The other functions of this module take this table.
     """
     document = F.col("document")
-    listed = F.coalesce(json.elements(json.member(document, "results")), json.elements(document))
+    listed = F.coalesce(variants.elements(variants.member(document, "results")), variants.elements(document))
     return (
-        json.with_document(pages, "payload")
+        variants.with_document(pages, "payload")
         .withColumn("elements", listed)
         .selectExpr(
             "page_id",
@@ -81,7 +81,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
             "elements",
         )
         .selectExpr("* except (elements)", "posexplode_outer(elements) as (record_pos, record)")
-        .withColumn("is_record", json.is_object(F.col("record")))
+        .withColumn("is_record", variants.is_object(F.col("record")))
     )
 
 
@@ -101,10 +101,10 @@ def normalize(elements: DataFrame, resource: str) -> DataFrame:
     """The records of one resource as a typed table with plain foreign keys. Repeated ids stay."""
     fields = RESOURCE_FIELDS[resource]
     records = elements.where(F.col("is_record") & (F.col("resource") == resource))
-    values = [json.first_member(F.col("record"), *field.keys).alias(name) for name, field in fields.items()]
+    values = [variants.first_member(F.col("record"), *field.keys).alias(name) for name, field in fields.items()]
     return (
         records.select(*RECORD_KEY, "snapshot_at", *values)
-        .withColumns({name: json.foreign_key(F.col(name)) for name, field in fields.items() if field.is_foreign_key})
+        .withColumns({name: variants.foreign_key(F.col(name)) for name in fields if fields[name].is_foreign_key})
         .withColumns({name: field.read(F.col(name)) for name, field in fields.items()})
     )
 

@@ -79,7 +79,8 @@ def demand_series(daily: DataFrame, parts: DataFrame) -> DataFrame:
     )
     # Spark sorts numbers many times faster than structs, so each day is sorted as its date followed by its index.
     sort_keys = "transform(days, (day, index) -> shiftleft(bigint(unix_date(day.demand_date)), 32) + index)"
-    ordered = days.selectExpr("part_id", f"transform(sort_array({sort_keys}), key -> days[int(key & {2**32 - 1})]) as days")
+    in_order = f"transform(sort_array({sort_keys}), key -> days[int(key & {2**32 - 1})])"
+    ordered = days.withColumn("days", F.expr(in_order))
     series = ordered.selectExpr(
         "part_id", "days.demand_date as dates", "days.quantity_demand as quantities", "days.demand_pattern as patterns"
     )

@@ -86,7 +86,8 @@ def with_optimized_quantity(rows: DataFrame, chosen: DataFrame, grid: PolicySett
     """Add the quantity of the policy chosen for the row's pattern; a pattern without one keeps the fixed policy."""
     level = F.col("service_level")
     z_score = F.coalesce(*[F.when(level == value, service_level_z(value)) for value in grid.service_levels])
-    factors = chosen.select("demand_pattern", (F.col("safety_multiplier") * z_score).alias("safety"), "order_multiplier")
+    safety = F.col("safety_multiplier") * z_score
+    factors = chosen.select("demand_pattern", safety.alias("safety"), "order_multiplier")
     optimized = F.when(F.isnull("safety"), F.col("fixed_quantity")).otherwise(
         _quantity(F.col("safety"), F.col("order_multiplier"))
     )

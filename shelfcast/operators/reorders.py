@@ -155,7 +155,7 @@ def live_stock_reorders(
 def error_by_risk_level(backtest: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Forecast errors by the stockout risk of the part, to show whether the urgent advice rests on poor forecasts."""
     return (
-        backtest.join(recommendations.select("part_id", "risk_level"), "part_id")
+        backtest.join(recommendations.select("part_id", "risk_level"), "part_id", "left")
         .groupBy("risk_level", "demand_pattern")
         .agg(
             F.count_distinct("part_id").alias("part_count"),

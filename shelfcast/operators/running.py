@@ -32,8 +32,11 @@ class OrderedGroups:
         """Cut ``rows`` into blocks: as many as Spark chooses for a shuffle, unless ``blocks`` is given."""
         ranged = rows.repartitionByRange(*([blocks] if blocks else []), *keys, *order)
         # The edges come from a sample, so the block numbers are stored to keep them the same for every reader.
-        blocked = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(blocked, tuple(keys), tuple(order), single_block=len(blocked.inputFiles()) <= 1)
+        stored = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        count = len(stored.inputFiles())
+        # One task per block. Hashing the block numbers would give some tasks several blocks and others none.
+        blocked = stored.repartitionById(count, _BLOCK) if count > 1 else stored
+        return cls(blocked, tuple(keys), tuple(order), single_block=count <= 1)
 
     @property
     def rows(self) -> DataFrame:

@@ -147,7 +147,8 @@ def conformal_forecast(
     for back in (1, 2):
         hidden = back * horizon
         path = f"refit_{back}.path"
-        misses = f"transform(slice(history, -{hidden}, {horizon}), (actual, at) -> abs(actual - {path}[at % size({path})]))"
+        actuals = f"slice(history, -{hidden}, {horizon})"
+        misses = f"transform({actuals}, (actual, at) -> abs(actual - {path}[at % size({path})]))"
         histories = _with_fit(histories, f"refit_{back}", hidden, horizon, settings)
         histories = histories.withColumn(f"errors_{back}", F.expr(f"if(refit_{back} is null, null, {misses})"))
         errors.append(F.expr(f"get(errors_{back}, step - 1)"))

@@ -35,7 +35,8 @@ def _window_counts(requests: DataFrame, detail: Column) -> DataFrame:
     )
     keys = labelled.columns[1:]
     window = F.window("requested_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-    return labelled.groupBy(window, *keys).count().selectExpr("window.start as window_start", *keys, "count as request_count")
+    counts = labelled.groupBy(window, *keys).count()
+    return counts.selectExpr("window.start as window_start", *keys, "count as request_count")
 
 
 def status_counts(requests: DataFrame) -> DataFrame:

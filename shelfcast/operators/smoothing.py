@@ -35,14 +35,19 @@ _TRENDS = (
 # A gamma of 0 stands for no season.
 _GAMMAS = (0.0, 0.0001, 0.1)
 
-_CANDIDATES = np.rec.fromrecords(
-    [
-        (a, d, _ALPHAS[a], _ALPHAS[a] * share, gamma, _DAMPINGS[d], 3 + count, f"ETS(A,{trend},{'A' if gamma else 'N'})")
-        for gamma, (d, share, trend, count), a in product(_GAMMAS, _TRENDS, range(len(_ALPHAS)))
-    ],
-    names="alpha_at, damping_at, alpha, beta, gamma, damping, parameters, model",
-)
 
+def _candidates() -> np.ndarray:
+    """One record per model form and set of smoothing weights. Every model has a level, its weight and a variance."""
+    records = []
+    for gamma, (damping_at, share, trend, parameters), (alpha_at, alpha) in product(
+        _GAMMAS, _TRENDS, enumerate(_ALPHAS)
+    ):
+        name = f"ETS(A,{trend},{'A' if gamma else 'N'})"
+        records.append((alpha_at, damping_at, alpha, alpha * share, gamma, _DAMPINGS[damping_at], 3 + parameters, name))
+    return np.rec.fromrecords(records, names="alpha_at, damping_at, alpha, beta, gamma, damping, parameters, model")
+
+
+_CANDIDATES = _candidates()
 _SERIES_PER_CHUNK = 64
 _LONGEST_GAP_SEASONS = 4
 

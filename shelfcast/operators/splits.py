@@ -114,7 +114,7 @@ class Holdout:
         return complete_rows(self.series, self.test)
 
     def histories(self) -> DataFrame:
-        """The series with ``history`` and ``history_dates``, their training rows, and ``route``, their first pattern."""
+        """The series with their training rows as ``history`` and their first pattern as ``route``."""
         length = _rows_where(f"day <= date'{self.train.last}'") - WARM_UP_ROWS
         return (
             self.series.dropna(subset=PART_ATTRIBUTES)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import asof, features, panel, splits
+from shelfcast.operators import asof, features, splits
 from shelfcast.operators.backtest import history_std
 from shelfcast.operators.keyed import union_all
 from shelfcast.plans.ingest import normalize_stock
-from shelfcast.plans.inputs import load_daily_demand, load_holdout, load_parts, load_series
+from shelfcast.plans.inputs import load_holdout, load_panel, load_parts, load_series
 from shelfcast.settings import PanelSettings
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import read_table
@@ -24,12 +24,12 @@ def parts_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily demand panel: one row per part and day, with the part's attributes."""
-    return panel.training_table(load_daily_demand(spark, data_dir), load_parts(spark, data_dir))
+    return load_panel(spark, data_dir)
 
 
 def subset_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small, repeatable sample of the panel for smoke runs."""
-    return panel.training_table(load_daily_demand(spark, data_dir, SMOKE_PANEL), load_parts(spark, data_dir))
+    return load_panel(spark, data_dir, SMOKE_PANEL)
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfcast.operators import panel
 from shelfcast.operators.splits import Holdout
 from shelfcast.settings import PanelSettings, SeriesSettings, Settings
 from shelfcast.sources.folders import materialize
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import leaves_cores_idle, read_table
 
 # Series forecasts by formula alone: nothing is estimated, so every figure can be checked by hand.
 CLOSED_FORM = Settings(series=SeriesSettings(regular_model="seasonal_naive"))
@@ -19,15 +19,25 @@ def load_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.parts_metadata(read_table(spark, data_dir, "part_master"))
 
 
-def load_daily_demand(spark: SparkSession, data_dir: str, limits: PanelSettings = PanelSettings()) -> DataFrame:
-    """One usable demand line per part and day."""
-    usable = read_table(spark, data_dir, "demand_history").where(panel.is_usable_demand())
+def _daily_demand(lines: DataFrame, limits: PanelSettings) -> DataFrame:
+    usable = lines.where(panel.is_usable_demand())
     return panel.daily_demand(panel.subset_panel(usable, limits.max_parts, limits.max_days))
 
 
+def load_panel(spark: SparkSession, data_dir: str, limits: PanelSettings = PanelSettings()) -> DataFrame:
+    """One row per part and day, with the part's attributes."""
+    daily = _daily_demand(read_table(spark, data_dir, "demand_history"), limits)
+    return panel.training_table(daily, load_parts(spark, data_dir))
+
+
 def load_series(spark: SparkSession, data_dir: str, limits: PanelSettings = PanelSettings()) -> DataFrame:
     """One row per part with its demand series and metadata."""
-    return panel.demand_series(load_daily_demand(spark, data_dir, limits), load_parts(spark, data_dir))
+    lines = read_table(spark, data_dir, "demand_history")
+    daily = _daily_demand(lines, limits)
+    if leaves_cores_idle(lines):
+        # Going by their bytes, Spark would put these series into one or two tasks, and all work on them with it.
+        daily = daily.repartition(spark.sparkContext.defaultParallelism, "part_id")
+    return panel.demand_series(daily, load_parts(spark, data_dir))
 
 
 def load_holdout(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Holdout:

@@ -27,7 +27,9 @@ from shelfcast.streaming.scoring import score_stream
 _REPLAY_BATCHES = 3
 
 
-def _fit_and_save(spark: SparkSession, data_dir: str, model_dir: str, settings: Settings) -> tuple[Holdout, DemandModel]:
+def _fit_and_save(
+    spark: SparkSession, data_dir: str, model_dir: str, settings: Settings
+) -> tuple[Holdout, DemandModel]:
     holdout = load_holdout(spark, data_dir, settings)
     model = DemandModel.fit(holdout.train_rows(), settings.trees)
     model.save(spark, model_dir)
@@ -81,7 +83,7 @@ def stream_scoring(
     pace = Pace(files_per_batch=math.ceil(len(landed.inputFiles()) / _REPLAY_BATCHES))
     streamed = score_stream(spark, f"{replay_dir}/features", replay_dir, f"{output_dir}/model", pace)
     in_batch = model.predict(landed, "batch_prediction").select(*PANEL_KEY, "batch_prediction")
-    return streamed.join(in_batch, list(PANEL_KEY))
+    return streamed.join(in_batch, list(PANEL_KEY), "left")
 
 
 def feature_attribution(

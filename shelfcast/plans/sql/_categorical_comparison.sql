@@ -1,7 +1,8 @@
 -- uses: _monitored_rows
 WITH counts AS (
     SELECT scope, column_name, count(*) FILTER (drift = 'reference') AS old, count(*) - old AS new
-    FROM (SELECT scope, drift, category_id, supplier_id, COLUMNS('is_weekend|_intermittent')::VARCHAR FROM _monitored_rows)
+    FROM (SELECT scope, drift, category_id, supplier_id, COLUMNS('is_weekend|_intermittent')::VARCHAR
+        FROM _monitored_rows)
     UNPIVOT (value FOR column_name IN (category_id, supplier_id, is_weekend, demand_pattern_intermittent))
     GROUP BY scope, column_name, value
 ), shares AS (
@@ -12,7 +13,8 @@ WITH counts AS (
 ), measures AS (
     SELECT scope, column_name, sum(old)::BIGINT AS reference_rows, sum(new)::BIGINT AS current_rows,
            count(*) AS value_count,
-           sqrt(greatest(sum(p * ln(2 * nullif(p, 0) / (p + q))) + sum(q * ln(2 * nullif(q, 0) / (p + q))), 0) / 2) AS score,
+           sqrt(greatest(sum(p * ln(2 * nullif(p, 0) / (p + q))) + sum(q * ln(2 * nullif(q, 0) / (p + q))), 0) / 2)
+               AS score,
            sum(pow(new - expected, 2) / nullif(expected, 0)) AS statistic,
            count(*) FILTER (old > 0) - 1 AS degrees, count(*) FILTER (old = 0) AS unseen_values
     FROM shares

@@ -7,7 +7,8 @@ UNION ALL
 SELECT 'STOCK_MOVEMENT', 'INFO', 'batch_job', part_id, movement_id
 FROM _scored_movements SEMI JOIN after_hours_movements USING (movement_id)
 UNION ALL
-SELECT 'RISK_SCORE_GENERATED', CASE risk_level WHEN 'HIGH' THEN 'WARNING' WHEN 'CRITICAL' THEN 'CRITICAL' ELSE 'INFO' END,
+SELECT 'RISK_SCORE_GENERATED', CASE risk_level WHEN 'HIGH' THEN 'WARNING' WHEN 'CRITICAL' THEN 'CRITICAL'
+       ELSE 'INFO' END,
        'system', part_id, movement_id
 FROM _scored_movements
 UNION ALL

@@ -3,12 +3,14 @@
 WITH fields (field, paths) AS (
     VALUES ('id', ['pk', 'id']), ('name', ['name']), ('description', ['description']), ('ipn', ['IPN', 'ipn']),
            ('category_id', ['category.pk', 'category.id', 'category']), ('part_id', ['part.pk', 'part.id', 'part']),
-           ('location_id', ['location.pk', 'location.id', 'location']), ('parent_id', ['parent.pk', 'parent.id', 'parent']),
+           ('location_id', ['location.pk', 'location.id', 'location']),
+           ('parent_id', ['parent.pk', 'parent.id', 'parent']),
            ('quantity', ['quantity']), ('status', ['status']), ('batch', ['batch']), ('active', ['active']),
            ('virtual', ['virtual']), ('is_supplier', ['is_supplier']), ('is_manufacturer', ['is_manufacturer']),
            ('is_customer', ['is_customer'])
 ), chosen AS (
-    SELECT *, [json_extract(record, '$.' || path) FOR path IN paths IF json_type(record, '$.' || path) <> 'NULL'][1] AS value
+    SELECT *, [json_extract(record, '$.' || path) FOR path IN paths IF json_type(record,
+           '$.' || path) <> 'NULL'][1] AS value
     FROM _raw_records JOIN fields ON true
 )
 SELECT page_id, record_pos, snapshot_at, resource,

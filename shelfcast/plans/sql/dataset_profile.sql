@@ -6,7 +6,8 @@ WITH by_row AS (
           FROM _inventory_cells GROUP BY ALL)
     GROUP BY table_name
 ), columns AS (
-    SELECT table_name, column_name, kind, count(cell) AS different, max(n) FILTER (cell IS NOT NULL) / sum(n) AS top_share
+    SELECT table_name, column_name, kind, count(cell) AS different,
+           max(n) FILTER (cell IS NOT NULL) / sum(n) AS top_share
     FROM (SELECT table_name, column_name, kind, cell, count(*) AS n FROM _inventory_cells GROUP BY ALL)
     GROUP BY ALL
 ), by_column AS (

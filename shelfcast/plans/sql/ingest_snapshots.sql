@@ -9,6 +9,7 @@ WITH pages AS (
 )
 SELECT snapshot_at, resource, strftime(snapshot_at, '%Y%m%dT%H%M%SZ') AS snapshot_id, count(*) AS page_count,
        count(*) FILTER (is_page IS NOT true) AS bad_pages, sum(records)::BIGINT AS raw_records,
-       sum(invalid)::BIGINT AS invalid_records, snapshot_at = max(snapshot_at) OVER (PARTITION BY resource) AS is_current
+       sum(invalid)::BIGINT AS invalid_records,
+       snapshot_at = max(snapshot_at) OVER (PARTITION BY resource) AS is_current
 FROM pages
 GROUP BY snapshot_at, resource

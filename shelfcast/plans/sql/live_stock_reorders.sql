@@ -6,7 +6,8 @@ WITH lots AS (
 ), on_hand AS (
     SELECT part_id, count(*) AS n, sum(quantity) AS total FROM lots WHERE quantity >= 0 GROUP BY part_id
 ), inputs AS (
-    SELECT *, coalesce(n, 0) AS lot_count, coalesce(total, 0) AS live_stock, live_stock - demand_during_lead_time AS cover,
+    SELECT *, coalesce(n, 0) AS lot_count, coalesce(total, 0) AS live_stock,
+           live_stock - demand_during_lead_time AS cover,
            cover / nullif(demand_std_daily * sqrt(greatest(lead_time_days, 0)), 0) AS z
     FROM reorder_recommendations LEFT JOIN on_hand USING (part_id)
 ), risks AS (

@@ -1,6 +1,7 @@
 -- uses: _documents
 WITH required (artifact, missing_key) AS (
-    SELECT 'security_summary', unnest(['generated_at', 'posture', 'total_events_analyzed', 'anomaly_rate', 'audit_log_path'])
+    SELECT 'security_summary', unnest(['generated_at', 'posture', 'total_events_analyzed', 'anomaly_rate',
+           'audit_log_path'])
     UNION ALL
     SELECT 'rollback_manifest', unnest([
         'schema_version', 'timestamp', 'champion_before', 'champion_after', 'candidate_run_id', 'rollback_target',

@@ -8,7 +8,8 @@ WITH findings AS (
     WHERE is_latest
     GROUP BY site_id
 )
-SELECT site_id, outputs_present, CASE outputs_present WHEN 5 THEN 'ok' WHEN 0 THEN 'unavailable' ELSE 'degraded' END AS status,
+SELECT site_id, outputs_present, CASE outputs_present WHEN 5 THEN 'ok' WHEN 0 THEN 'unavailable'
+       ELSE 'degraded' END AS status,
        CASE WHEN json_type(flag) = 'BOOLEAN' THEN flag::BOOLEAN END AS drift_detected,
        CASE WHEN json_type(comparison) IS DISTINCT FROM 'OBJECT' THEN 'no_comparison'
             WHEN (comparison ->> 'decision') IN ('promote_challenger', 'keep_champion', 'manual_review')

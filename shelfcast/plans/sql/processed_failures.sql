@@ -5,5 +5,6 @@ UNION ALL
 SELECT page_id, record_pos, 'name', snapshot_at, resource, 'missing'
 FROM _record_fields WHERE resource IN ('parts', 'categories', 'companies') AND texts['name'] IS NULL
 UNION ALL
-SELECT page_id, record_pos, 'quantity', snapshot_at, 'stock_records', CASE WHEN quantity < 0 THEN 'range' ELSE 'missing' END
+SELECT page_id, record_pos, 'quantity', snapshot_at, 'stock_records', CASE WHEN quantity < 0 THEN 'range'
+       ELSE 'missing' END
 FROM normalize_stock WHERE quantity IS NULL OR quantity < 0

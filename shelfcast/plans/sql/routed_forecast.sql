@@ -5,7 +5,8 @@ WITH stepped AS (
                 WHEN step <= h AND route = 'intermittent' THEN 'croston'
                 ELSE 'none' END AS model
     FROM train_test_split
-    JOIN (SELECT part_id, arg_min(demand_pattern, demand_date) AS route FROM training_table GROUP BY ALL) USING (part_id)
+    JOIN (SELECT part_id, arg_min(demand_pattern, demand_date) AS route FROM training_table GROUP BY ALL)
+        USING (part_id)
     LEFT JOIN (SELECT DISTINCT part_id, n, last_date, h FROM _train_rows) USING (part_id)
     WHERE side = 'test'
 )

@@ -134,7 +134,12 @@ TABLES: dict[str, dict[str, str]] = {
         "status_code": "int",
         "duration_seconds": "double",
     },
-    "metric_samples": {"site_id": "bigint", "metric": "string", "sampled_at": "timestamp_ntz", "sample_value": "double"},
+    "metric_samples": {
+        "site_id": "bigint",
+        "metric": "string",
+        "sampled_at": "timestamp_ntz",
+        "sample_value": "double",
+    },
 }
 
 

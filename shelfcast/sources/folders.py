@@ -6,20 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
 
-
-class Entry(NamedTuple):
-    """A file or folder found by ``find``."""
-
-    path: str
-    is_folder: bool
-    modified_ms: int
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders made in the current block")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -33,13 +27,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def find(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The files and folders that match a glob pattern."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    return [
-        Entry(status.getPath().toString(), status.isDirectory(), status.getModificationTime())
-        for status in file_system.globStatus(hadoop_path) or ()
-    ]
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -59,9 +56,24 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as it ends, as a stream must."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for file_system, hadoop_path in (_resolve(spark, folder) for folder in made):
+            file_system.delete(hadoop_path, True)
+            file_system.cancelDeleteOnExit(hadoop_path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that survives the loss of any executor.
 

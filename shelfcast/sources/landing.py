@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
+from shelfcast.functions.text import has_unclosed_quote
 from shelfcast.operators.documents import CSV_OUTPUT, EXPECTED_OUTPUTS, REQUIRED_KEYS
 from shelfcast.operators.keyed import union_all
 from shelfcast.operators.running import OrderedGroups
@@ -33,8 +34,9 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
 def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
     """``csv_records`` from one numbered folder per delivery, laid out like ROOT/42/demand_history.csv.
 
-    Spark reads a CSV file with quoted line breaks in a single task. Here large files are split by lines as usual,
-    and a line continues the record before it if an odd number of quotes precede it. Blank lines are no records.
+    Spark reads a CSV file with quoted line breaks in a single task. Here large files are split by lines as usual.
+    Whether a line begins inside a quoted field follows from the lines before it: each of them keeps that state,
+    flips it, or ends the same way however it began. Blank lines are no records.
     """
     file_key, line_order = ["delivery_id", "file_name"], ["split_start", "line_id"]
     lines = spark.read.text(f"{root}/*/*.csv", lineSep="\n").select(
@@ -44,11 +46,17 @@ def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
     )
-    continues = F.expr("quotes % 2 = 1")
-    begins = ~continues & ~F.col("line").isin("", "\r")
+    line = F.col("line")
+    ends_quoted = {
+        "if_begun_outside": has_unclosed_quote(line),
+        "if_begun_inside": has_unclosed_quote(F.concat(F.lit('"'), line)),
+    }
+    continues = F.expr("(zeroifnull(settled) + flips) % 2 = 1")
+    begins = ~continues & ~line.isin("", "\r")
     numbered = (
-        OrderedGroups.of(lines, file_key, line_order)
-        .scan(sums={"quotes": F.regexp_count("line", F.lit('"'))})
+        OrderedGroups.of(lines.withColumns(ends_quoted), file_key, line_order)
+        .scan(sums={"flips": F.expr("int(if_begun_outside and not if_begun_inside)")})
+        .scan(lasts={"settled": F.expr("if(if_begun_outside = if_begun_inside, int(if_begun_inside) + flips, null)")})
         .scan(sums={"begun": begins.cast("int")})
     )
     text = F.array_join(F.sort_array(F.collect_list(F.struct(*line_order, "line")))["line"], "\n")
@@ -77,7 +85,7 @@ def read_job_outputs(spark: SparkSession, output_dir: str, site_id: int) -> Data
         )
 
     found = {
-        kind: [entry.path for depth in ("", "*/") for entry in find(spark, f"{output_dir}/{depth}{kind}")]
+        kind: find(spark, f"{output_dir}/{kind}") + find(spark, f"{output_dir}/*/{kind}")
         for kind in (*EXPECTED_OUTPUTS, *REQUIRED_KEYS)
     }
     if not any(found.values()):

@@ -9,7 +9,7 @@ from shelfcast.errors import InputError
 from shelfcast.functions.text import read_cell
 from shelfcast.schemas import LINE_NO, TABLES, require_columns, table_schema
 from shelfcast.sources.files import read_csv_text
-from shelfcast.sources.folders import exists, find
+from shelfcast.sources.folders import exists, is_folder
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -56,20 +56,25 @@ def append_new(rows: DataFrame, data_dir: str, table: str, key: list[str]) -> Da
     return reader.parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer partitions than that; a large table is left alone.
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan is so small that Spark cuts it into fewer partitions than there are cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores; a large one is left alone.
 
     Text compresses so well that a file too small for Spark to split can take long to parse.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of a table as a stream with its declared schema, including files that land later."""
-    found = find(spark, f"{data_dir}/{table}.parquet")
-    if not found:
-        raise InputError(f"Parquet table {table} is absent from {data_dir}")
-    # A file source takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
-    path = found[0].path if found[0].is_folder else f"{data_dir}/{{{table}.parquet}}"
+    path = table_path(spark, data_dir, table)
+    if not path.endswith(".parquet"):
+        raise InputError(f"table {table} must be Parquet to be read as a stream")
+    if not is_folder(spark, path):
+        # A file source takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
+        path = f"{data_dir}/{{{table}.parquet}}"
     return spark.readStream.schema(table_schema(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path)

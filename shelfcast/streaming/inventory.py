@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import pages
 from shelfcast.operators.features import WARM_UP_ROWS, feature_rows
-from shelfcast.operators.keyed import latest_rows
+from shelfcast.operators.keyed import keep_latest, latest_rows
 from shelfcast.operators.movements import is_usable_movement, movements_to_review
 from shelfcast.operators.panel import PANEL_KEY, daily_demand, demand_series, is_usable_demand, parts_metadata
 from shelfcast.schemas import LINE_NO
@@ -79,11 +79,9 @@ def stream_demand_features(
     stream = stream_table(spark, data_dir, "demand_history", pace.files_per_batch)
     parts = parts_metadata(read_table(spark, data_dir, "part_master"))
     quarantine = BatchLog(spark, f"{output_dir}/quarantine", stream.schema)
-    daily = UpsertTable(
-        spark, f"{output_dir}/daily", daily_demand(stream).schema, lambda rows: latest_rows(rows, PANEL_KEY, [LINE_NO])
-    )
+    daily = UpsertTable(spark, f"{output_dir}/daily", daily_demand(stream).schema, keep_latest(PANEL_KEY, LINE_NO))
     schema = feature_rows(demand_series(daily.read(), parts)).schema
-    features = UpsertTable(spark, f"{output_dir}/features", schema, lambda rows: latest_rows(rows, PANEL_KEY, [BATCH]))
+    features = UpsertTable(spark, f"{output_dir}/features", schema, keep_latest(PANEL_KEY, BATCH))
 
     def revise(lines: DataFrame, batch: int) -> None:
         _, arrived = run_together(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.sources.folders import short_lived_scratch
 from shelfcast.sources.upserts import BatchLog
 
 
@@ -37,7 +38,12 @@ def run_stream(writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, pace: Pace) -> None:
     """Hand each micro-batch of a stream, with its number, to ``handle``."""
-    run_stream(stream.writeStream.foreachBatch(handle), output_dir, pace)
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(rows.sparkSession):
+            handle(rows, batch)
+
+    run_stream(stream.writeStream.foreachBatch(handle_and_tidy), output_dir, pace)
 
 
 def append_unseen(log: BatchLog, rows: DataFrame, key: str, time: str, batch: int) -> DataFrame:

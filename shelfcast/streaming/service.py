@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import service_metrics
 from shelfcast.operators.alerts import ALERT_RULES, SERIES_KEY, SPELL_KEY, AlertRule, evaluate_rules, spells
-from shelfcast.operators.keyed import latest_rows
+from shelfcast.operators.keyed import keep_latest
 from shelfcast.sources.folders import materialize, scratch_folder
 from shelfcast.sources.tables import stream_table
 from shelfcast.sources.upserts import BATCH, BatchLog, UpsertTable
@@ -46,7 +46,9 @@ def request_rates(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return service_metrics.request_rates(counts)
 
 
-def latency_quantile(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def latency_quantile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the 95th percentile of latency over sliding five-minute windows current, by method and endpoint."""
     counts = _window_totals(spark, data_dir, output_dir or scratch_folder(spark), pace, service_metrics.latency_counts)
     return service_metrics.latency_quantile(counts)
@@ -59,7 +61,8 @@ def _revised_spells(arrived: DataFrame, samples: DataFrame, stored: DataFrame) -
     Stored spells that the replay no longer finds are marked as withdrawn.
     """
     earliest = arrived.groupBy(*SERIES_KEY).agg(F.min("sampled_at").alias("since"))
-    reopened = stored.join(earliest, SERIES_KEY).where("not withdrawn and (resolved_at is null or resolved_at >= since)")
+    not_over_yet = "not withdrawn and (resolved_at is null or resolved_at >= since)"
+    reopened = stored.join(earliest, SERIES_KEY).where(not_over_yet)
     starts = earliest.union(reopened.select(*SPELL_KEY)).groupBy(*SERIES_KEY).agg(F.min("since").alias("since"))
     starts = materialize(starts)
     recent = samples.where(F.col("sampled_at") >= starts.agg(F.min("since")).scalar())
@@ -79,7 +82,7 @@ def sustained_alerts(
     output_dir = output_dir or scratch_folder(spark)
     stream = evaluate_rules(stream_table(spark, data_dir, "metric_samples", pace.files_per_batch), rules)
     samples = BatchLog(spark, f"{output_dir}/samples", stream.schema)
-    table = UpsertTable(spark, f"{output_dir}/spells", _SPELL_SCHEMA, lambda rows: latest_rows(rows, SPELL_KEY, [BATCH]))
+    table = UpsertTable(spark, f"{output_dir}/spells", _SPELL_SCHEMA, keep_latest(SPELL_KEY, BATCH))
 
     def revise(evaluations: DataFrame, batch: int) -> None:
         arrived = samples.append(evaluations, batch)

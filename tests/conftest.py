@@ -14,7 +14,11 @@ from tests.support import data_dir, land
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session

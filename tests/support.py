@@ -85,7 +85,9 @@ def part(part_id: str | None, line_no: int, **values: object) -> tuple:
     return tuple((dict(zip(TABLES["part_master"], valid)) | values).values())
 
 
-def demand_lines(series: Mapping[str, Sequence[float | None]], patterns: Mapping[str, str | None] | None = None) -> list:
+def demand_lines(
+    series: Mapping[str, Sequence[float | None]], patterns: Mapping[str, str | None] | None = None
+) -> list[tuple]:
     """Demand lines from daily quantities per part. None leaves a day out."""
     lines = [
         (part_id, day(offset), float(quantity), 0, (patterns or {}).get(part_id, "regular"))
@@ -145,7 +147,8 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None
     assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
 
     floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (table.sort_by([(field.name, "ascending") for field in floats_last]) for table in (actual, expected))
+    order = [(field.name, "ascending") for field in floats_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for column in actual.column_names:
         if not actual[column].equals(expected[column]):
             for row, pair in enumerate(zip(actual[column].to_pylist(), expected[column].to_pylist())):

@@ -30,7 +30,8 @@ def test_planted_outliers_are_flagged_whatever_the_row_order(spark):
     rows = [(number, draw.gauss(0, 1), draw.gauss(0, 1)) for number in range(1000)]
     rows += [(-1, 9.0, 0.0), (-2, 0.0, -9.0), (-3, 5.0, 5.0), (-4, 5.0, 5.0)]
     forwards, backwards = (
-        flag_anomalies(frame(spark, "id int, x double, y double", ordered), "id", ["x", "y"]) for ordered in (rows, rows[::-1])
+        flag_anomalies(frame(spark, "id int, x double, y double", ordered), "id", ["x", "y"])
+        for ordered in (rows, rows[::-1])
     )
     assert_same_rows(forwards, backwards)
     flagged = {row.id: row.anomaly_score for row in forwards.where("is_anomaly = 1").collect()}
@@ -52,7 +53,8 @@ def test_scores_follow_the_path_lengths_of_the_method(spark):
 def test_the_supplied_ledger_has_its_spikes_among_the_flagged_five_percent(spark):
     folder = data_dir("sf0.01")
     rows = audit.movement_anomalies(spark, folder).join(audit.anomaly_features(spark, folder), "movement_id")
-    overall, spikes = rows.selectExpr("avg(is_anomaly)", "avg(is_anomaly) filter (where quantity_zscore_per_part > 6)").first()
+    among_spikes = "avg(is_anomaly) filter (where quantity_zscore_per_part > 6)"
+    overall, spikes = rows.selectExpr("avg(is_anomaly)", among_spikes).first()
     assert overall == approx(0.05, abs=0.001) and spikes >= 0.9
 
 
@@ -88,9 +90,9 @@ def test_a_tiny_ledger_is_clean_with_a_warning(spark, tmp_path, count):
     assert_same_rows(warnings.select("event_type"), [("SYSTEM_CHECK",)])
 
 
-def test_a_secret_like_id_stops_the_audit_before_it_writes(spark, tmp_path):
+def test_secret_like_text_stops_the_audit_before_it_writes(spark, tmp_path):
     # The credential is made up for the test.
-    folder = land(tmp_path, "stock_movements", [("m", "API_KEY=abc123", moment(), "in", 1.0, None)])
+    folder = land(tmp_path, "stock_movements", [("m", "a", moment(), "API_KEY=abc123", 1.0, None)])
     with pytest.raises(GuardError, match="api_key") as refusal:
         audit_movements(spark, folder, str(tmp_path / "out"))
     assert "abc123" not in str(refusal.value) and not (tmp_path / "out").exists()

@@ -27,7 +27,8 @@ def run(supplied_holdout):
 
 
 def test_approximate_widths_keep_their_rank_error(run):
-    rows = run.halves.where("side = 'calibration'").selectExpr("demand_pattern", "abs(quantity_demand - prediction)").collect()
+    calibration = run.halves.where("side = 'calibration'")
+    rows = calibration.selectExpr("demand_pattern", "abs(quantity_demand - prediction)").collect()
 
     def assert_near(width, residuals):
         ordered, last = sorted(residuals), len(residuals) - 1
@@ -55,7 +56,8 @@ def test_ties_go_to_the_first_baseline_and_the_smallest_policy(spark):
 
 def test_a_run_without_calibration_and_with_other_scenarios(supplied_holdout):
     costs = CostSettings(scenarios={"low": 0.1, "medium": 1.0, "high": 9.0}, baselines=("moving_average_28",))
-    other = DecisionRun(supplied_holdout, replace(CLOSED_FORM, intervals=IntervalSettings(calibrate=False), costs=costs))
+    settings = replace(CLOSED_FORM, intervals=IntervalSettings(calibrate=False), costs=costs)
+    other = DecisionRun(supplied_holdout, settings)
     assert other.intervals.where("prediction_lower != raw_lower or prediction_upper != raw_upper").isEmpty()
     assert other.coverage_verdict.first().coverage_ok
     chosen = other.cost_sensitivity.where("best_baseline = 'moving_average_28'").select("scenario", "median_level")
@@ -63,7 +65,8 @@ def test_a_run_without_calibration_and_with_other_scenarios(supplied_holdout):
 
 
 def test_changed_or_repeated_forecasts_are_caught(run):
-    for changed in (run.backtest.withColumn("prediction", F.col("prediction") + 1e-9), run.backtest.union(run.backtest)):
+    nudged = run.backtest.withColumn("prediction", F.col("prediction") + 1e-9)
+    for changed in (nudged, run.backtest.union(run.backtest)):
         with pytest.raises(GuardError):
             require_same_forecasts(run.backtest, changed)
 
@@ -71,8 +74,9 @@ def test_changed_or_repeated_forecasts_are_caught(run):
 def test_the_replenishment_job_publishes_consistent_advice(spark, run, tmp_path):
     advice = plan_replenishment(spark, data_dir("sf0.01"), str(tmp_path))
     assert tuple(advice.columns) == RECOMMENDATION_COLUMNS
-    assert_same_rows(read_csv(spark, f"{tmp_path}/decision_recommendations", advice.schema).fillna("", "warnings"), advice)
-    assert advice.where("not (0 <= prediction_lower and prediction between prediction_lower and prediction_upper)").isEmpty()
+    published = read_csv(spark, f"{tmp_path}/decision_recommendations", advice.schema)
+    assert_same_rows(published.fillna("", "warnings"), advice)
+    assert all(0 <= row.prediction_lower <= row.prediction <= row.prediction_upper for row in advice.collect())
     without_forecast = ("part_id", "service_level", "current_stock", "demand_std_daily", "safety_stock", "warnings")
     assert_same_rows(advice.select(*without_forecast), run.recommendations.select(*without_forecast))
 

@@ -22,7 +22,7 @@ def test_features_ignore_the_demand_of_their_own_and_later_days_and_other_parts(
     history = [offset % 11 for offset in range(40)]
     series = holdout_of(spark, {"calm": [*history, 1, 1], "spiking": [*history, 1e9, 1e9]}).series
     calm, spiking = (
-        feature_rows(series).where(f"part_id = '{name}' and demand_date <= '{day(40)}'").select("demand_date", *FEATURES)
+        feature_rows(series, stop=F.lit(41)).where(F.col("part_id") == name).select("demand_date", *FEATURES)
         for name in ("calm", "spiking")
     )
     assert_same_rows(calm, spiking)
@@ -73,5 +73,6 @@ def test_readiness_lists_every_reason(spark):
 
 
 def test_a_catalogue_without_planning_columns_gets_defaults(spark):
-    catalogue = frame(spark, "part_id string, category_id string, supplier_id string, line_no long", [("a", "1", "2", 0)])
+    schema = "part_id string, category_id string, supplier_id string, line_no long"
+    catalogue = frame(spark, schema, [("a", "1", "2", 0)])
     assert_same_rows(parts_metadata(catalogue), [("a", "1", "2", "unknown", 1, 0.0, None, 1)])

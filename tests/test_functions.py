@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfcast.errors import InputError
-from shelfcast.functions import distributions, inventory, json_values, movements, numeric, scores, text
+from shelfcast.functions import distributions, inventory, movements, numeric, scores, text, variants
 from tests.support import evaluate, frame, session_options
 
 
@@ -48,7 +48,8 @@ def test_economic_order_quantity_needs_positive_inputs(apply):
 
 
 def test_stockout_risk(apply):
-    rows = [(10, 2, 4, 35), (10, 2, 4, 40), (10, 0, 4, 39), (10, 0, 4, 40), (10, 2, 0, 0), (10, 2, 4, 65), (0, 2, 4, -9)]
+    rows = [(10, 2, 4, 35), (10, 2, 4, 40), (10, 0, 4, 39), (10, 0, 4, 40)]
+    rows += [(10, 2, 0, 0), (10, 2, 4, 65), (0, 2, 4, -9)]
     assert apply(inventory.stockout_risk, *rows) == [approx(0.894350226333), 0.5, 1, 0, 0, 0, 0.5]
 
 
@@ -102,7 +103,8 @@ def test_chi_square_tail_from_few_to_many_degrees(apply):
         terms = [math.exp((first + k) * math.log(x) - x - math.lgamma(first + k + 1)) for k in range(degrees // 2)]
         return math.fsum(terms) + (math.erfc(math.sqrt(x)) if first else 0)
 
-    cases = [(share * degrees, degrees) for degrees in (1, 2, 3, 10, 301, 100_000) for share in (0.01, 0.99, 1, 1.02, 4)]
+    shares = (0.01, 0.99, 1, 1.02, 4)
+    cases = [(share * degrees, degrees) for degrees in (1, 2, 3, 10, 301, 100_000) for share in shares]
     assert apply(distributions.chi_square_tail, *cases) == approx([tail(*case) for case in cases], rel=1e-8)
     assert apply(distributions.chi_square_tail, (0, 3), (3.841458820694124, 1)) == approx([1, 0.05])
 
@@ -140,5 +142,5 @@ def test_a_document_is_exactly_one_standard_json_value(spark):
     # Deliberately malformed JSON, made up for the test.
     broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "", None]
     bodies = frame(spark, "body string", [(body,) for body in [' {"a": 1}\n', '{"a": 0, "a": 1}', *broken]])
-    parsed = json_values.with_document(bodies, "body").select(F.to_json("document"))
+    parsed = variants.with_document(bodies, "body").select(F.to_json("document"))
     assert [row[0] for row in parsed.collect()] == ['{"a":1}'] * 2 + [None] * len(broken)

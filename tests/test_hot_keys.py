@@ -52,7 +52,7 @@ def test_exact_quantiles_equal_numpy(spark, skewed_rows):
     for key, _, value in skewed_rows:
         values[key] += [] if value is None else [value]
     expected = [
-        (key, float(np.quantile(some, 0.9, method="higher")), float(np.quantile(some, 0.25))) if some else (key, None, None)
+        (key, np.quantile(some, 0.9, method="higher"), np.quantile(some, 0.25)) if some else (key, None, None)
         for key, some in values.items()
     ]
     with session_options(spark, AS_IF_LARGE):
@@ -109,7 +109,8 @@ def test_as_of_join_equals_a_search_through_all_facts(spark, bucket_days):
 
 
 def test_as_of_join_lets_spark_split_a_hot_bucket(spark):
-    events = spark.range(20_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) as key", "localtimestamp() as at")
+    ids = spark.range(20_000, numPartitions=8)
+    events = ids.selectExpr("id", "if(id % 3 = 0, 0, id) as key", "localtimestamp() as at")
     facts = spark.range(100).selectExpr("id as key", "current_date() as since", "id as line")
     eager_to_split = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -34,7 +34,8 @@ def test_catalog_of_nothing(spark, tmp_path):
 def test_a_later_ingest_replaces_the_tables_and_keeps_earlier_snapshots(spark, tmp_path):
     old = [(1, moment(days=1), "parts", '[{"pk": 1, "name": "old"}]'), (2, moment(days=1), "companies", '[{"pk": 5}]')]
     new = [(3, moment(days=2), "parts", '[{"pk": 2, "name": "new"}]'), (4, moment(days=2), "parts", "<html>")]
-    first, second, output = land(tmp_path / "1", "api_pages", old), land(tmp_path / "2", "api_pages", new), tmp_path / "out"
+    first, second = land(tmp_path / "1", "api_pages", old), land(tmp_path / "2", "api_pages", new)
+    output = tmp_path / "out"
     for folder in (first, second, second, first):
         ingest_snapshots(spark, folder, str(output))
 
@@ -74,4 +75,4 @@ def test_contracts_take_custom_checks_and_read_text_as_their_type(spark):
 )
 def test_a_table_of_the_wrong_shape_is_an_error(spark, tables, message):
     with pytest.raises(InputError, match=message):
-        validate_tables({name: frame(spark, schema, []) for name, schema in tables.items()}, {"prices": {"price": AMOUNT}})
+        validate_tables({name: frame(spark, tables[name], []) for name in tables}, {"prices": {"price": AMOUNT}})

@@ -77,16 +77,17 @@ def test_profile_of_empty_and_degenerate_tables(spark):
     schema = "blank double, zero double, twin double, rare string"
     rows = [(float("nan"), 0.0, -0.0, "x"), *[(None, -0.0, 0.0, None)] * 3]
     profile = profiles.dataset_profile({"nothing": frame(spark, schema, []), "degenerate": frame(spark, schema, rows)})
-    assert_same_rows(profile, [("nothing", 0, 4, 3, 0, 0, 0, 4, 0, 0, 0, 0), ("degenerate", 4, 4, 3, 2, 0, 7, 1, 3, 2, 1, 1)])
+    expected = [("nothing", 0, 4, 3, 0, 0, 0, 4, 0, 0, 0, 0), ("degenerate", 4, 4, 3, 2, 0, 7, 1, 3, 2, 1, 1)]
+    assert_same_rows(profile, expected)
 
 
 def test_an_absent_monitored_column_stops_the_loop_before_it_writes(spark, awkward_dir, tmp_path):
     with pytest.raises(InputError, match="colour"):
-        monitor_models(spark, awkward_dir, str(tmp_path), Settings(drift=DriftSettings(categorical_columns=("colour",))))
+        monitor_models(spark, awkward_dir, str(tmp_path), Settings(drift=DriftSettings(numeric_columns=("colour",))))
     assert not list(tmp_path.iterdir())
 
 
-def test_the_loop_writes_documents_that_the_health_check_reads_and_a_rerun_adds_no_version(spark, awkward_dir, tmp_path):
+def test_the_health_check_reads_what_the_loop_writes_and_a_rerun_adds_no_version(spark, awkward_dir, tmp_path):
     sites = monitor_models(spark, awkward_dir, f"{tmp_path}/out")
     health = documents.output_health(collect_outputs(spark, f"{tmp_path}/out", f"{tmp_path}/data"))
     assert_same_rows(health.select("site_id", "decision"), sites.select("site_id", "decision"))

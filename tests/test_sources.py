@@ -16,7 +16,7 @@ from shelfcast.jobs.deliveries import land_deliveries
 from shelfcast.jobs.ingest import land_pages
 from shelfcast.settings import Settings, load_settings
 from shelfcast.sources import files
-from shelfcast.sources.folders import materialize, scratch_folder
+from shelfcast.sources.folders import exists, materialize, scratch_folder, short_lived_scratch
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.upserts import UpsertTable
 from tests.support import assert_same_rows, day, frame, moment, session_options
@@ -68,6 +68,14 @@ def test_delivery_files_are_split_into_records_across_tasks(spark, tmp_path):
     assert_same_rows(landed.withColumn("record_text", csv_fields(F.col("record_text"))), expected)
 
 
+def test_a_quote_inside_an_unquoted_field_does_not_join_lines(spark, tmp_path):
+    records = ['1,5" bolt', '2,"two\nlines"', '3,"nut"', '4,"never closed\n5,x']
+    (tmp_path / "1").mkdir()
+    (tmp_path / "1" / "parts.csv").write_text("\n".join(records))
+    landed = land_deliveries(spark, str(tmp_path), str(tmp_path / "data"))
+    assert_same_rows(landed.select("record_no", "record_text"), enumerate(records))
+
+
 def test_page_files_are_landed_by_their_path(spark, tmp_path):
     path = tmp_path / "pages" / "20240101T083000Z" / "parts" / "17.json"
     path.parent.mkdir(parents=True)
@@ -78,7 +86,11 @@ def test_page_files_are_landed_by_their_path(spark, tmp_path):
 
 def test_upserts_survive_repeats_half_written_batches_and_folding(spark, tmp_path):
     schema = "key string, total bigint"
-    table = UpsertTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")), 2)
+
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    table = UpsertTable(spark, str(tmp_path), schema, add_up, fold_after=2)
     assert table.is_new() and table.read().collect() == []
 
     for batch in (0, 1, 1, 2, 3, 3, 4):
@@ -98,6 +110,13 @@ def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     assert all(folder.removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    before = scratch_folder(spark)
+    with short_lived_scratch(spark):
+        inside = scratch_folder(spark)
+    assert [exists(spark, folder) for folder in (before, inside, scratch_folder(spark))] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InputError, match="spark.checkpoint.dir"):

@@ -57,7 +57,8 @@ def test_shuffled_batches_and_a_crash_after_a_write_change_nothing(spark, tmp_pa
 def test_an_alert_fires_across_a_restart_and_a_late_sample_withdraws_it(spark, tmp_path):
     def alerts_after(*samples):
         folder = land(tmp_path, "metric_samples", [(1, "up", moment(seconds=at), value) for at, value in samples])
-        return service.sustained_alerts(spark, folder, f"{tmp_path}/out").select("fired_at", "resolved_at", "sample_count")
+        fired = service.sustained_alerts(spark, folder, f"{tmp_path}/out")
+        return fired.select("fired_at", "resolved_at", "sample_count")
 
     assert_same_rows(alerts_after((0, 0.0), (30, 0.0)), [])
     assert_same_rows(alerts_after((60, 0.0)), [(moment(seconds=60), None, 3)])
