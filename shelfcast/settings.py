@@ -111,7 +111,7 @@ class TuningSettings:
     trials: int = 15
     time_limit_seconds: float = 600.0
     fit_fraction: float = 0.8
-    parallel_trials: int = 5
+    parallel_trials: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:
