@@ -45,7 +45,7 @@ def audit_movements(
     ledger = read_table(spark, data_dir, "stock_movements")
     profiled = materialize(movements.profiled_movements(ledger, settings.risk))
     risk = movements.movement_risk(profiled, settings.risk)
-    anomalies = audit_log.movement_anomalies(profiled, settings.anomalies)
+    anomalies = audit_log.movement_anomalies(movements.anomaly_features(profiled), settings.anomalies)
     log = audit_log.audit_events(risk, started_at, settings.anomalies.min_rows).unionByName(
         audit_log.anomaly_events(anomalies, started_at)
     )

@@ -10,7 +10,7 @@ from shelfcast.operators.keyed import keep_latest
 from shelfcast.operators.registry_log import MODEL_KEY
 from shelfcast.settings import Settings
 from shelfcast.sources.folders import materialize, scratch_folder
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_if_present, read_table
 from shelfcast.sources.upserts import BATCH, UpsertTable
 
 _RUN_KEY = [*MODEL_KEY, "run_id"]
@@ -85,7 +85,7 @@ def register_champions(
     """Make each site's latest baseline run its champion in the stored ``registry``. A rerun adds no version."""
     registry = ModelRegistry(spark, f"{output_dir or scratch_folder(spark)}/registry")
     model_name = F.lit(settings.model_name).alias("model_name")
-    registry.import_log(read_table(spark, data_dir, "registry_events").where(F.col("model_name") == model_name))
+    registry.import_log(read_if_present(spark, data_dir, "registry_events").where(F.col("model_name") == model_name))
     baselines = read_table(spark, data_dir, "model_runs").where(F.col("experiment") == runs.BASELINE_EXPERIMENT)
     latest = runs.latest_runs(baselines.select("site_id", "experiment", "run_id", "start_time"))
     promoted = registry.promote(latest.select("site_id", model_name, "run_id"))

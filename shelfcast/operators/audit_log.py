@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import first_label
 from shelfcast.operators.isolation import flag_anomalies
 from shelfcast.operators.keyed import union_all
-from shelfcast.operators.movements import (
-    ANOMALY_FEATURES,
-    FACTOR_SEPARATOR,
-    MIN_PART_MOVEMENTS,
-    anomaly_features,
-    top_risk_parts,
-)
+from shelfcast.operators.movements import ANOMALY_FEATURES, FACTOR_SEPARATOR, MIN_PART_MOVEMENTS, top_risk_parts
 from shelfcast.settings import AnomalySettings
 
 # What the log needs to know about a scored movement.
@@ -26,9 +20,9 @@ _DESCRIPTION_LENGTH = 200
 _LOGGED_FACTORS = 5
 
 
-def movement_anomalies(movements: DataFrame, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
-    """Score profiled movements with an isolation forest and flag the most isolated ones."""
-    flagged = flag_anomalies(anomaly_features(movements), "movement_id", ANOMALY_FEATURES, settings)
+def movement_anomalies(features: DataFrame, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
+    """Score stored movements by their anomaly features with an isolation forest, and flag the most isolated."""
+    flagged = flag_anomalies(features, "movement_id", ANOMALY_FEATURES, settings)
     return flagged.select(
         "movement_id",
         "part_id",

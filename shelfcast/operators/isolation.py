@@ -142,18 +142,18 @@ def flag_anomalies(
     """Add ``anomaly_score`` and ``is_anomaly`` to rows with a unique ``key``.
 
     Scores are shifted so that the most isolated ``contamination`` share of the rows is negative, and those rows are
-    flagged. With too few rows to tell, all scores and flags are 0.
+    flagged. With too few rows to tell, all scores and flags are 0. The rows are counted, sampled and scored in
+    separate passes, so pass stored ones.
     """
-    stored = materialize(rows)
-    row_count = stored.count()
+    row_count = rows.count()
     if row_count < settings.min_rows:
-        return stored.withColumns({"anomaly_score": F.lit(0.0), "is_anomaly": F.lit(0)})
+        return rows.withColumns({"anomaly_score": F.lit(0.0), "is_anomaly": F.lit(0)})
 
+    trees = _grow_forest(rows, key, features, row_count, settings)
     # The size of the forest follows from its settings, not from the data.
-    trees = _grow_forest(stored, key, features, row_count, settings)
     forest = rows.sparkSession.sparkContext.broadcast(_index_leaves(trees))
     normality = _normality(forest, features, min(settings.rows_per_tree, row_count))
-    scored = materialize(stored.withColumn("value", normality))
+    scored = materialize(rows.withColumn("value", normality))
     cut = ranked_values(scored, []).agg(linear_quantile(settings.contamination)).first()[0]
     score = F.col("value") - cut
     return scored.withColumns({"anomaly_score": score, "is_anomaly": (score < 0).cast("int")}).drop("value")

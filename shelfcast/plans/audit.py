@@ -33,7 +33,7 @@ def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable movement with its isolation score; the most isolated 5% are flagged."""
-    return audit_log.movement_anomalies(_profiled(spark, data_dir))
+    return audit_log.movement_anomalies(materialize(movements.anomaly_features(_profiled(spark, data_dir))))
 
 
 def top_risk_parts(spark: SparkSession, data_dir: str) -> DataFrame:

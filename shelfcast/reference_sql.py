@@ -1,28 +1,31 @@
 """What the queries return, stated a second time in plain DuckDB SQL over the input tables.
 
-The files in ``sql`` ignore scale and follow the definitions as directly as they can, so the tests use them to check
-the Spark plans. A file may read the result of another by naming it in a first line ``-- uses: a, b``. Files whose
-names begin with an underscore are shared steps.
+The files lie in a folder ``sql`` beside the code of their query. They ignore scale and follow the definitions as
+directly as they can, so the tests use them to check the Spark plans. A file may read the result of another by naming
+it in a first line ``-- uses: a, b``. Files whose names begin with an underscore are shared steps.
 """
 
 from __future__ import annotations
 
 from importlib.resources import files
 
-_FOLDER = files("shelfcast.plans") / "sql"
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in ("plans", "jobs", "streaming")
+    for file in (files("shelfcast") / package / "sql").iterdir()
+}
 _USES = "-- uses:"
 
 
 def stated_queries() -> list[str]:
     """The names of the queries that have SQL."""
-    names = [file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql")]
-    return sorted(name for name in names if not name.startswith("_"))
+    return sorted(name for name in _FILES if not name.startswith("_"))
 
 
 def _gather(name: str, steps: dict[str, str]) -> dict[str, str]:
     """Add a file's text to ``steps``, after that of the files it uses."""
     if name not in steps:
-        text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+        text = _FILES[name].read_text(encoding="utf-8")
         first_line = text.partition("\n")[0]
         if first_line.startswith(_USES):
             for used in first_line.removeprefix(_USES).split(","):

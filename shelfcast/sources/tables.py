@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from shelfcast.errors import InputError
 from shelfcast.functions.text import read_cell
 from shelfcast.schemas import LINE_NO, TABLES, require_columns, table_schema
-from shelfcast.sources.files import read_csv_text
+from shelfcast.sources.files import read_csv_text, small_table
 from shelfcast.sources.folders import exists, is_folder
 
 
+def _candidate_paths(data_dir: str, table: str) -> list[str]:
+    return [f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"]
+
+
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where the table lies. Parquet wins over CSV; an absent table is an error."""
-    for path in (f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"):
+    for path in _candidate_paths(data_dir, table):
         if exists(spark, path):
             return path
     raise InputError(f"table {table} is absent from {data_dir}")
@@ -47,6 +51,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.select(*map(typed, declared))
 
 
+def read_if_present(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table that a new installation need not have yet. If it is absent, it is empty."""
+    if any(exists(spark, path) for path in _candidate_paths(data_dir, table)):
+        return read_table(spark, data_dir, table)
+    return small_table(spark, [], table_schema(table))
+
+
 def append_new(rows: DataFrame, data_dir: str, table: str, key: list[str]) -> DataFrame:
     """Append the rows whose key a Parquet table does not have yet, and return the whole table."""
     spark, path = rows.sparkSession, f"{data_dir}/{table}.parquet"

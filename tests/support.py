@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.operators.panel import daily_demand, demand_series, parts_metadata
 from shelfcast.operators.splits import Holdout
-from shelfcast.plans.reference_sql import reference_sql
+from shelfcast.reference_sql import reference_sql
 from shelfcast.schemas import TABLES, table_schema
 from shelfcast.settings import QuantileSettings, Settings, TreeSettings, TuningSettings
 from shelfcast.sources.folders import materialize

@@ -11,7 +11,7 @@ from shelfcast.jobs.deliveries import load_demand_deliveries
 from shelfcast.jobs.ingest import ingest_snapshots
 from shelfcast.operators.validation import validate_tables
 from shelfcast.plans.ingest import page_records, snapshot_catalog
-from shelfcast.plans.reference_sql import reference_sql
+from shelfcast.reference_sql import reference_sql
 from shelfcast.schemas import AMOUNT, Rule
 from tests.awkward_tables import TABLE_ROWS
 from tests.support import assert_matches_sql, assert_same_rows, frame, land, moment, run_sql

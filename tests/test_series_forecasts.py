@@ -10,7 +10,7 @@ from pytest import approx
 
 from shelfcast.operators.series_forecasts import conformal_forecast, routed_forecast
 from shelfcast.plans.forecasts import auto_ets, model_leaderboard
-from shelfcast.plans.reference_sql import reference_sql
+from shelfcast.reference_sql import reference_sql
 from tests.support import assert_same_rows, data_dir, holdout_of, run_sql
 
 DAYS = 200
