@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.registry import ModelRegistry
+from shelfcast.jobs.run_log import log_registry_events
 from shelfcast.operators import documents
 from shelfcast.schemas import table_schema
 from shelfcast.settings import Settings
@@ -38,6 +39,8 @@ def roll_back(
             "site_id", F.lit(settings.model_name).alias("model_name"), F.col("rollback_target").alias("champion")
         )
         ModelRegistry(spark, f"{output_dir}/registry").move_champions(marks)
+        without_run = marks.selectExpr("site_id", "string(null) as run_id")
+        log_registry_events(without_run, output_dir, settings.model_name, "rollback")
         batch = max(rewritten.batches(), default=-1) + 1
         rewritten.append(documents.executed_manifests(plan, datetime.now(UTC), reason), batch)
     return plan.select("site_id", "mode", "outcome", "rollback_target", "champion_moved", "history_length")

@@ -51,6 +51,7 @@ class DecisionRun:
 
     @cached_property
     def widths(self) -> DataFrame:
+        """The interval width of each demand pattern."""
         return intervals.calibration_widths(self.halves, self.settings.intervals)
 
     @cached_property
@@ -62,21 +63,18 @@ class DecisionRun:
 
     @cached_property
     def coverage_verdict(self) -> DataFrame:
+        """One row on whether the bounds cover enough of the evaluation half."""
         return intervals.coverage_verdict(self.intervals, self.settings.intervals)
 
     @cached_property
     def interval_comparison(self) -> DataFrame:
         """Coverage and width of the raw, the calibrated and the conformal intervals."""
         limits = self.settings.intervals
-        conformal = conformal_forecast(self.holdout, self.settings.series, limits.conformal_nominal)
-        methods = [
-            ("raw", _RAW_NOMINAL, intervals.interval_coverage(self.backtest, ["raw_lower", "raw_upper"])),
-            (
-                "conformal",
-                limits.conformal_nominal,
-                intervals.interval_coverage(conformal, ["lower_bound", "upper_bound"], "route"),
-            ),
-        ]
+        methods = [("raw", _RAW_NOMINAL, intervals.interval_coverage(self.backtest, ["raw_lower", "raw_upper"]))]
+        if limits.compare_conformal:
+            conformal = conformal_forecast(self.holdout, self.settings.series, limits.conformal_nominal)
+            coverage = intervals.interval_coverage(conformal, ["lower_bound", "upper_bound"], "route")
+            methods.append(("conformal", limits.conformal_nominal, coverage))
         if limits.calibrate:
             unseen = self.intervals.where("side = 'evaluation'")
             coverage = intervals.interval_coverage(unseen, ["prediction_lower", "prediction_upper"])
@@ -91,27 +89,33 @@ class DecisionRun:
 
     @cached_property
     def pinball_loss(self) -> DataFrame:
+        """The loss of each quantile forecast and of the selected one."""
         return pinball_loss(self.backtest, self.settings.quantiles.levels)
 
     @cached_property
     def cost_sensitivity(self) -> DataFrame:
+        """The newsvendor forecast against the best baseline under each cost scenario."""
         return costs.cost_sensitivity(self.backtest, self.settings.costs, self.settings.quantiles.levels)
 
     @cached_property
     def policy_rows(self) -> DataFrame:
+        """The backtest with the inputs of a policy and the quantity of the fixed one."""
         return policies.with_policy_inputs(self.halves, self.settings.costs, self.settings.reorders.service_level)
 
     @cached_property
     def chosen_policies(self) -> DataFrame:
+        """The cheapest policy of each demand pattern on the calibration half."""
         calibration = self.policy_rows.where("side = 'calibration'")
         return materialize(policies.policy_search(calibration, self.settings.policies, self.settings.costs))
 
     @cached_property
     def optimized_rows(self) -> DataFrame:
+        """The policy rows with the quantity of the chosen policy."""
         return policies.with_optimized_quantity(self.policy_rows, self.chosen_policies, self.settings.policies)
 
     @cached_property
     def policy_evaluation(self) -> DataFrame:
+        """The costs of the chosen policies and their rivals on the evaluation half."""
         return policies.policy_evaluation(self.optimized_rows.where("side = 'evaluation'"), self.settings.costs)
 
     @cached_property
@@ -122,6 +126,7 @@ class DecisionRun:
 
     @cached_property
     def forecast_summary(self) -> DataFrame:
+        """The forecasts and bounds, condensed to one row per part."""
         return reorders.forecast_summary(self.intervals)
 
     @cached_property
@@ -133,20 +138,23 @@ class DecisionRun:
         settings = self.settings
         return reorders.reorder_recommendations(self.forecast_summary, parts, settings.reorders, settings.costs)
 
+    def _policy_warnings(self) -> Column:
+        return self.policy_review.select("warnings").scalar() if self.settings.policies.search else F.lit("")
+
     @cached_property
     def report(self) -> DataFrame:
         """One row with the periods, sizes, headline metrics and warnings of the run."""
         spark = self.backtest.sparkSession
-        recommendations, review = run_together(spark, lambda: self.recommendations, lambda: self.policy_review)
+        recommendations, policy_warnings = run_together(spark, lambda: self.recommendations, self._policy_warnings)
         advice = recommendations.selectExpr("count(*) as parts", "count_if(risk_level = 'high') as high_risk")
         parts = spark.range(1, numPartitions=1).select(
             _only_row(advice).alias("advice"),
             _only_row(self.coverage_verdict).alias("verdict"),
             _only_row(self.cost_sensitivity.where(F.col("scenario") == costs.BASE_SCENARIO)).alias("base"),
             _only_row(self.pinball_loss.where("forecast_name = 'selected'")).alias("selected"),
-            _only_row(review).alias("review"),
+            policy_warnings.alias("policy_warnings"),
         )
-        warnings = "array_append(split(review.warnings, ';'), if(base.large_reduction, 'large_reduction_base', ''))"
+        warnings = "array_append(split(policy_warnings, ';'), if(base.large_reduction, 'large_reduction_base', ''))"
         return parts.selectExpr(
             *[f"date'{day}' as {name}" for name, day in self.holdout.period_bounds().items()],
             "selected.row_count as backtest_rows",

@@ -75,7 +75,7 @@ class Deliveries:
         text = F.col("record_text")
         return (
             spread(self._records.where("record_no != 0"))
-            .join(self.files, FILE_KEY)
+            .join(self.files, FILE_KEY, "left")
             .withColumn("fields", csv_fields(text))
             .withColumn("malformed", has_unclosed_quote(text) | F.expr("size(fields) != field_count"))
         )

@@ -77,7 +77,8 @@ def _grow_forest(
         .selectExpr(
             f"pmod(shiftright(xxhash64({key}, {seed}), 1) + offer, {trees}) as tree",
             f"shiftrightunsigned(xxhash64({key}, {seed}, offer), 11) / {2**53}d as draw",
-            *[f"double({name}) as {name}" for name in features],
+            # Noise in the last bits of a feature must not decide whether a node is split.
+            *[f"round(double({name}), 9) as {name}" for name in features],
         )
         .where(F.col("draw") < offers_per_row / offers)
     )

@@ -63,11 +63,12 @@ def _nearby_count(movements: Column, days: int) -> Column:
 
 
 def _statistics_by_window(movements: DataFrame, nearby_days: int) -> DataFrame:
-    """For parts of modest size: one shuffle by part serves the removal of copies and all windows."""
-    by_day = Window.partitionBy("part_id").orderBy("day")
-    part = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    statistics = {name: aggregate.over(part) for name, aggregate in _part_aggregates().items()}
-    unique = movements.repartition("part_id").distinct()
+    """For parts of modest size: one shuffle and one sort serve the removal of copies and all windows."""
+    part = Window.partitionBy("part_id")
+    is_copy = F.lag("movement_id").over(part.orderBy("day", "movement_id")).eqNullSafe(F.col("movement_id"))
+    unique = movements.withColumn("is_copy", is_copy).where("not is_copy").drop("is_copy")
+    whole_part = part.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    statistics = {name: aggregate.over(whole_part) for name, aggregate in _part_aggregates().items()}
     return unique.withColumns({**statistics, "nearby_count": _nearby_count(F.lit(1), nearby_days)})
 
 

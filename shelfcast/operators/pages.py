@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from shelfcast.functions import variants
 from shelfcast.functions.text import snapshot_id
 from shelfcast.operators.keyed import union_all
 from shelfcast.operators.validation import failing_cells
-from shelfcast.schemas import NORMALIZED_CONTRACTS
+from shelfcast.schemas import NORMALIZED_CONTRACTS, Contract
 
 RECORD_KEY = ("page_id", "record_pos")
 
@@ -97,9 +97,12 @@ def page_records(elements: DataFrame) -> DataFrame:
     )
 
 
-def normalize(elements: DataFrame, resource: str) -> DataFrame:
-    """The records of one resource as a typed table with plain foreign keys. Repeated ids stay."""
-    fields = RESOURCE_FIELDS[resource]
+def normalize(elements: DataFrame, resource: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """The records of one resource as a typed table with plain foreign keys, in all columns or in some.
+
+    Repeated ids stay.
+    """
+    fields = {name: RESOURCE_FIELDS[resource][name] for name in columns or RESOURCE_FIELDS[resource]}
     records = elements.where(F.col("is_record") & (F.col("resource") == resource))
     values = [variants.first_member(F.col("record"), *field.keys).alias(name) for name, field in fields.items()]
     return (
@@ -111,13 +114,12 @@ def normalize(elements: DataFrame, resource: str) -> DataFrame:
 
 def processed_failures(elements: DataFrame) -> DataFrame:
     """Every cell of the four normalized tables that breaks its rule."""
-    failures = [
-        failing_cells(normalize(elements, resource), contract, [*RECORD_KEY, "snapshot_at"]).withColumn(
-            "resource", F.lit(resource)
-        )
-        for resource, contract in NORMALIZED_CONTRACTS.items()
-    ]
-    return union_all(failures).select(*RECORD_KEY, "column_name", "snapshot_at", "resource", "check_name")
+
+    def failures(resource: str, contract: Contract) -> DataFrame:
+        cells = failing_cells(normalize(elements, resource, contract), contract, [*RECORD_KEY, "snapshot_at"])
+        return cells.select(*RECORD_KEY, "column_name", "snapshot_at", F.lit(resource).alias("resource"), "check_name")
+
+    return union_all(failures(resource, contract) for resource, contract in NORMALIZED_CONTRACTS.items())
 
 
 def snapshot_catalog(pages: DataFrame) -> DataFrame:

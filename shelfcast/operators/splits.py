@@ -108,9 +108,11 @@ class Holdout:
         return complete_rows(self.series, self.period).withColumn("side", side)
 
     def train_rows(self) -> DataFrame:
+        """The complete feature rows of the training period."""
         return complete_rows(self.series, self.train)
 
     def test_rows(self) -> DataFrame:
+        """The complete feature rows of the test period."""
         return complete_rows(self.series, self.test)
 
     def histories(self) -> DataFrame:

@@ -144,6 +144,7 @@ class IntervalSettings:
     min_group_rows: int = 100
     min_coverage: float = 0.85
     guard_rows: int = 1000
+    compare_conformal: bool = True
     conformal_nominal: float = 0.8
 
     def __post_init__(self) -> None:
@@ -154,6 +155,7 @@ class IntervalSettings:
 class PolicySettings:
     """The grid of replenishment policies, and the limits at which a chosen one draws a warning."""
 
+    search: bool = True
     service_levels: tuple[float, ...] = (0.85, 0.9, 0.95, 0.97)
     safety_multipliers: tuple[float, ...] = (0.75, 1.0, 1.25, 1.5)
     order_multipliers: tuple[float, ...] = (0.5, 1.0, 1.5, 2.0)

@@ -68,8 +68,8 @@ def append_new(rows: DataFrame, data_dir: str, table: str, key: list[str]) -> Da
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan is so small that Spark cuts it into fewer partitions than there are cores."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a scan is so small that its partitions occupy at most half of the cores."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfcast.schemas import LINE_NO
 from shelfcast.settings import RiskSettings
 from shelfcast.sources.folders import cached, scratch_folder
 from shelfcast.sources.tables import read_table, spread, stream_table
-from shelfcast.sources.upserts import BATCH, BatchLog, UpsertTable
+from shelfcast.sources.upserts import BATCH, BatchLog, TimeLog, UpsertTable
 from shelfcast.streaming.runner import Pace, append_unseen, run_batches
 from shelfcast.threads import run_together
 
@@ -106,13 +106,14 @@ def stream_movement_review(
     output_dir = output_dir or scratch_folder(spark)
     stream = stream_table(spark, data_dir, "stock_movements", pace.files_per_batch)
     quarantine = BatchLog(spark, f"{output_dir}/quarantine", stream.schema)
-    review = BatchLog(spark, f"{output_dir}/review", movements_to_review(stream, settings).schema)
+    schema = movements_to_review(stream, settings).schema
+    review = TimeLog(spark, f"{output_dir}/review", schema, "moved_at", days_per_span=32)
 
     def flag(movements: DataFrame, batch: int) -> None:
         run_together(
             spark,
             lambda: quarantine.append(movements.where(~is_usable_movement()), batch),
-            lambda: append_unseen(review, movements_to_review(movements, settings), "movement_id", "moved_at", batch),
+            lambda: append_unseen(review, movements_to_review(movements, settings), "movement_id", batch),
         )
 
     run_batches(stream, flag, output_dir, pace)

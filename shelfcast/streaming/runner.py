@@ -2,7 +2,7 @@
 
 They keep their state in stored tables rather than behind a watermark, so no row is ever too late and executor
 memory does not grow with history. Every write is keyed by the number of its micro-batch. When Spark repeats a batch
-after a stop, finished writes are kept and unfinished ones redone, so each row takes effect exactly once.
+after a stop, each write is either kept or replaced, so every row takes effect exactly once.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.sources.folders import short_lived_scratch
-from shelfcast.sources.upserts import BatchLog
+from shelfcast.sources.upserts import TimeLog
 
 
 @dataclass(frozen=True)
@@ -46,14 +45,12 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], out
     run_stream(stream.writeStream.foreachBatch(handle_and_tidy), output_dir, pace)
 
 
-def append_unseen(log: BatchLog, rows: DataFrame, key: str, time: str, batch: int) -> DataFrame:
+def append_unseen(log: TimeLog, rows: DataFrame, key: str, batch: int) -> DataFrame:
     """Append the rows whose ``key`` no earlier batch had, each once, and return them.
 
-    Copies of a row share its ``time``, so only the stored rows in the time span of the batch are read.
+    Copies of a row share its time, so only the stored rows from the times of the batch are read.
     """
     unseen = rows.distinct()
-    if log.batches(before=batch):
-        span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-        in_span = F.col(time).between(*[F.lit(end).cast(rows.schema[time].dataType) for end in span])
-        unseen = unseen.join(log.read(before=batch).where(in_span), key, "left_anti")
+    if log.spans():
+        unseen = unseen.join(log.read(log.spans_of(rows), before=batch), key, "left_anti")
     return log.append(unseen, batch)

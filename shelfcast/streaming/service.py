@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from shelfcast.operators.alerts import ALERT_RULES, SERIES_KEY, SPELL_KEY, Alert
 from shelfcast.operators.keyed import keep_latest
 from shelfcast.sources.folders import materialize, scratch_folder
 from shelfcast.sources.tables import stream_table
-from shelfcast.sources.upserts import BATCH, BatchLog, UpsertTable
+from shelfcast.sources.upserts import BATCH, TimeLog, UpsertTable
 from shelfcast.streaming.runner import Pace, append_unseen, run_batches
 
 _SPELL_SCHEMA = (
@@ -28,13 +29,13 @@ def _window_totals(
     stream = stream_table(spark, data_dir, "api_requests", pace.files_per_batch)
     schema = count(stream).schema
     *keys, total = schema.names
-    counted = BatchLog(spark, f"{output_dir}/requests", stream.schema)
+    counted = TimeLog(spark, f"{output_dir}/requests", stream.schema, "requested_at")
     windows = UpsertTable(
         spark, f"{output_dir}/windows", schema, lambda rows: rows.groupBy(*keys).agg(F.sum(total).alias(total))
     )
 
     def add(requests: DataFrame, batch: int) -> None:
-        windows.upsert(count(append_unseen(counted, requests, "request_id", "requested_at", batch)), batch)
+        windows.upsert(count(append_unseen(counted, requests, "request_id", batch)), batch)
 
     run_batches(stream, add, output_dir, pace)
     return windows.read()
@@ -54,7 +55,7 @@ def latency_quantile(
     return service_metrics.latency_quantile(counts)
 
 
-def _revised_spells(arrived: DataFrame, samples: DataFrame, stored: DataFrame) -> DataFrame:
+def _revised_spells(arrived: DataFrame, samples: TimeLog, stored: DataFrame) -> DataFrame:
     """The changes to the stored spells, which a late sample can lengthen, split or start earlier.
 
     Each series is replayed from its earliest new sample, or from the start of the spell that was open at that time.
@@ -65,7 +66,8 @@ def _revised_spells(arrived: DataFrame, samples: DataFrame, stored: DataFrame) -
     reopened = stored.join(earliest, SERIES_KEY).where(not_over_yet)
     starts = earliest.union(reopened.select(*SPELL_KEY)).groupBy(*SERIES_KEY).agg(F.min("since").alias("since"))
     starts = materialize(starts)
-    recent = samples.where(F.col("sampled_at") >= starts.agg(F.min("since")).scalar())
+    first_span = min(samples.spans_of(starts, "since"), default=math.inf)
+    recent = samples.read(span for span in samples.spans() if span >= first_span)
     found = spells(recent.join(starts, SERIES_KEY).where("sampled_at >= since").drop("since"))
     gone = reopened.drop("since").join(found, SPELL_KEY, "left_anti")
     return found.withColumn("withdrawn", F.lit(False)).unionByName(gone.withColumn("withdrawn", F.lit(True)))
@@ -81,7 +83,7 @@ def sustained_alerts(
     """Keep a table of firing and resolved alerts current as metric samples arrive, however late."""
     output_dir = output_dir or scratch_folder(spark)
     stream = evaluate_rules(stream_table(spark, data_dir, "metric_samples", pace.files_per_batch), rules)
-    samples = BatchLog(spark, f"{output_dir}/samples", stream.schema)
+    samples = TimeLog(spark, f"{output_dir}/samples", stream.schema, "sampled_at")
     table = UpsertTable(spark, f"{output_dir}/spells", _SPELL_SCHEMA, keep_latest(SPELL_KEY, BATCH))
 
     def revise(evaluations: DataFrame, batch: int) -> None:
@@ -89,7 +91,7 @@ def sustained_alerts(
         if table.is_new(before=batch):
             changes = spells(arrived).withColumn("withdrawn", F.lit(False))
         else:
-            changes = _revised_spells(arrived, samples.read(), table.read(before=batch))
+            changes = _revised_spells(arrived, samples, table.read(before=batch))
         table.upsert(changes, batch)
 
     run_batches(stream, revise, output_dir, pace)

@@ -16,7 +16,7 @@ from shelfcast.operators.intervals import calibration_widths_approx
 from shelfcast.operators.policies import require_same_forecasts
 from shelfcast.operators.reorders import RECOMMENDATION_COLUMNS
 from shelfcast.plans.inputs import CLOSED_FORM
-from shelfcast.settings import CostSettings, IntervalSettings
+from shelfcast.settings import CostSettings, IntervalSettings, PolicySettings
 from shelfcast.sources.files import read_csv, read_document
 from tests.support import QUICK, assert_same_rows, data_dir, holdout_of
 
@@ -64,6 +64,18 @@ def test_a_run_without_calibration_and_with_other_scenarios(supplied_holdout):
     assert dict(chosen.collect()) == {"base": 0.9, "low": 0.1, "medium": 0.5, "high": 0.9}
 
 
+def test_optional_steps_can_be_switched_off(spark, awkward_dir, tmp_path):
+    plain = replace(
+        QUICK,
+        intervals=IntervalSettings(calibrate=False, compare_conformal=False),
+        policies=PolicySettings(search=False),
+    )
+    plan_replenishment(spark, awkward_dir, str(tmp_path), plain)
+    summary = read_document(spark, f"{tmp_path}/decision_summary")
+    assert {row["method"] for row in summary["interval_comparison"]} == {"raw"}
+    assert "policy_search" not in summary and "small_sample" not in summary["warnings"]
+
+
 def test_changed_or_repeated_forecasts_are_caught(run):
     nudged = run.backtest.withColumn("prediction", F.col("prediction") + 1e-9)
     for changed in (nudged, run.backtest.union(run.backtest)):

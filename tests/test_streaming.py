@@ -64,6 +64,8 @@ def test_an_alert_fires_across_a_restart_and_a_late_sample_withdraws_it(spark, t
     assert_same_rows(alerts_after((60, 0.0)), [(moment(seconds=60), None, 3)])
     assert_same_rows(alerts_after((75, 1.0)), [(moment(seconds=60), moment(seconds=75), 3)])
     assert_same_rows(alerts_after((15, 1.0)), [])
+    assert_same_rows(alerts_after(), [])
+    assert_same_rows(alerts_after((-200_000, 0.0)), [(moment(), moment(seconds=15), 2)])
 
 
 def test_a_correction_rewrites_only_the_rows_that_look_back_on_it(spark, tmp_path):
