@@ -15,6 +15,7 @@ from shelfcast.settings import require_fractions
 
 DAYS_PER_YEAR = 365
 
+_COVER_DECIMALS = 10
 _NEGLIGIBLE_Z = -NormalDist().inv_cdf(NEGLIGIBLE)
 
 
@@ -50,7 +51,8 @@ def stockout_risk(daily_mean: Column, daily_std: Column, lead_days: Column, stoc
     Missing and negative inputs count as 0, and so does a negligible chance.
     """
     lead = _valid(lead_days)
-    cover = _valid(stock) - _valid(daily_mean) * lead
+    # Stock often equals the expected demand exactly, and noise in the mean must not tip that case either way.
+    cover = F.round(_valid(stock) - _valid(daily_mean) * lead, _COVER_DECIMALS)
     spread = _valid(daily_std) * F.sqrt(lead)
     return (
         F.when(cover >= _NEGLIGIBLE_Z * spread, 0.0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import movements as checks
-from shelfcast.functions.numeric import all_labels, first_label, is_finite
+from shelfcast.functions.numeric import NEGLIGIBLE, all_labels, first_label, is_finite
 from shelfcast.operators.keyed import HOT_KEY_ROWS, split_hot_keys, top_rows
 from shelfcast.settings import RiskSettings
 from shelfcast.sources.folders import materialize
@@ -120,7 +120,7 @@ def _risk_rules(settings: RiskSettings) -> dict[str, _RiskRule]:
     return {
         "RULE_QUANTITY_SPIKE": _RiskRule(
             settings.spike_weight,
-            F.col("quantity") > F.col("part_std") * settings.spike_deviations,
+            F.col("quantity") > F.col("part_std") * (settings.spike_deviations + NEGLIGIBLE),
             "'quantity is ' || bround(quantity / part_std, 1) || ' deviations of its part'",
         ),
         "RULE_EXTREME_NEGATIVE": _RiskRule(

@@ -7,7 +7,7 @@ WITH lots AS (
     SELECT part_id, count(*) AS n, sum(quantity) AS total FROM lots WHERE quantity >= 0 GROUP BY part_id
 ), inputs AS (
     SELECT *, coalesce(n, 0) AS lot_count, coalesce(total, 0) AS live_stock,
-           live_stock - demand_during_lead_time AS cover,
+           round(live_stock - demand_during_lead_time, 10) AS cover,
            cover / nullif(demand_std_daily * sqrt(greatest(lead_time_days, 0)), 0) AS z
     FROM reorder_recommendations LEFT JOIN on_hand USING (part_id)
 ), risks AS (
@@ -15,6 +15,7 @@ WITH lots AS (
            -- The normal tail by Simpson's rule over twelve deviations.
            CASE WHEN lead_time_days <= 0 THEN 0
                 WHEN demand_std_daily = 0 THEN (cover < 0)::INT
+                WHEN cover = 0 THEN 0.5
                 ELSE (z < 0)::INT + CASE WHEN z < 0 THEN -1 ELSE 1 END * 0.004 / 3 / sqrt(2 * pi()) * list_sum([
                     exp(-pow(abs(z) + 0.004 * i, 2) / 2) * CASE WHEN i = 0 THEN 1 ELSE 2 + 2 * (i % 2) END
                     FOR i IN range(3000)

@@ -1,6 +1,6 @@
 -- uses: forecast_summary
 WITH inputs AS (
-    SELECT *, greatest(coalesce(current_stock, 0), 0) - forecast_mean_daily * lead_time_days AS cover,
+    SELECT *, round(greatest(coalesce(current_stock, 0), 0) - forecast_mean_daily * lead_time_days, 10) AS cover,
            cover / nullif(demand_std_daily * sqrt(greatest(lead_time_days, 0)), 0) AS z
     FROM forecast_summary JOIN parts_metadata USING (part_id)
 ), risks AS (
@@ -8,6 +8,7 @@ WITH inputs AS (
            -- The normal tail by Simpson's rule over twelve deviations.
            CASE WHEN lead_time_days <= 0 THEN 0
                 WHEN demand_std_daily = 0 THEN (cover < 0)::INT
+                WHEN cover = 0 THEN 0.5
                 ELSE (z < 0)::INT + CASE WHEN z < 0 THEN -1 ELSE 1 END * 0.004 / 3 / sqrt(2 * pi()) * list_sum([
                     exp(-pow(abs(z) + 0.004 * i, 2) / 2) * CASE WHEN i = 0 THEN 1 ELSE 2 + 2 * (i % 2) END
                     FOR i IN range(3000)

@@ -15,6 +15,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Series compress so well that the default of 1 MB would leave most cores idle on modest inputs.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job generates several hundred classes, and the default cache of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,15 +11,19 @@ from shelfcast.session import build_session
 from tests.awkward_tables import TABLE_ROWS
 from tests.support import data_dir, land
 
+# On inputs this small the time goes into planning and starting tasks, so these options cut down on both.
+SMALL_DATA_OPTIONS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
+    "spark.driver.memory": "6g",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", options)
+    session = build_session("local[*]", SMALL_DATA_OPTIONS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -53,6 +53,11 @@ def test_stockout_risk(apply):
     assert apply(inventory.stockout_risk, *rows) == [approx(0.894350226333), 0.5, 1, 0, 0, 0, 0.5]
 
 
+def test_stock_that_equals_the_expected_demand_is_a_tie_despite_noise(apply):
+    rows = [(mean, deviation, 7, 7) for deviation in (2, 0) for mean in (1 - 4e-16, 1 + 4e-16)]
+    assert apply(inventory.stockout_risk, *rows) == [0.5, 0.5, 0, 0]
+
+
 def test_stockout_level_includes_both_ends_in_medium(apply):
     assert apply(inventory.stockout_level, (0.19,), (0.2,), (0.5,), (0.51,)) == ["low", "medium", "medium", "high"]
 
