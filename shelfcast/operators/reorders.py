@@ -154,12 +154,19 @@ def live_stock_reorders(
 
 def error_by_risk_level(backtest: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Forecast errors by the stockout risk of the part, to show whether the urgent advice rests on poor forecasts."""
+    per_part = backtest.groupBy("part_id", "demand_pattern").agg(
+        F.expr("count(*) as days"),
+        F.expr("count_if(quantity_demand != 0) as demand_days"),
+        *error_metrics(F.col("quantity_demand"), F.col("prediction")),
+    )
     return (
-        backtest.join(recommendations.select("part_id", "risk_level"), "part_id", "left")
+        per_part.join(recommendations.select("part_id", "risk_level"), "part_id", "left")
         .groupBy("risk_level", "demand_pattern")
         .agg(
-            F.count_distinct("part_id").alias("part_count"),
-            F.count("*").alias("row_count"),
-            *error_metrics(F.col("quantity_demand"), F.col("prediction")),
+            F.expr("count(*) as part_count"),
+            F.expr("sum(days) as row_count"),
+            F.expr("sum(days * mae) / sum(days) as mae"),
+            F.expr("sqrt(sum(days * rmse * rmse) / sum(days)) as rmse"),
+            F.expr("try_divide(sum(demand_days * mape), sum(demand_days)) as mape"),
         )
     )

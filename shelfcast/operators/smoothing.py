@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # The module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The values of a series, and how many days before its end each was observed.
+_Series = tuple[np.ndarray, np.ndarray]
+
 _ALPHAS = np.array([0.0001, 0.02, 0.05, 0.12, 0.3, 0.7])
 _DAMPINGS = np.array([0.0, 1.0, 0.9, 0.98])
 
@@ -77,15 +80,14 @@ def _initial_state(values: np.ndarray, back: np.ndarray, season: int) -> tuple[n
         effects = (detrended - detrended.mean(axis=1, keepdims=True)) @ slot_means
         return (detrended - effects[:, slots]) @ weights.T, slopes, effects
 
-    levels, slopes, effects = map(np.array, zip(fit(0 * back), fit(-back % season)))
+    without_season, with_season = fit(np.zeros_like(back)), fit(-back % season)
+    levels, slopes, effects = map(np.array, zip(without_season, with_season))
     form = (_CANDIDATES["gamma"] > 0).astype(int), _CANDIDATES["damping_at"]
     return levels[(*form, _CANDIDATES["alpha_at"])], slopes[form], effects[form]
 
 
-def _fit_chunk(
-    series: list[tuple[np.ndarray, np.ndarray]], season: int, horizon: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Model names and forecasts for series given as values and days before the end. A failed fit forecasts NaN."""
+def _fit_chunk(series: list[_Series], season: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best model's name and forecasts for each series. A failed fit forecasts NaN."""
     alpha, beta, gamma, damping = (_CANDIDATES[name].copy() for name in ("alpha", "beta", "gamma", "damping"))
     origins = np.array([values[0] for values, _ in series])
     starts = np.array([back[0] for _, back in series])

@@ -9,7 +9,8 @@ WITH profiled AS (
     WINDOW part AS (PARTITION BY part_id)
 ), fired AS (
     SELECT *,
-           [quantity > (3 + 1e-9) * part_std, extreme_negative, nearby_count >= 3, unknown_reference, bad_type] AS fires,
+           [quantity > (3 + 1e-9) * part_std, extreme_negative, nearby_count >= 3, unknown_reference, bad_type]
+               AS fires,
            coalesce(list_sum(list_where([0.35, 0.25, 0.2, 0.1, 0.1], fires)), 0) AS score,
            list_where(['RULE_QUANTITY_SPIKE', 'RULE_EXTREME_NEGATIVE', 'RULE_REPEATED_REVERSAL',
                        'RULE_UNKNOWN_REFERENCE', 'RULE_DATA_QUALITY'], fires) AS names

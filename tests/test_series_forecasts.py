@@ -28,6 +28,7 @@ def series():
         "trend": [10 + 0.5 * offset for offset in range(DAYS)],
         "gappy": [None if 60 < offset < 100 or offset % 17 == 0 else WEEK[offset % 7] for offset in range(DAYS)],
         "noisy": [WEEK[offset % 7] + 0.1 * offset + draw.gauss(0, 1) for offset in range(DAYS)],
+        "stepped": [10 if offset < 120 else 50 for offset in range(DAYS)],
         "overflowing": [1e200 * (offset % 3) for offset in range(DAYS)],
         "sparse": [6 * (offset % 4 == 3) for offset in range(DAYS)],
         "lumpy": [3] * DAYS,
@@ -46,6 +47,7 @@ def outcomes(spark, series):
     [
         ("constant", "ETS(A,N,N)", 0),
         ("zero", "ETS(A,N,N)", 0),
+        ("stepped", "ETS(A,N,N)", 1e-6),
         ("trend", "ETS(A,A,N)", 1e-6),
         ("weekly", "ETS(A,N,A)", 1e-6),
         ("gappy", "ETS(A,N,A)", 1e-6),
