@@ -26,7 +26,7 @@ def shapes(spark):
         "if(id < 15000, 'reference', 'current') as period",
         "id % 100 as same",
         "if(id % 10 = 0, null, randn(1) + if(id < 15000, 0, 0.5)) as shifted",
-        "case id when 19998 then -1e12 when 19999 then 1e12 else rand(2) end as spiking",
+        "case id when 19998 then -3e12 when 19999 then 1e12 else rand(2) end as spiking",
         "if(id < 15000, 7, 7.001) as constant",
         "1e9 + randn(3) as offset",
     )
