@@ -125,13 +125,18 @@ def null_feature_count() -> Column:
 
 def training_readiness(rows: DataFrame) -> DataFrame:
     """One row that says whether a feature table is fit to train on, and why not."""
-    counts = rows.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("part_id").alias("part_count"),
-        F.count_distinct("demand_date").alias("date_count"),
-        F.zeroifnull(F.sum(null_feature_count())).alias("null_cells"),
-        F.count(finite(F.col("quantity_demand"))).alias("finite_targets"),
+    days = rows.groupBy("demand_date").agg(
+        F.count("*").alias("day_rows"),
+        F.sum(null_feature_count()).alias("day_nulls"),
+        F.count(finite(F.col("quantity_demand"))).alias("day_targets"),
     )
+    counts = days.selectExpr(
+        "zeroifnull(sum(day_rows)) as row_count",
+        "count(demand_date) as date_count",
+        "zeroifnull(sum(day_nulls)) as null_cells",
+        "zeroifnull(sum(day_targets)) as finite_targets",
+    )
+    part_count = rows.agg(F.count_distinct("part_id")).scalar()
     reasons = all_labels(
         {
             "empty": F.expr("row_count = 0"),
@@ -140,4 +145,11 @@ def training_readiness(rows: DataFrame) -> DataFrame:
             "too_few_dates": F.expr("date_count < 2"),
         }
     )
-    return counts.withColumns({"reasons": reasons, "passed": reasons == ""}).drop("finite_targets")
+    return counts.select(
+        "row_count",
+        part_count.alias("part_count"),
+        "date_count",
+        "null_cells",
+        reasons.alias("reasons"),
+        (reasons == "").alias("passed"),
+    )
