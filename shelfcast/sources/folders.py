@@ -39,6 +39,13 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its full address, which means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -52,9 +59,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir``. That folder alone is removed when the application ends."""
-    folder = f"{_checkpoint_folder(spark).rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
+    folder = make_folder(spark, f"{_checkpoint_folder(spark).rstrip('/')}/shelfcast-{uuid.uuid4().hex}")
     file_system, hadoop_path = _resolve(spark, folder)
-    file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     _made_in_block.get([]).append(folder)
     return folder
