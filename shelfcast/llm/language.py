@@ -30,10 +30,9 @@ class LanguageSettings:
     dictionary_bytes: int = 1 << 18
     passage_chars: int = 256
     max_languages: int = 256
-    level: int = 5
     # Shorter repeats are as likely in a related language, and would only blur the margins.
-    min_match_bytes: int = 6
-    min_margin: float = 0.02
+    min_match_bytes: int = 5
+    min_margin: float = 0.04
 
 
 @dataclass(frozen=True)
@@ -45,11 +44,13 @@ class LanguageModel:
 
     def packed_sizes(self, texts: list[bytes]) -> np.ndarray:
         """The compressed size of each text (columns) under each dictionary (rows)."""
-        parameters = zstandard.ZstdCompressionParameters.from_level(
-            self.settings.level,
-            source_size=4096,
-            dict_size=self.settings.dictionary_bytes,
+        # These settings store unmatched bytes as they are. If those were entropy-coded, a short match could cost more
+        # than the bytes that it replaces, and the right dictionary would lose.
+        parameters = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_FAST,
+            target_length=1,
             min_match=self.settings.min_match_bytes,
+            hash_log=17,
             window_log=27,
         )
         sizes = np.zeros((len(self.dictionaries), len(texts)), np.int64)
