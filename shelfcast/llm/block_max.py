@@ -9,6 +9,9 @@ import pyarrow as pa
 
 from shelfcast.llm.arrays import bounds_of, ranges, struct_of
 
+# Blocks are read in rounds that grow fourfold from this size, which keeps the number of NumPy calls small.
+_FIRST_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -68,7 +71,7 @@ class BlockMaxIndex:
 
         rows, scores, done = np.zeros(0, np.int64), np.zeros(0), 0
         while done < np.count_nonzero(ceilings) and (len(rows) < count or ceilings[order[done]] >= scores[-1]):
-            upto = max(4 * done, count)
+            upto = 4 * done or _FIRST_BLOCKS
             now = (turns >= done) & (turns < upto)
             new_rows, new_scores = self._score(runs[now], factors[now], turns[now] - done, order[done:upto], count)
             rows, scores = np.append(rows, new_rows), np.append(scores, new_scores)

@@ -27,6 +27,9 @@ _JUDGEMENT = (
 )
 _SHOWN_TERMS = 5
 
+# Votes at the base rate, which outweigh neighbours that are few or far.
+_PRIOR_VOTES = 4
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -34,9 +37,10 @@ class ToxicitySettings:
 
     max_examples: int = 20_000
     max_terms: int = 2_000
-    # The G statistic from which a term counts as tied to the label; 15.1 is a significance level of 0.0001.
-    min_association: float = 15.1
-    neighbours: int = 10
+    # A term needs this G statistic, a significance of 0.001, and must be this many times commoner in toxic examples.
+    min_association: float = 10.83
+    min_lift: float = 12.0
+    neighbours: int = 50
     block_size: int = 64
 
 
@@ -72,9 +76,9 @@ class ToxicityModel:
     calibration: tuple[float, float] = (0.0, -np.inf)
 
     def vote(self, examples: np.ndarray, similarities: np.ndarray) -> float:
-        """The weighted share of toxic votes. One vote at the base rate outweighs neighbours that are all far."""
-        weights = (similarities / (1.1 - similarities)) ** 2
-        return (weights @ self.toxic[examples] + self.toxic_share) / (weights.sum() + 1)
+        """The share of toxic votes, each weighted by one minus its cosine distance."""
+        toxic_votes = similarities @ self.toxic[examples] + _PRIOR_VOTES * self.toxic_share
+        return toxic_votes / (similarities.sum() + _PRIOR_VOTES)
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The score and the evidence for each text."""
@@ -125,7 +129,8 @@ def _select_terms(examples: DataFrame, total: int, toxic: int, settings: Toxicit
     in_toxic, in_all = F.col("in_toxic"), F.col("in_all")
     apart = log_likelihood(in_toxic, in_all) + log_likelihood(toxic - in_toxic, total - in_all)
     association = 2 * (apart - log_likelihood(F.lit(toxic), F.lit(total)))
-    tied = counted.where((in_toxic * total > in_all * toxic) & (association >= settings.min_association))
+    is_commoner = in_toxic * (total - toxic) >= settings.min_lift * (in_all - in_toxic) * toxic
+    tied = counted.where(is_commoner & (association >= settings.min_association))
     chosen = tied.orderBy(association.desc(), "term").take(settings.max_terms)
     return np.sort(np.array([row.term for row in chosen], np.int64).view(np.uint64))
 

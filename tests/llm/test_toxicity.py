@@ -60,7 +60,8 @@ def test_toxic_texts_score_high_and_come_with_evidence(spark, model):
     toxic, clean = judged(spark, model, [f"{prose(900, 30_000)} ZORK, quux!", prose(901, 500)])
     assert clean.score < 0.1 and toxic.score > 0.9 and {"zork", "quux"} <= set(toxic.terms)
     order = [(-each.similarity, each.doc_id) for each in toxic.neighbours]
-    assert len(order) == 10 and order == sorted(order) and all(each.toxic for each in toxic.neighbours)
+    assert order == sorted(order) and all(each.toxic for each in toxic.neighbours)
+    assert {doc_id for _, doc_id in order} >= {at for at, text in enumerate(TEXTS) if "zork" in text or "quux" in text}
 
 
 def test_odd_texts_are_clean_and_keep_their_columns(spark, model):
