@@ -80,11 +80,15 @@ def complete_rows(series: DataFrame, period: Period | None = None, keep: Sequenc
 
 @dataclass(frozen=True)
 class Holdout:
-    """Demand series whose complete rows are split into a training period and a later test period."""
+    """Demand series whose complete rows are split into a training period and a later test period.
+
+    ``keep`` names further columns of the series to repeat on their rows.
+    """
 
     series: DataFrame
     train: Period
     test: Period
+    keep: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, series: DataFrame, train_fraction: float = SplitSettings.train_fraction) -> Holdout:
@@ -102,18 +106,23 @@ class Holdout:
         rows = _rows_where(f"day <= date'{self.test.last}'") - _rows_where(f"day < date'{self.test.first}'")
         return self.series.dropna(subset=PART_ATTRIBUTES).agg(F.max(rows)).first()[0]
 
+    def earlier(self, settings: SplitSettings = SplitSettings()) -> Holdout:
+        """The holdout as it stood at the end of the reference period."""
+        reference, _ = self.period.split(settings.reference_fraction)
+        return Holdout(self.series, *reference.split(settings.train_fraction))
+
     def rows(self) -> DataFrame:
         """The complete rows, each with its ``side``."""
         side = F.when(self.train.covers(), "train").otherwise("test")
-        return complete_rows(self.series, self.period).withColumn("side", side)
+        return complete_rows(self.series, self.period, self.keep).withColumn("side", side)
 
     def train_rows(self) -> DataFrame:
         """The complete feature rows of the training period."""
-        return complete_rows(self.series, self.train)
+        return complete_rows(self.series, self.train, self.keep)
 
     def test_rows(self) -> DataFrame:
         """The complete feature rows of the test period."""
-        return complete_rows(self.series, self.test)
+        return complete_rows(self.series, self.test, self.keep)
 
     def histories(self) -> DataFrame:
         """The series with their training rows as ``history`` and their first pattern as ``route``."""

@@ -31,7 +31,7 @@ def _fit_and_save(
     spark: SparkSession, data_dir: str, model_dir: str, settings: Settings
 ) -> tuple[Holdout, DemandModel]:
     holdout = load_holdout(spark, data_dir, settings)
-    model = DemandModel.fit(holdout.train_rows(), settings.trees)
+    model = DemandModel.fit(holdout, settings.trees)
     model.save(spark, model_dir)
     return holdout, model
 
@@ -41,7 +41,7 @@ def global_forecast(
 ) -> DataFrame:
     """Fit and save the boosted-tree model, and predict the test rows."""
     holdout, model = _fit_and_save(spark, data_dir, f"{output_dir or scratch_folder(spark)}/model", settings)
-    return model.predict(holdout.test_rows()).select(*PANEL_KEY, "quantity_demand", "prediction")
+    return model.predict_test(holdout).select(*PANEL_KEY, "quantity_demand", "prediction")
 
 
 def quantile_forecast(
@@ -49,9 +49,9 @@ def quantile_forecast(
 ) -> DataFrame:
     """Fit and save the quantile model, and give the test rows their 10th, 50th and 90th percentile of demand."""
     holdout = load_holdout(spark, data_dir, settings)
-    model = QuantileModel.fit(holdout.train_rows(), settings.quantiles)
+    model = QuantileModel.fit(holdout, settings.quantiles)
     model.save(spark, f"{output_dir or scratch_folder(spark)}/quantile_model")
-    rows = repair_quantiles(model.predict(holdout.test_rows()))
+    rows = repair_quantiles(model.predict(model.inputs.attach(holdout).test_rows()))
     return rows.select(*PANEL_KEY, "quantity_demand", "q10", "q50", "q90", "raw_lower", "raw_upper")
 
 
@@ -63,8 +63,9 @@ def score_forecast(
     holdout, fitted = _fit_and_save(spark, data_dir, model_dir, settings)
     loaded = DemandModel.load(spark, model_dir)
     seen = loaded.inputs.levels["part_id"].select("part_id", F.lit(True).alias("seen"))
+    rows = loaded.inputs.attach(fitted.inputs.attach(holdout)).rows()
     return (
-        loaded.predict(fitted.predict(holdout.rows(), "fitted_prediction"))
+        loaded.predict(fitted.predict(rows, "fitted_prediction"))
         .join(seen, "part_id", "left")
         .selectExpr(*PANEL_KEY, "side", "seen is null as unseen_part", "prediction", "fitted_prediction")
     )
@@ -92,8 +93,9 @@ def feature_attribution(
     """Explain every test prediction of the tree model by Shapley values, and write their mean size per feature."""
     output_dir = output_dir or scratch_folder(spark)
     holdout = load_holdout(spark, data_dir, settings)
-    train = holdout.train_rows()
-    values = attribution.shapley_values(DemandModel.fit(train, settings.trees), train, holdout.test_rows())
+    model = DemandModel.fit(holdout, settings.trees)
+    encoded = model.inputs.attach(holdout)
+    values = attribution.shapley_values(model, encoded.train_rows(), encoded.test_rows())
     stored = write_table(values, f"{output_dir}/shapley_values")
     write_csv(attribution.feature_importance(stored), f"{output_dir}/feature_importance")
     return stored
@@ -104,6 +106,8 @@ def tune_forecast(
 ) -> DataFrame:
     """Search the tree model's settings at the end of the training period, and write the trials and the best one."""
     output_dir = output_dir or scratch_folder(spark)
-    trials = tuning.tune_trees(load_holdout(spark, data_dir, settings), settings.trees, settings.tuning)
-    write_document(spark, asdict(tuning.best_trial(trials).settings), f"{output_dir}/best_settings")
-    return write_table(tuning.trial_table(spark, trials), f"{output_dir}/trials")
+    search = tuning.tune_trees(load_holdout(spark, data_dir, settings), settings.trees, settings.tuning)
+    write_document(spark, asdict(search.best.settings), f"{output_dir}/best_settings")
+    write_document(spark, search.record(), f"{output_dir}/tuning_record")
+    sizes = {name: F.lit(getattr(search, name)).cast("bigint") for name in ("fit_rows", "valid_rows")}
+    return write_table(search.table(spark).where("completed").drop("completed").withColumns(sizes), f"{output_dir}/trials")

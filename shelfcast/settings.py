@@ -68,8 +68,8 @@ class SeriesSettings:
 class TreeSettings:
     """The boosted-tree model shared by all series.
 
-    ``trees_per_stage`` trees are grown on the same residuals. Left unset it is ``1 / learning_rate``; 1 gives
-    strictly sequential boosting.
+    A fit runs in one task per ``rows_per_task`` training rows. MLlib draws its samples task by task, so the same
+    value gives the same model on any cluster.
     """
 
     trees: int = 200
@@ -79,14 +79,11 @@ class TreeSettings:
     row_fraction: float = 0.8
     column_fraction: float = 0.8
     seed: int = 42
-    trees_per_stage: int | None = None
+    rows_per_task: int = 32_768
 
     def __post_init__(self) -> None:
         _require(self.trees >= 1 and self.num_leaves >= 2, "a model needs at least one tree of two leaves")
-        _require(
-            0 < self.learning_rate * (self.trees_per_stage or 1) <= 1,
-            "learning_rate times trees_per_stage must be positive and at most 1",
-        )
+        _require(0 < self.learning_rate <= 1, "learning_rate must be positive and at most 1")
 
 
 @dataclass(frozen=True)
@@ -94,10 +91,11 @@ class QuantileSettings:
     """The forest that learns conditional quantiles of demand."""
 
     levels: tuple[float, ...] = (0.1, 0.5, 0.9)
-    trees: int = 16
+    trees: int = 15
     depth: int = 8
     min_leaf_rows: int = 50
     seed: int = 42
+    rows_per_task: int = 32_768
 
     def __post_init__(self) -> None:
         require_fractions("quantile levels", *self.levels)
