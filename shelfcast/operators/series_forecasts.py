@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.demand_classes import DENSE_CLASSES, SPARSE_CLASSES, with_demand_class
 from shelfcast.operators.panel import PANEL_KEY
 from shelfcast.operators.smoothing import auto_ets
 from shelfcast.operators.splits import Holdout, complete_rows
@@ -108,7 +109,7 @@ def _with_fit(histories: DataFrame, name: str, hidden_rows: int, horizon: int, s
 def _forecast_test_rows(holdout: Holdout, histories: DataFrame, settings: SeriesSettings, keep: list[str]) -> DataFrame:
     fitted = _with_fit(histories, "fit", 0, holdout.horizon, settings)
     fitted = fitted.withColumn("last_date", F.array_max("history_dates"))
-    rows = complete_rows(fitted, holdout.test, ["route", "fit", "last_date", *keep])
+    rows = complete_rows(fitted, holdout.test, ["route", "fit", "last_date", *keep, *holdout.keep])
     applies = F.expr(f"fit is not null and step <= {holdout.horizon}")
     return (
         rows.withColumn("step", F.datediff("demand_date", "last_date"))
@@ -141,7 +142,7 @@ def conformal_forecast(
     """The routed forecast with bounds from the errors of two refits, one and two horizons back.
 
     The bounds are percentiles of the forecast plus and minus both errors at the same step (Stankevičiūtė et al.,
-    2021). They are null where the row has no model or the history is too short for both refits.
+    2021). Errors and bounds are null where the row has no model or the history is too short for both refits.
     """
     horizon, histories, errors = holdout.horizon, holdout.histories(), []
     for back in (1, 2):
@@ -161,9 +162,32 @@ def conformal_forecast(
     return _forecast_test_rows(holdout, histories, settings, ["errors_1", "errors_2"]).select(
         *PANEL_KEY,
         "route",
+        "step",
         "model",
         "quantity_demand",
         forecast,
+        *[F.when(reach.isNotNull(), error).alias(f"error_{back}") for back, error in enumerate(errors, 1)],
         (forecast - reach).alias("lower_bound"),
         (forecast + reach).alias("upper_bound"),
     )
+
+
+def forecast_ahead(series: DataFrame, horizon: int, settings: SeriesSettings) -> DataFrame:
+    """The days after the end of each series, forecast from all of it by the model for its measured demand class.
+
+    Forecasts are floored at 0. A series without demand, or too short for its model, gets the model 'none' and 0.
+    """
+    kind = F.col("demand_class")
+    route = F.when(kind.isin(*DENSE_CLASSES), "regular").when(kind.isin(*SPARSE_CLASSES), "intermittent")
+    histories = with_demand_class(series).select(
+        "part_id", kind, route.alias("route"), F.col("quantities").alias("history"), F.col("dates").alias("history_dates")
+    )
+    fitted = _with_fit(histories, "fit", 0, horizon, settings).withColumn("last_date", F.array_max("history_dates"))
+    return fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        "part_id",
+        "step",
+        F.date_add("last_date", "step").alias("forecast_date"),
+        kind,
+        F.coalesce("fit.model", F.lit(NO_MODEL)).alias("model"),
+        F.greatest(_at_step("fit.path"), F.lit(0.0)).alias("forecast"),
+    )

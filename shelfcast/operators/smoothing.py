@@ -52,14 +52,15 @@ def _candidates() -> np.ndarray:
 
 _CANDIDATES = _candidates()
 _SERIES_PER_CHUNK = 64
-_LONGEST_GAP_SEASONS = 4
 
 
-def _days_before_end(days: np.ndarray, season: int) -> np.ndarray:
-    """Distances to the last day. Very long gaps are shortened by whole seasons, which keeps the phase."""
-    gaps = np.diff(days)
-    gaps = np.minimum(gaps, _LONGEST_GAP_SEASONS * season + gaps % season)
-    return np.append(np.cumsum(gaps[::-1])[::-1], 0)
+def _days_before_end(days: np.ndarray) -> np.ndarray:
+    return days[-1] - days.astype(np.int64)
+
+
+def _growth(damping: np.ndarray, days: np.ndarray | int) -> np.ndarray:
+    """What a trend of 1 adds to the level over some days: the sum of the damping's powers, in closed form."""
+    return np.where(damping == 1, days, damping * (1 - damping**days) / (1 - damping))
 
 
 def _initial_state(values: np.ndarray, back: np.ndarray, season: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,7 +68,7 @@ def _initial_state(values: np.ndarray, back: np.ndarray, season: int) -> tuple[n
 
     Trend and season are a least-squares fit. The level is a backcast that forgets as fast as the candidate does.
     """
-    curves = np.cumsum(_DAMPINGS[:, None] ** np.arange(1, back[0] + 2), axis=1)[:, back[0] - back]
+    curves = _growth(_DAMPINGS[:, None], back[0] - back + 1)
     weights = (1 - _ALPHAS[:, None]) ** np.arange(len(values))
     weights /= weights.sum(axis=1, keepdims=True)
 
@@ -93,22 +94,29 @@ def _fit_chunk(series: list[_Series], season: int, horizon: int) -> tuple[np.nda
     starts = np.array([back[0] for _, back in series])
     counts = np.array([[len(values)] for values, _ in series])
 
-    # All series end on the same row. Absent days have weight 0: the state moves on without learning from them.
-    observed, present = np.zeros((2, starts.max() + 1, len(series), 1))
+    # All series end on the same row, and there is a row for each day on which any was observed. Absent days have
+    # weight 0: the state moves on over the whole gap, however long, without learning from it.
+    backs = np.unique(np.concatenate([back for _, back in series]))
+    observed, present = np.zeros((2, len(backs), len(series), 1))
     states = []
     for column, (values, back) in enumerate(series):
-        observed[back, column, 0], present[back, column, 0] = values - values[0], 1.0
+        at = np.searchsorted(backs, back)
+        observed[at, column, 0], present[at, column, 0] = values - values[0], 1.0
         states.append(_initial_state(values - values[0], back, season))
     first_level, first_trend, effects = map(np.array, zip(*states))
 
     level, trend, squared_error = np.zeros((3, len(series), len(_CANDIDATES)))
     seasonal = np.moveaxis(effects, 2, 0).copy()
-    for back in range(starts.max(), -1, -1):
+    skipped = np.diff(backs, append=backs[-1] + 1) - 1
+    for row, back in reversed(list(enumerate(backs))):
+        if skipped[row]:
+            level += trend * _growth(damping, skipped[row])
+            trend *= damping ** skipped[row]
         if (starting := starts == back).any():
             level[starting], trend[starting] = first_level[starting], first_trend[starting]
         trend *= damping
         level += trend
-        error = (observed[back] - level - seasonal[-back % season]) * present[back]
+        error = (observed[row] - level - seasonal[-back % season]) * present[row]
         level += alpha * error
         trend += beta * error
         seasonal[-back % season] += gamma * error
@@ -122,7 +130,7 @@ def _fit_chunk(series: list[_Series], season: int, horizon: int) -> tuple[np.nda
     aicc[(spare <= 0) | np.isnan(aicc)] = np.inf
 
     rows, best, steps = np.arange(len(series)), aicc.argmin(axis=1), np.arange(1, horizon + 1)
-    growth = trend[rows, best, None] * np.cumsum(damping[best, None] ** steps, axis=1)
+    growth = trend[rows, best, None] * _growth(damping[best, None], steps)
     paths = (origins + level[rows, best])[:, None] + growth + seasonal[:, rows, best][steps % season].T
     paths[np.isinf(aicc[rows, best])] = np.nan
     return _CANDIDATES.model[best], paths
@@ -137,7 +145,7 @@ def auto_ets(history: Column, dates: Column, season: int, horizon: int) -> Colum
 
     def fit(histories: pa.Array, days: pa.Array) -> pa.Array:
         series = {
-            row: (values.values.to_numpy(), _days_before_end(days[row].values.cast(pa.int32()).to_numpy(), season))
+            row: (values.values.to_numpy(), _days_before_end(days[row].values.cast(pa.int32()).to_numpy()))
             for row, values in enumerate(histories)
             if values.is_valid and len(values)
         }

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import accuracy, series_forecasts
+from shelfcast.errors import InputError
+from shelfcast.operators import accuracy, demand_classes, series_forecasts
 from shelfcast.operators.keyed import union_all
 from shelfcast.operators.panel import PANEL_KEY
-from shelfcast.plans.inputs import CLOSED_FORM, load_holdout
+from shelfcast.plans.inputs import CLOSED_FORM, load_holdout, load_series
 from shelfcast.settings import INTERMITTENT_MODELS, REGULAR_MODELS, SeriesSettings
+from shelfcast.sources.files import write_table
+from shelfcast.sources.folders import scratch_folder
 
 _BIAS_CORRECTED = SeriesSettings(regular_model="seasonal_naive", intermittent_model="croston_sba")
 _FORECASTS = {
@@ -55,7 +58,31 @@ def auto_ets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routed forecast with 80% bounds from two rolling-origin refits."""
-    return series_forecasts.conformal_forecast(load_holdout(spark, data_dir), CLOSED_FORM.series)
+    rows = series_forecasts.conformal_forecast(load_holdout(spark, data_dir), CLOSED_FORM.series)
+    return rows.drop("step", "error_1", "error_2")
+
+
+def smoothing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same bounds with exponential smoothing for the regular series, and the two refits' errors behind them."""
+    return series_forecasts.conformal_forecast(load_holdout(spark, data_dir))
+
+
+def classify_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every part's demand as smooth, erratic, intermittent or lumpy, beside the pattern that its lines state."""
+    return demand_classes.classify_demand(load_series(spark, data_dir))
+
+
+def forecast_ahead(spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 14) -> DataFrame:
+    """Forecast the next days of every part from its whole history, and replace the table ``forecasts`` with them.
+
+    Smooth and erratic demand gets exponential smoothing; intermittent and lumpy demand gets Croston's method with
+    its bias corrected.
+    """
+    if horizon < 1:
+        raise InputError("the horizon must be at least one day")
+    settings = SeriesSettings(intermittent_model="croston_sba")
+    forecasts = series_forecasts.forecast_ahead(load_series(spark, data_dir), horizon, settings)
+    return write_table(forecasts, f"{output_dir or scratch_folder(spark)}/forecasts")
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfcast.operators.series_forecasts import conformal_forecast, routed_forecast
-from shelfcast.plans.forecasts import auto_ets, model_leaderboard
+from shelfcast.plans.forecasts import auto_ets, forecast_ahead, model_leaderboard, smoothing_intervals
+from shelfcast.plans.inputs import CLOSED_FORM
 from shelfcast.reference_sql import reference_sql
-from tests.support import assert_same_rows, data_dir, holdout_of, run_sql
+from tests.support import assert_same_rows, data_dir, day, demand_lines, holdout_of, land, run_sql
 
 DAYS = 200
 WEEK = [20, 24, 22, 26, 30, 9, 5]
@@ -27,6 +28,7 @@ def series():
         "weekly": [WEEK[offset % 7] for offset in range(DAYS)],
         "trend": [10 + 0.5 * offset for offset in range(DAYS)],
         "gappy": [None if 60 < offset < 100 or offset % 17 == 0 else WEEK[offset % 7] for offset in range(DAYS)],
+        "broken_trend": [None if 40 <= offset < 140 else 10 + 0.5 * offset for offset in range(DAYS)],
         "noisy": [WEEK[offset % 7] + 0.1 * offset + draw.gauss(0, 1) for offset in range(DAYS)],
         "stepped": [10 if offset < 120 else 50 for offset in range(DAYS)],
         "overflowing": [1e200 * (offset % 3) for offset in range(DAYS)],
@@ -49,6 +51,7 @@ def outcomes(spark, series):
         ("zero", "ETS(A,N,N)", 0),
         ("stepped", "ETS(A,N,N)", 1e-6),
         ("trend", "ETS(A,A,N)", 1e-6),
+        ("broken_trend", "ETS(A,A,N)", 1e-6),
         ("weekly", "ETS(A,N,A)", 1e-6),
         ("gappy", "ETS(A,N,A)", 1e-6),
         ("noisy", "ETS(A,A,A)", 1.0),
@@ -94,3 +97,52 @@ def test_smoothing_beats_the_seasonal_naive_forecast_on_held_out_days(spark):
     assert set(board) == {"auto_ets", "seasonal_naive", "croston", "croston_sba"}
     assert board["auto_ets"].row_count == board["seasonal_naive"].row_count
     assert board["auto_ets"].mae_rank == 1 and board["auto_ets"].mae < 0.9 * board["seasonal_naive"].mae
+
+
+def test_conformal_bounds_by_hand(spark):
+    # Of 28 complete days, 21 train. The refits repeat the weeks of 10 and of 14, and miss by 4 and by 1.
+    holdout = holdout_of(spark, {"a": [10] * 35 + [14] * 7 + [15] * 14})
+    rows = conformal_forecast(holdout, CLOSED_FORM.series)
+    assert_same_rows(rows.select("error_1", "error_2", "lower_bound", "upper_bound"), [(1.0, 4.0, 11.9, 18.1)] * 7)
+
+
+def test_smoothing_narrows_the_bounds_and_still_covers(spark, supplied_holdout):
+    naive = conformal_forecast(supplied_holdout, CLOSED_FORM.series).where("model = 'seasonal_naive'")
+    naive = naive.selectExpr("part_id", "demand_date", "upper_bound - lower_bound as naive_width")
+    covered, narrower, alike = (
+        smoothing_intervals(spark, data_dir("sf0.01"))
+        .join(naive, ["part_id", "demand_date"])
+        .selectExpr(
+            "avg(int(quantity_demand between lower_bound and upper_bound))",
+            "avg(upper_bound - lower_bound) < avg(naive_width)",
+            "every(isnull(error_1) = isnull(naive_width) and isnull(upper_bound) = isnull(naive_width))",
+        )
+        .first()
+    )
+    assert 0.45 < covered < 0.85 and narrower and alike
+
+
+def test_each_class_of_demand_is_forecast_by_its_own_model(spark, tmp_path):
+    series = {
+        "constant": [4] * 7,
+        "falling": [20 - offset for offset in range(20)],
+        "short": [1, 9],
+        "idle": [0] * 9,
+        # Sizes smooth to 0.9 * 4 + 0.1 * 8 = 4.4, and gaps to 0.9 * 2 + 0.1 * 4 = 2.2.
+        "sparse": [0, 4, 0, 0, 0, 8],
+    }
+    land(tmp_path, "part_master", [])
+    folder = land(tmp_path, "demand_history", demand_lines(series))
+    forecast_ahead(spark, folder, folder, horizon=3)
+    stored = spark.read.parquet(f"{folder}/forecasts")
+    assert stored.count() == 15
+    assert_same_rows(
+        stored.where("step = 3").drop("step"),
+        [
+            ("constant", day(9), "smooth", "ETS(A,N,N)", 4.0),
+            ("falling", day(22), "smooth", "ETS(A,A,N)", 0.0),
+            ("short", day(4), "erratic", "none", 0.0),
+            ("idle", day(11), "no_demand", "none", 0.0),
+            ("sparse", day(8), "intermittent", "croston_sba", 0.95 * 4.4 / 2.2),
+        ],
+    )
