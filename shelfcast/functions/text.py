@@ -12,7 +12,9 @@ from shelfcast.functions.numeric import finite
 
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?"
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_TIME = rf"{_MINUTE}:[0-5][0-9]"
+_ISO_TIME = rf"{_DAY}(?:[T ]{_MINUTE}(?::[0-5][0-9](?:\.[0-9]++)?)?(?:Z|[+-]{_MINUTE})?)?"
 
 # Possessive quantifiers keep the matcher from recursing on long cells.
 _QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
@@ -36,14 +38,30 @@ def read_date(text: Column) -> Column:
     return _cast_if(text, _DAY, "date")
 
 
+def read_iso_time(text: Column) -> Column:
+    """An ISO day or time in UTC, cut to microseconds; else null. A time without an offset is UTC already."""
+    local = F.regexp_replace(text, r"Z\z|[+-]..:..\z|(?<=\.[0-9]{6})[0-9]++", "").try_cast("timestamp_ntz")
+    sign = F.substring(text, -6, 1)
+    minutes = 60 * F.substring(text, -5, 2).try_cast("int") + F.substring(text, -2, 2).try_cast("int")
+    offset = F.when(F.substring(text, -3, 1) == ":", F.when(sign == "+", minutes).when(sign == "-", -minutes))
+    return F.when(text.rlike(rf"\A{_ISO_TIME}\z"), local - F.make_dt_interval(mins=F.zeroifnull(offset)))
+
+
+def read_value(text: Column, data_type: str) -> Column:
+    """As ``read_cell``, but a time may be in any ISO form, as the exports of other programs have them."""
+    return read_iso_time(text) if data_type == "timestamp_ntz" else read_cell(text, data_type)
+
+
 def read_cell(text: Column, data_type: str) -> Column:
-    """A CSV cell as ``data_type``, null if unreadable. Numbers may be padded, and '7.0' is an integer."""
+    """A delivered cell as ``data_type``, null if unreadable. Numbers may be padded, and '7.0' is an integer."""
     match data_type:
         case "double":
             return read_number(F.trim(text))
         case "bigint" | "int":
             number = _cast_if(F.trim(text), _DECIMAL, "double")
-            return F.when(number % 1 == 0, number.try_cast(data_type))
+            # A double holds only 53 bits, so it is just the fallback for forms like '1e3'.
+            digits = F.regexp_extract(text, r"\A *+([+-]?+[0-9]++)(?:\.0*+)? *+\z", 1)
+            return F.when(digits != "", digits.try_cast(data_type)).when(number % 1 == 0, number.try_cast(data_type))
         case "date":
             return read_date(text)
         case "timestamp_ntz":

@@ -1,27 +1,51 @@
-"""Validating delivered CSV files and loading the demand among them."""
+"""Landing and validating delivered CSV files, and loading the demand and the stock movements among them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.deliveries import FILE_KEY, Deliveries
+from shelfcast.operators.deliveries import FILE_KEY, Deliveries, ledger_rows
 from shelfcast.operators.keyed import keep_latest, latest_rows
 from shelfcast.operators.panel import PANEL_KEY
-from shelfcast.schemas import INVENTORY_CONTRACTS
+from shelfcast.schemas import INVENTORY_CONTRACTS, TABLES
 from shelfcast.sources.files import write_table
 from shelfcast.sources.folders import materialize, scratch_folder
-from shelfcast.sources.landing import read_delivery_folders
+from shelfcast.sources.landing import read_deliveries
 from shelfcast.sources.tables import append_new, read_table
 from shelfcast.sources.upserts import BATCH, UpsertTable
 from shelfcast.threads import run_together
 
 _DEMAND = "demand_history"
+_LEDGER = "stock_movements"
 _RECORD_ORDER = ["delivery_id", "record_no"]
 
 
-def land_deliveries(spark: SparkSession, deliveries_dir: str, data_dir: str) -> DataFrame:
-    """Add the CSV files of numbered delivery folders to the table ``csv_records`` of a data folder."""
-    return append_new(read_delivery_folders(spark, deliveries_dir), data_dir, "csv_records", [*FILE_KEY, "record_no"])
+def land_deliveries(spark: SparkSession, deliveries_dir: str, data_dir: str | None = None) -> DataFrame:
+    """Cut delivered CSV files into records and add them to the table ``csv_records`` of a data folder.
+
+    The input holds the table ``delivery_blocks`` or numbered folders of real files. Landing a delivery again adds no
+    rows. Returns the records of the input, each with whether its quoting is ``unclosed``.
+    """
+    records = materialize(read_deliveries(spark, deliveries_dir))
+    append_new(records, data_dir or scratch_folder(spark), "csv_records", [*FILE_KEY, "record_no"])
+    return records
+
+
+def load_ledger_files(spark: SparkSession, deliveries_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the delivered stock movement files into a ledger for the audit, and return every record with its status.
+
+    The input is as for landing. Replaces the table ``stock_movements`` of the output folder with the good records,
+    and ``ledger_quarantine`` with the text and status of all others.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    rows = materialize(ledger_rows(materialize(read_deliveries(spark, deliveries_dir, f"{_LEDGER}.csv"))))
+    refused = rows.where("status != 'ok'").select(*_RECORD_ORDER, "record_text", "status")
+    run_together(
+        spark,
+        lambda: write_table(rows.where("status = 'ok'").select(*TABLES[_LEDGER]), f"{output_dir}/{_LEDGER}.parquet"),
+        lambda: write_table(refused, f"{output_dir}/ledger_quarantine"),
+    )
+    return rows.drop("record_text")
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

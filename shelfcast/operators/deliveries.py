@@ -12,9 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.text import csv_fields, has_unclosed_quote, read_cell
+from shelfcast.functions.numeric import first_label
+from shelfcast.functions.text import csv_fields, has_unclosed_quote, read_cell, read_value
 from shelfcast.operators.validation import failed_text_check
-from shelfcast.schemas import INVENTORY_CONTRACTS, Contract
+from shelfcast.schemas import INVENTORY_CONTRACTS, TABLES, Contract
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import spread
 
@@ -149,3 +150,31 @@ class Deliveries:
             .withColumns(values)
             .select(*contract, "delivery_id", "record_no", "record_text", reasons.alias("reasons"))
         )
+
+
+def ledger_rows(records: DataFrame) -> DataFrame:
+    """The stored records of ledger files as typed movements, each with its ``record_text`` and a ``status``.
+
+    That is 'malformed' for an unclosed quote or another field count than the header's, 'unreadable' for a time or
+    quantity that cannot be read, 'incomplete' without an id, part, time or quantity, and otherwise 'ok'.
+    """
+    columns, fields = TABLES["stock_movements"], csv_fields(F.col("record_text"))
+    headers = materialize(records.where("record_no = 0").select(*FILE_KEY, fields.alias("header")))
+    texts = {
+        f"{name}_text": F.expr(f"if(malformed, null, nullif(get(fields, int(array_position(header, '{name}')) - 1), ''))")
+        for name in columns
+    }
+    faults = {
+        "malformed": F.col("malformed"),
+        "unreadable": F.expr(" or ".join(f"{name} is null and {name}_text is not null" for name in columns)),
+        "incomplete": F.expr("movement_id is null or part_id is null or moved_at is null or quantity is null"),
+    }
+    return (
+        records.where("record_no > 0")
+        .join(headers, FILE_KEY)
+        .withColumn("fields", fields)
+        .withColumn("malformed", F.expr("unclosed or size(fields) != size(header)"))
+        .withColumns(texts)
+        .withColumns({name: read_value(F.col(f"{name}_text"), data_type) for name, data_type in columns.items()})
+        .select("delivery_id", "record_no", *columns, first_label(faults, "ok").alias("status"), "record_text")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.folders import materialize
 
-_BLOCK = "block_no"
+_BLOCK = "ordered_block"
 
 
 @dataclass(frozen=True)

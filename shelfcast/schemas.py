@@ -99,6 +99,7 @@ TABLES: dict[str, dict[str, str]] = {
     "demand_history": {**_types("demand_history"), LINE_NO: "bigint"},
     "api_pages": {"page_id": "bigint", "snapshot_at": "timestamp_ntz", "resource": "string", "payload": "string"},
     "csv_records": {"delivery_id": "bigint", "file_name": "string", "record_no": "bigint", "record_text": "string"},
+    "delivery_blocks": {"delivery_id": "bigint", "file_name": "string", "block_no": "bigint", "block_text": "string"},
     "model_runs": {
         "run_id": "string",
         "site_id": "bigint",

@@ -39,11 +39,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files from any producer by their header, every cell as text. Only empty cells are null."""
-    return spark.read.options(**_CSV, multiLine="true", enforceSchema="false").csv(path)
-
-
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace a folder of JSON lines. Null fields are written out, so every line has every key."""
     rows.write.mode("overwrite").options(**_TIMESTAMPS, ignoreNullFields="false").json(path)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.functions.text import has_unclosed_quote
+from shelfcast.operators.deliveries import FILE_KEY
 from shelfcast.operators.documents import CSV_OUTPUT, EXPECTED_OUTPUTS, REQUIRED_KEYS
 from shelfcast.operators.keyed import union_all
-from shelfcast.operators.running import OrderedGroups
+from shelfcast.sources.csv_text import records_of_blocks, records_of_files
 from shelfcast.sources.folders import find
+from shelfcast.sources.tables import has_table, read_table
 
 
 def _path_part(from_end: int) -> Column:
@@ -31,40 +32,17 @@ def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
-    """``csv_records`` from one numbered folder per delivery, laid out like ROOT/42/demand_history.csv.
+def read_deliveries(spark: SparkSession, root: str, file_name: str | None = None) -> DataFrame:
+    """The records of all delivered files, or of those with one name, and whether each is ``unclosed``.
 
-    Spark reads a CSV file with quoted line breaks in a single task. Here large files are split by lines as usual.
-    Whether a line begins inside a quoted field follows from the lines before it: each of them keeps that state,
-    flips it, or ends the same way however it began. Blank lines are no records.
+    ``root`` holds the uploaded table ``delivery_blocks``, or else one numbered folder of real files per delivery, laid
+    out like ROOT/42/demand_history.csv.
     """
-    file_key, line_order = ["delivery_id", "file_name"], ["split_start", "line_id"]
-    lines = spark.read.text(f"{root}/*/*.csv", lineSep="\n").select(
-        _path_part(2).cast("bigint").alias("delivery_id"),
-        _path_part(1).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-    line = F.col("line")
-    ends_quoted = {
-        "if_begun_outside": has_unclosed_quote(line),
-        "if_begun_inside": has_unclosed_quote(F.concat(F.lit('"'), line)),
-    }
-    continues = F.expr("(zeroifnull(settled) + flips) % 2 = 1")
-    begins = ~continues & ~line.isin("", "\r")
-    numbered = (
-        OrderedGroups.of(lines.withColumns(ends_quoted), file_key, line_order)
-        .scan(sums={"flips": F.expr("int(if_begun_outside and not if_begun_inside)")})
-        .scan(lasts={"settled": F.expr("if(if_begun_outside = if_begun_inside, int(if_begun_inside) + flips, null)")})
-        .scan(sums={"begun": begins.cast("int")})
-    )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(*line_order, "line")))["line"], "\n")
-    return (
-        numbered.rows.where(begins | continues)
-        .groupBy(*file_key, (F.col("begun") - continues.cast("int")).alias("record_no"))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record_text"))
-    )
+    if has_table(spark, root, "delivery_blocks"):
+        blocks = read_table(spark, root, "delivery_blocks")
+        return records_of_blocks(blocks.where(F.col("file_name") == file_name) if file_name else blocks, FILE_KEY)
+    file_key = dict(zip(FILE_KEY, (_path_part(2).cast("bigint"), _path_part(1))))
+    return records_of_files(spark, f"{root}/*/{file_name or '*.csv'}", file_key)
 
 
 def read_job_outputs(spark: SparkSession, output_dir: str, site_id: int) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.functions.text import read_cell
+from shelfcast.functions.text import read_value
 from shelfcast.schemas import LINE_NO, TABLES, require_columns, table_schema
-from shelfcast.sources.files import read_csv_text, small_table
+from shelfcast.sources.csv_text import read_csv_text
+from shelfcast.sources.files import small_table
 from shelfcast.sources.folders import exists, is_folder
 
 
@@ -25,35 +26,44 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table with the columns that it has on disk. Those of a CSV file are text."""
+    """The table with the columns that it has on disk. Those of a CSV file are text.
+
+    An export in a single file needs no ``line_no``: the position of each row stands in.
+    """
     path = table_path(spark, data_dir, table)
-    return read_csv_text(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    position = LINE_NO if LINE_NO in TABLES.get(table, ()) else None
+    if path.endswith(".csv"):
+        return read_csv_text(spark, path, position)
+    rows = spark.read.parquet(path)
+    if position and position not in rows.columns and len(rows.inputFiles()) == 1:
+        return rows.withColumn(position, F.monotonically_increasing_id())
+    return rows
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table with its declared columns and types. Unreadable values become null; an absent column is an error.
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a data folder holds the table in either form."""
+    return any(exists(spark, path) for path in _candidate_paths(data_dir, table))
 
-    An export in a single file needs no ``line_no``: the position of each row stands in.
-    """
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table with its declared columns and types. Unreadable values become null; an absent column is an error."""
     rows = read_stored(spark, data_dir, table)
     declared = TABLES[table]
     if rows.dtypes == list(declared.items()):
         return rows
-    if LINE_NO in declared and LINE_NO not in rows.columns and len(rows.inputFiles()) == 1:
-        rows = rows.withColumn(LINE_NO, F.monotonically_increasing_id())
     require_columns(rows, declared, f"table {table}")
     stored = dict(rows.dtypes)
 
     def typed(name: str) -> Column:
         cell, data_type = F.col(name), declared[name]
-        return (read_cell(cell, data_type) if stored[name] == "string" else cell.try_cast(data_type)).alias(name)
+        return (read_value(cell, data_type) if stored[name] == "string" else cell.try_cast(data_type)).alias(name)
 
     return rows.select(*map(typed, declared))
 
 
 def read_if_present(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table that a new installation need not have yet. If it is absent, it is empty."""
-    if any(exists(spark, path) for path in _candidate_paths(data_dir, table)):
+    if has_table(spark, data_dir, table):
         return read_table(spark, data_dir, table)
     return small_table(spark, [], table_schema(table))
 

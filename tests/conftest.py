@@ -31,7 +31,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """A data folder with all twelve tables, small and full of edge cases."""
+    """A data folder with all input tables, small and full of edge cases."""
     folder = tmp_path_factory.mktemp("awkward")
     for table, rows in TABLE_ROWS.items():
         land(folder, table, rows())

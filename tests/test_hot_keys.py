@@ -43,7 +43,7 @@ def test_running_values_equal_a_walk_through_each_group(spark, skewed_rows, bloc
 
 def test_a_hot_group_is_cut_into_even_blocks(spark, skewed_rows):
     groups = OrderedGroups.of(frame(spark, SCHEMA, skewed_rows), ["key"], ["place"], blocks=10)
-    largest = groups.blocked.groupBy("block_no").count().agg(F.max("count")).first()[0]
+    largest = groups.blocked.groupBy("ordered_block").count().agg(F.max("count")).first()[0]
     assert largest <= 1.5 * len(skewed_rows) / 10
 
 

@@ -64,7 +64,8 @@ def test_delivery_files_are_split_into_records_across_tasks(spark, tmp_path):
 
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         for _ in range(2):
-            landed = land_deliveries(spark, str(tmp_path / "deliveries"), str(tmp_path / "data"))
+            land_deliveries(spark, str(tmp_path / "deliveries"), str(tmp_path / "data"))
+    landed = read_table(spark, str(tmp_path / "data"), "csv_records")
     assert_same_rows(landed.withColumn("record_text", csv_fields(F.col("record_text"))), expected)
 
 
