@@ -35,8 +35,14 @@ def _window_counts(requests: DataFrame, detail: Column) -> DataFrame:
     )
     keys = labelled.columns[1:]
     window = F.window("requested_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-    counts = labelled.groupBy(window, *keys).count()
-    return counts.selectExpr("window.start as window_start", *keys, "count as request_count")
+    if requests.isStreaming:
+        counted = labelled.withColumn("count", F.lit(1))
+    else:
+        # Each request lies in five windows. Counting by slide first leaves few rows to multiply.
+        slide = F.window("requested_at", f"{SLIDE_SECONDS} seconds")["start"].alias("requested_at")
+        counted = labelled.select(slide, *keys).groupBy("requested_at", *keys).count()
+    counts = counted.groupBy(window, *keys).agg(F.sum("count").alias("request_count"))
+    return counts.selectExpr("window.start as window_start", *keys, "request_count")
 
 
 def status_counts(requests: DataFrame) -> DataFrame:

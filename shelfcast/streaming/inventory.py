@@ -12,9 +12,9 @@ from shelfcast.operators.movements import is_usable_movement, movements_to_revie
 from shelfcast.operators.panel import PANEL_KEY, daily_demand, demand_series, is_usable_demand, parts_metadata
 from shelfcast.schemas import LINE_NO
 from shelfcast.settings import RiskSettings
-from shelfcast.sources.folders import cached, scratch_folder
+from shelfcast.sources.folders import cached, materialize, scratch_folder
 from shelfcast.sources.tables import read_table, spread, stream_table
-from shelfcast.sources.upserts import BATCH, BatchLog, TimeLog, UpsertTable
+from shelfcast.sources.upserts import BATCH, BatchLog, TimeLog, UpsertTable, state_table
 from shelfcast.streaming.runner import Pace, append_unseen, run_batches
 from shelfcast.threads import run_together
 
@@ -68,12 +68,31 @@ def _revised_features(arrived: DataFrame, daily: DataFrame, parts: DataFrame) ->
     return feature_rows(series, start, stop)
 
 
+def _recent_days(daily: DataFrame) -> DataFrame:
+    """Per part, the latest ``days`` that the features of a new day can look back on."""
+    day = F.struct(*[name for name in daily.columns if name != "part_id"])
+    return daily.groupBy("part_id").agg(F.slice(F.sort_array(F.collect_list(day), False), 1, WARM_UP_ROWS).alias("days"))
+
+
+def _known_days(arrived: DataFrame, recent: DataFrame, daily: UpsertTable) -> DataFrame:
+    """The arrived days with those that their features need: a part's recent ones, or after a late day all of them."""
+    first_days = arrived.groupBy("part_id").agg(F.min("demand_date").alias("since"))
+    touched = materialize(recent.join(first_days, "part_id").withColumn("is_late", F.expr("since <= days[0].demand_date")))
+    late = touched.where("is_late").select("part_id")
+    before = touched.where("not is_late").select("part_id", F.inline("days"))
+    if late.isEmpty():
+        return before.unionByName(arrived)
+    in_order = before.unionByName(arrived.join(late, "part_id", "left_anti"))
+    return materialize(in_order.unionByName(daily.read().join(late, "part_id", "left_semi")))
+
+
 def stream_demand_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the demand feature table current as new days, late days and corrections arrive.
 
-    Unusable lines are quarantined. The part catalogue is read as it stands.
+    New days need only each part's latest rows; the stored demand is read when a day is late or corrected. Unusable
+    lines are quarantined. The part catalogue is read as it stands.
     """
     output_dir = output_dir or scratch_folder(spark)
     stream = stream_table(spark, data_dir, "demand_history", pace.files_per_batch)
@@ -82,6 +101,7 @@ def stream_demand_features(
     daily = UpsertTable(spark, f"{output_dir}/daily", daily_demand(stream).schema, keep_latest(PANEL_KEY, LINE_NO))
     schema = feature_rows(demand_series(daily.read(), parts)).schema
     features = UpsertTable(spark, f"{output_dir}/features", schema, keep_latest(PANEL_KEY, BATCH))
+    recent = state_table(spark, f"{output_dir}/recent", _recent_days(daily.read()).schema, ["part_id"])
 
     def revise(lines: DataFrame, batch: int) -> None:
         _, arrived = run_together(
@@ -89,7 +109,12 @@ def stream_demand_features(
             lambda: quarantine.append(lines.where(~is_usable_demand()), batch),
             lambda: daily.upsert(daily_demand(lines), batch),
         )
-        features.upsert(_revised_features(arrived, daily.read(), parts), batch)
+        known = arrived if daily.is_new(before=batch) else _known_days(arrived, recent.read(before=batch), daily)
+        run_together(
+            spark,
+            lambda: features.upsert(_revised_features(arrived, known, parts), batch),
+            lambda: recent.upsert(_recent_days(known), batch),
+        )
 
     run_batches(stream, revise, output_dir, pace)
     return features.read()
@@ -107,7 +132,7 @@ def stream_movement_review(
     stream = stream_table(spark, data_dir, "stock_movements", pace.files_per_batch)
     quarantine = BatchLog(spark, f"{output_dir}/quarantine", stream.schema)
     schema = movements_to_review(stream, settings).schema
-    review = TimeLog(spark, f"{output_dir}/review", schema, "moved_at", days_per_span=32)
+    review = TimeLog(spark, f"{output_dir}/review", schema, "moved_at", hours_per_span=7 * 24)
 
     def flag(movements: DataFrame, batch: int) -> None:
         run_together(

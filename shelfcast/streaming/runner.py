@@ -52,5 +52,5 @@ def append_unseen(log: TimeLog, rows: DataFrame, key: str, batch: int) -> DataFr
     """
     unseen = rows.distinct()
     if log.spans():
-        unseen = unseen.join(log.read(log.spans_of(rows), before=batch), key, "left_anti")
+        unseen = unseen.join(log.read_around(rows, before=batch), key, "left_anti")
     return log.append(unseen, batch)

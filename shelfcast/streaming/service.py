@@ -13,7 +13,7 @@ from shelfcast.operators.alerts import ALERT_RULES, SERIES_KEY, SPELL_KEY, Alert
 from shelfcast.operators.keyed import keep_latest
 from shelfcast.sources.folders import materialize, scratch_folder
 from shelfcast.sources.tables import stream_table
-from shelfcast.sources.upserts import BATCH, TimeLog, UpsertTable
+from shelfcast.sources.upserts import BATCH, TimeLog, UpsertTable, state_table
 from shelfcast.streaming.runner import Pace, append_unseen, run_batches
 
 _SPELL_SCHEMA = (
@@ -21,6 +21,13 @@ _SPELL_SCHEMA = (
     "resolved_at timestamp_ntz, sample_count bigint, withdrawn boolean"
 )
 
+# Per series, the time of its latest sample and the spell that is open then, if any.
+_OPEN_SPELL = ["started_at", "fired_at", "sample_count"]
+_STATE_SCHEMA = (
+    "site_id bigint, alert string, last_at timestamp_ntz, "
+    "open struct<started_at: timestamp_ntz, fired_at: timestamp_ntz, sample_count: bigint>"
+)
+
 
 def _window_totals(
     spark: SparkSession, data_dir: str, output_dir: str, pace: Pace, count: Callable[[DataFrame], DataFrame]
@@ -55,6 +62,25 @@ def latency_quantile(
     return service_metrics.latency_quantile(counts)
 
 
+def _continued_spells(arrived: DataFrame) -> DataFrame:
+    """The spells of samples that follow all earlier ones. An ``open`` spell goes on from its stored start and count."""
+    opened = arrived.where("open is not null").drop("sampled_at", "holds").distinct()
+    starts = opened.withColumns({"sampled_at": F.col("open.started_at"), "holds": F.lit(True)})
+    found = spells(arrived.unionByName(starts).drop("open"))
+    return (
+        found.join(opened.select(*SERIES_KEY, "open.started_at", "open"), SPELL_KEY, "left")
+        .withColumn("fired_at", F.coalesce("open.fired_at", "fired_at"))
+        .withColumn("sample_count", F.expr("sample_count + zeroifnull(open.sample_count - 1)"))
+        .select(*found.columns, F.lit(False).alias("withdrawn"))
+    )
+
+
+def _next_state(touched: DataFrame, changes: DataFrame) -> DataFrame:
+    still_open = changes.where("resolved_at is null and not withdrawn")
+    last_at = touched.select(*SERIES_KEY, F.greatest("last_at", "newest").alias("last_at"))
+    return last_at.join(still_open.select(*SERIES_KEY, F.struct(*_OPEN_SPELL).alias("open")), SERIES_KEY, "left")
+
+
 def _revised_spells(arrived: DataFrame, samples: TimeLog, stored: DataFrame) -> DataFrame:
     """The changes to the stored spells, which a late sample can lengthen, split or start earlier.
 
@@ -80,19 +106,30 @@ def sustained_alerts(
     pace: Pace = Pace(),
     rules: Sequence[AlertRule] = ALERT_RULES,
 ) -> DataFrame:
-    """Keep a table of firing and resolved alerts current as metric samples arrive, however late."""
+    """Keep a table of firing and resolved alerts current as metric samples arrive, however late.
+
+    Samples in order need only one row of state per series. Stored samples are read for the series with a late one.
+    """
     output_dir = output_dir or scratch_folder(spark)
     stream = evaluate_rules(stream_table(spark, data_dir, "metric_samples", pace.files_per_batch), rules)
     samples = TimeLog(spark, f"{output_dir}/samples", stream.schema, "sampled_at")
     table = UpsertTable(spark, f"{output_dir}/spells", _SPELL_SCHEMA, keep_latest(SPELL_KEY, BATCH))
+    state = state_table(spark, f"{output_dir}/series", _STATE_SCHEMA, SERIES_KEY)
 
     def revise(evaluations: DataFrame, batch: int) -> None:
         arrived = samples.append(evaluations, batch)
+        times = arrived.groupBy(*SERIES_KEY).agg(F.min("sampled_at").alias("oldest"), F.max("sampled_at").alias("newest"))
+        touched = times.join(state.read(before=batch), SERIES_KEY, "left")
         if table.is_new(before=batch):
             changes = spells(arrived).withColumn("withdrawn", F.lit(False))
         else:
-            changes = _revised_spells(arrived, samples, table.read(before=batch))
-        table.upsert(changes, batch)
+            touched = materialize(touched.withColumn("is_late", F.expr("(oldest <= last_at) is true")))
+            late, in_order = touched.where("is_late"), touched.where("not is_late").select(*SERIES_KEY, "open")
+            changes = _continued_spells(arrived.join(in_order, SERIES_KEY))
+            if not late.isEmpty():
+                replayed = _revised_spells(arrived.join(late, SERIES_KEY, "left_semi"), samples, table.read(before=batch))
+                changes = changes.unionByName(replayed)
+        state.upsert(_next_state(touched, table.upsert(changes, batch)), batch)
 
     run_batches(stream, revise, output_dir, pace)
     return table.read().where("fired_at is not null and not withdrawn").drop("withdrawn")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,12 +13,23 @@ from shelfcast.operators.boosting import DemandModel
 from shelfcast.plans import models
 from shelfcast.plans.inputs import load_holdout
 from shelfcast.sources.tables import read_table, stream_table
-from shelfcast.sources.upserts import BatchLog
+from shelfcast.sources.upserts import BatchLog, TimeLog
 from shelfcast.streaming import inventory, service
 from shelfcast.streaming.runner import Pace
 from shelfcast.streaming.scoring import score_stream
 from tests.awkward_tables import TABLE_ROWS
-from tests.support import QUICK, assert_matches_sql, assert_same_rows, day, demand_lines, land, moment, part
+from tests.support import (
+    QUICK,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    demand_lines,
+    land,
+    moment,
+    part,
+    session_options,
+    table_of,
+)
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 
@@ -68,6 +80,43 @@ def test_an_alert_fires_across_a_restart_and_a_late_sample_withdraws_it(spark, t
     assert_same_rows(alerts_after((-200_000, 0.0)), [(moment(), moment(seconds=15), 2)])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "history", "state"),
+    [
+        (service.sustained_alerts, "metric_samples", "samples", "series"),
+        (inventory.stream_demand_features, "demand_history", "daily", "recent"),
+    ],
+)
+def test_after_many_batches_one_in_order_reads_no_history(spark, tmp_path, job, table, history, state):
+    def land_batch(at):
+        if table == "metric_samples":
+            return land(tmp_path, table, [(site, "up", moment(minutes=at), float(site * at % 5 == 4)) for site in (0, 1)])
+        return land(tmp_path, table, [("a", day(no), float(no % 9), 0, "regular", no) for no in range(3 * at, 3 * at + 3)])
+
+    folder, output = land(tmp_path, "part_master", [part("a", 1)]), tmp_path / "out"
+    for at in range(17):
+        land_batch(at)
+    with session_options(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        job(spark, folder, str(output), ONE_FILE_AT_A_TIME)
+
+    # Corrupted for the test, so that reading any of these files would fail the batch.
+    for file in (*output.glob(f"{history}/**/*.parquet"), *output.glob(f"{state}/*/batch_no=?/*.parquet")):
+        file.write_bytes(b"unreadable")
+    land_batch(17)
+    assert_matches_sql(job(spark, folder, str(output)), job.__name__, folder)
+
+
+def test_copies_are_looked_for_only_at_the_times_of_a_batch(spark, tmp_path):
+    def requests(*minutes):
+        return table_of(spark, "api_requests", [(at, 1, moment(minutes=at), "GET", "/", 200, 0.1) for at in minutes])
+
+    log = TimeLog(spark, str(tmp_path), requests().schema, "requested_at")
+    log.append(requests(*range(600)), 0)
+    stored = log.read_around(requests(70, 599, 601), before=1)
+    assert sorted(row.request_id for row in stored.collect()) == [70, 599]
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 2
+
+
 def test_a_correction_rewrites_only_the_rows_that_look_back_on_it(spark, tmp_path):
     folder = land(tmp_path, "part_master", [part("a", 1)])
     land(tmp_path, "demand_history", demand_lines({"a": range(100), "b": range(100)}))
