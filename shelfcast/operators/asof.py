@@ -69,4 +69,6 @@ def with_stock_as_of(movements: DataFrame, stock: DataFrame, ttl_days: int = 30)
     quantity = F.col("quantity").alias("stock_quantity")
     facts = stock.select("part_id", "snapshot_at", quantity, "location_id", "status", *fetch_order)
     # Stored first, or the filters of the join would be pushed into the JSON parsing and repeat it.
-    return as_of_join(movements, materialize(facts), "part_id", "moved_at", "snapshot_at", ttl_days, fetch_order)
+    facts = materialize(facts)
+    # With the buckets of the demand join, a chain of both would share one shuffle, and Spark would split neither.
+    return as_of_join(movements, facts, "part_id", "moved_at", "snapshot_at", ttl_days, fetch_order, bucket_days=10)

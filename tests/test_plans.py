@@ -7,11 +7,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfcast.operators.boosting import DemandModel
 from shelfcast.operators.decisions import DecisionRun
 from shelfcast.operators.series_forecasts import conformal_forecast, routed_forecast
-from shelfcast.plans import audit, ingest
+from shelfcast.plans import audit, features, ingest
 from shelfcast.plans.inputs import CLOSED_FORM
-from tests.support import data_dir, session_options
+from tests.support import AS_IF_LARGE, QUICK, data_dir, session_options
 
 
 @pytest.fixture
@@ -56,3 +57,24 @@ def test_unused_columns_are_not_read(spark, plan_of):
 def test_only_the_pages_of_a_resource_are_parsed_and_each_once(spark, plan_of):
     plan = plan_of(ingest.normalize_stock(spark, data_dir("sf0.001")))
     assert "EqualTo(resource,stock_records)" in plan and plan.count("parseJson") == 1
+
+
+def test_ids_are_encoded_before_the_series_become_daily_rows(spark, plan_of, supplied_holdout):
+    model = DemandModel.fit(supplied_holdout, QUICK.trees)
+    with session_options(spark, AS_IF_LARGE):
+        daily, _, per_part = plan_of(model.predict_test(supplied_holdout)).partition("Generate explode")
+    assert "Exchange" not in daily and "hashpartitioning(supplier_id" in per_part
+
+
+def test_both_point_in_time_joins_split_a_hot_key_in_any_session(spark, plan_of):
+    eager_to_split = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with session_options(spark, AS_IF_LARGE | eager_to_split):
+        rows = features.point_in_time_features(spark, data_dir("sf0.001"))
+        rows.collect()
+        assert plan_of(rows).count("skew=true") == 2
