@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
 from shelfcast.jobs.audit import audit_movements
-from shelfcast.jobs.deliveries import land_deliveries, load_demand_deliveries, validate_deliveries
+from shelfcast.jobs.champions import score_champion
+from shelfcast.jobs.deliveries import land_deliveries, load_demand_deliveries, load_ledger_files, validate_deliveries
 from shelfcast.jobs.ingest import check_tables, ingest_snapshots, land_pages
 from shelfcast.jobs.monitoring import monitor_models
 from shelfcast.jobs.outputs import check_outputs, collect_outputs
@@ -27,7 +28,7 @@ from shelfcast.jobs.rollback import roll_back
 from shelfcast.jobs.training import score_demand, train_forecasters
 from shelfcast.plans import audit, decisions, features, forecasts, governance, ingest, models, monitoring
 from shelfcast.session import build_session
-from shelfcast.settings import load_settings
+from shelfcast.settings import ERROR_METRICS, load_settings
 from shelfcast.sources.files import write_csv, write_json_lines, write_table
 from shelfcast.sources.folders import materialize
 from shelfcast.streaming import inventory, service
@@ -71,8 +72,11 @@ COMMANDS = {
     "land-deliveries": Command(land_deliveries),
     "validate-deliveries": Command(validate_deliveries, fault="status != 'valid'"),
     "load-demand": Command(load_demand_deliveries),
+    "load-ledger": Command(load_ledger_files),
+    "forecast": Command(forecasts.forecast_ahead),
     "train": Command(train_forecasters),
     "score": Command(score_demand),
+    "score-champion": Command(score_champion),
     "plan": Command(plan_replenishment),
     "audit": Command(audit_movements),
     "monitor": Command(monitor_models),
@@ -81,7 +85,7 @@ COMMANDS = {
     "rollback": Command(roll_back),
     "refresh": Command(refresh),
     "collect-outputs": Command(collect_outputs),
-    "check-outputs": Command(check_outputs, fault="true"),
+    "check-outputs": Command(check_outputs, fault="is_latest"),
     "stream-rates": Command(service.request_rates),
     "stream-latency": Command(service.latency_quantile),
     "stream-alerts": Command(service.sustained_alerts),
@@ -97,9 +101,13 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "settings": ("--settings", {"metavar": "FILE", "help": "TOML file that overrides the default settings"}),
     "model_dir": ("--model", {"required": True, "metavar": "FOLDER", "help": "a saved tree model"}),
     "tune": ("--tune", {"action": "store_true", "help": "search the tree settings first"}),
+    "metric": ("--metric", {"choices": ERROR_METRICS, "help": "the error by which to tune and to promote"}),
+    "horizon": ("--horizon", {"type": int, "metavar": "DAYS", "help": "how far to forecast; 14 unless given"}),
     "confirm": ("--confirm", {"action": "store_true", "help": "carry the rollback out; without it, a dry run"}),
     "reason": ("--reason", {"help": "why, for the history of the manifest"}),
     "stop_after": ("--stop-after", {"choices": list(STAGES), "help": "the last stage to run"}),
+    "own_runs": ("--own-runs", {"action": "store_true", "help": "monitor the run that this chain has trained"}),
+    "logs_dir": ("--logs", {"metavar": "FOLDER", "help": "where the runs are logged, if not in the input folder"}),
     "pace": ("--every", {"metavar": "INTERVAL", "help": "keep running, with a batch every '30 seconds' or the like"}),
     "name": ("--name", {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"}),
     "file_format": ("--format", {"choices": ["parquet", *_TEXT_WRITERS], "help": "parquet unless given"}),

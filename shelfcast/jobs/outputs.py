@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import documents
-from shelfcast.operators.keyed import union_all
 from shelfcast.settings import Settings
 from shelfcast.sources.files import write_table
+from shelfcast.sources.folders import scratch_folder
 from shelfcast.sources.landing import read_job_outputs
 from shelfcast.sources.tables import append_new, read_table
 
@@ -17,16 +17,7 @@ def collect_outputs(spark: SparkSession, jobs_dir: str, data_dir: str, settings:
     return append_new(read_job_outputs(spark, jobs_dir, settings.site_id), data_dir, "job_artifacts", ["artifact_id"])
 
 
-def check_outputs(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """List the stored outputs that are unusable, lack a required key or hold a secret-like term."""
-    artifacts = read_table(spark, data_dir, "job_artifacts")
-    findings = {
-        "status": documents.document_checks(artifacts).where("status != 'ok'"),
-        "missing_key": documents.missing_keys(artifacts),
-        "term": documents.sensitive_terms(artifacts),
-    }
-    faults = union_all(
-        rows.selectExpr("artifact_id", "site_id", "artifact", f"'{column}' as check_name", f"{column} as finding")
-        for column, rows in findings.items()
-    )
-    return write_table(faults, f"{output_dir}/output_faults")
+def check_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all faults of the stored outputs to ``output_faults``. Only those of a latest version bar a release."""
+    faults = documents.output_faults(read_table(spark, data_dir, "job_artifacts"))
+    return write_table(faults, f"{output_dir or scratch_folder(spark)}/output_faults")
