@@ -35,6 +35,8 @@ AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.
 
 def data_dir(name: str) -> str:
     """One of the supplied data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the data sets sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -96,3 +96,9 @@ def test_secret_like_text_stops_the_audit_before_it_writes(spark, tmp_path):
     with pytest.raises(GuardError, match="api_key") as refusal:
         audit_movements(spark, folder, str(tmp_path / "out"))
     assert "abc123" not in str(refusal.value) and not (tmp_path / "out").exists()
+
+
+def test_the_events_query_writes_every_event_to_its_log(spark, awkward_dir, tmp_path):
+    columns = ("event_type", "severity", "movement_id", "description")
+    events = audit.audit_events(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(spark.read.json(f"{tmp_path}/audit_log").select(*columns), events.select(*columns))

@@ -15,10 +15,11 @@ from shelfcast.operators.decisions import DecisionRun
 from shelfcast.operators.intervals import calibration_widths_approx
 from shelfcast.operators.policies import require_same_forecasts
 from shelfcast.operators.reorders import RECOMMENDATION_COLUMNS
+from shelfcast.plans import decisions
 from shelfcast.plans.inputs import CLOSED_FORM
 from shelfcast.settings import CostSettings, IntervalSettings, PolicySettings
 from shelfcast.sources.files import read_csv, read_document
-from tests.support import QUICK, assert_same_rows, data_dir, holdout_of
+from tests.support import QUICK, assert_same_rows, data_dir, frame, holdout_of
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,32 @@ def test_too_low_a_coverage_stops_the_job_before_it_writes(spark, awkward_dir, t
     with pytest.raises(GuardError, match="cover"):
         plan_replenishment(spark, awkward_dir, str(tmp_path), strict)
     assert not list(tmp_path.iterdir())
+
+
+def test_backtest_costs_by_hand(spark):
+    schema = "quantity_demand double, under_cost double, over_cost double, selected_forecast double, lag_7 double"
+    rows = frame(spark, f"{schema}, series double", [(10, 4, 1, 12, 7, 10), (5, 2, 0.5, 4, 9, 0)])
+    assert_same_rows(
+        cost_backtest(rows, CostSettings(baselines=("lag_7", "series"))),
+        [
+            ("newsvendor", 2.0, 2.0, 4.0, 0.0, False),
+            ("lag_7", 12.0, 2.0, 14.0, 100 * 10 / 14, False),
+            ("series", 10.0, 0.0, 10.0, 60.0, True),
+        ],
+    )
+
+
+def test_the_intervals_query_warns_only_of_too_low_a_coverage(spark, awkward_dir, monkeypatch, caplog):
+    for least, warns in ((0.0, False), (1.1, True)):
+        intervals = IntervalSettings(min_coverage=least, guard_rows=1)
+        monkeypatch.setattr(decisions, "CLOSED_FORM", replace(CLOSED_FORM, intervals=intervals))
+        decisions.calibrated_intervals(spark, awkward_dir)
+        assert ("intervals cover only" in caplog.text) == warns
+
+
+def test_the_query_of_approximate_widths_is_near_the_exact_one(spark):
+    exact, sketched = (
+        {row.demand_pattern: row.width for row in query(spark, data_dir("sf0.01")).collect()}
+        for query in (decisions.calibration_widths, decisions.calibration_widths_approx)
+    )
+    assert sketched == pytest.approx(exact, rel=0.1)

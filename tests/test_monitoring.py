@@ -14,8 +14,9 @@ from shelfcast.jobs.outputs import collect_outputs
 from shelfcast.jobs.registry import register_champions
 from shelfcast.operators import documents, drift, profiles
 from shelfcast.operators.splits import complete_rows
+from shelfcast.plans import monitoring
 from shelfcast.settings import DriftSettings, Settings
-from tests.support import assert_same_rows, frame, holdout_of, moment, table_of
+from tests.support import assert_same_rows, data_dir, frame, holdout_of, moment, table_of
 
 SHAPES = DriftSettings(numeric_columns=("same", "shifted", "spiking", "constant", "offset"), categorical_columns=())
 
@@ -103,3 +104,17 @@ def test_an_output_from_the_future_has_age_zero(spark):
     written = [(1, 1, "registry_summary", moment(seconds=9), ""), (2, 1, "decision_summary", moment(seconds=0.5), "")]
     ages = documents.output_freshness(table_of(spark, "job_artifacts", written), now=moment(seconds=2)).where("present")
     assert dict(ages.select("artifact", "age_seconds").collect()) == {"registry_summary": 0, "decision_summary": 1.5}
+
+
+@pytest.mark.parametrize(
+    ("exact", "approximate", "key", "column", "tolerance"),
+    [
+        (monitoring.numeric_drift, monitoring.numeric_drift_approx, 1, "score", 0.02),
+        (monitoring.numeric_profile, monitoring.numeric_profile_approx, 2, "p50", 1.0),
+    ],
+)
+def test_the_approximate_queries_are_near_the_exact_ones(spark, exact, approximate, key, column, tolerance):
+    wanted, found = (
+        {row[:key]: row[column] for row in query(spark, data_dir("sf0.01")).collect()} for query in (exact, approximate)
+    )
+    assert found == approx(wanted, abs=tolerance)
