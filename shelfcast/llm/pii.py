@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import over_texts
 from shelfcast.llm.pii_labelers import KINDS, LABELERS, Candidate, find_candidates
+from shelfcast.llm.sampling import bounded_sample
 from shelfcast.sources.folders import materialize
 
 _FEATURE_SLOTS = 1 << 18
@@ -129,7 +130,8 @@ def fit_pii(docs: DataFrame, settings: PiiSettings = PiiSettings()) -> PiiModel:
     """Learn from the ``text`` of all documents. Without any candidate, the model finds only certain spans."""
     described = over_texts(_describe, "array<struct<votes: array<int>, features: array<int>>>", "text", _PIECE_BYTES)
     candidates = docs.select(described.alias("spans")).select(F.inline("spans"))
-    voted = materialize(candidates.where(F.exists("votes", lambda vote: vote != 0)).groupBy("votes", "features").count())
+    has_vote = F.exists("votes", lambda vote: vote != 0)
+    voted = materialize(candidates.where(has_vote).groupBy("votes", "features").count())
 
     # There are at most 3 ** len(LABELERS) patterns of votes, however large the corpus.
     patterns = sorted(voted.groupBy("votes").agg(F.sum("count")).collect())
@@ -137,7 +139,7 @@ def fit_pii(docs: DataFrame, settings: PiiSettings = PiiSettings()) -> PiiModel:
     reliabilities = estimate_reliabilities(votes, np.array([row[1] for row in patterns], float), settings.rounds)
 
     weights = [np.zeros(len(LABELERS)), np.zeros(_FEATURE_SLOTS)]
-    if sample := voted.orderBy(F.xxhash64("votes", "features")).take(settings.max_training_spans):
+    if sample := bounded_sample(voted, settings.max_training_spans, "votes", "features").collect():
         votes, features = np.array([row.votes for row in sample]), np.array([row.features for row in sample])
         weights = _fit_classifier(votes, features, soft_labels(votes, reliabilities), settings)
     return PiiModel(dict(zip(LABELERS, reliabilities.tolist())), *weights, settings.threshold)

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.sampling import bounded_sample
 from shelfcast.sources.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -94,9 +95,9 @@ def lexical_features() -> dict[str, Column]:
 def _suffix_statistics(urls: DataFrame, labelled: DataFrame, blocked_share: float) -> dict[str, DataFrame]:
     """For each kind of suffix: how many of all URLs have each, and how much likelier its labelled ones are blocked."""
     together = urls.select("url").unionByName(labelled, allowMissingColumns=True)
-    counts = [F.count_if(F.isnull("label")).alias("urls"), F.count("label").alias("labels"), F.sum("label").alias("bad")]
+    counts = map(F.expr, ("count_if(label is null) as urls", "count(label) as labels", "sum(label) as blocked"))
     counted = materialize(_with_parts(together).groupBy("host_suffix", "path_suffix").agg(*counts))
-    excess = (F.zeroifnull(F.sum("bad")) - blocked_share * F.sum("labels")) / (F.sum("labels") + _PRIOR_LABELS)
+    excess = (F.zeroifnull(F.sum("blocked")) - blocked_share * F.sum("labels")) / (F.sum("labels") + _PRIOR_LABELS)
     return {
         suffix: materialize(
             counted.groupBy(suffix).agg(F.sum("urls").alias(f"{suffix}_urls"), excess.alias(f"{suffix}_excess"))
@@ -134,7 +135,7 @@ class UrlModel:
         if share in (0.0, 1.0):
             return cls(None, {}, share, settings.threshold)
         suffixes = _suffix_statistics(urls, labelled, share)
-        sample = labelled.orderBy(F.xxhash64("url", "label")).limit(settings.max_training_urls)
+        sample = bounded_sample(labelled, settings.max_training_urls, "url", "label")
         training = _with_features(_with_parts(materialize(sample)), suffixes).select("url", "features", "label")
         # MLlib draws its split candidates by position, so the sample is stored in one order on every cluster.
         training = materialize(training.repartition(1).sortWithinPartitions("url", "label")).coalesce(1)
@@ -148,7 +149,8 @@ class UrlModel:
         )
         return cls(booster.fit(training), suffixes, share, settings.threshold)
 
-    def _with_probability(self, parsed: DataFrame) -> DataFrame:
+    def with_probability(self, parsed: DataFrame) -> DataFrame:
+        """Add the ``block_probability`` to URLs that have been taken apart."""
         if self.trees is None:
             return parsed.withColumn("block_probability", F.lit(self.blocked_share))
         scored = self.trees.transform(_with_features(parsed, self.suffixes))
@@ -179,7 +181,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame
     The longest one decides, "block" winning a tie; without one the model does. A URL that is null or has no "://" has
     an empty host and path, which no rule fits. Repeated rows are judged alike.
     """
-    judged = model._with_probability(_with_rule(_with_parts(pages.select("page_id", "url")), rules))
+    judged = model.with_probability(_with_rule(_with_parts(pages.select("page_id", "url")), rules))
     learned = F.when(F.col("block_probability") >= model.threshold, BLOCK).otherwise(ALLOW)
     rule, verdict = F.col("best.name").alias("rule"), F.coalesce("best.verdict", learned).alias("verdict")
     return judged.select("page_id", "host", "path", rule, verdict, "block_probability")

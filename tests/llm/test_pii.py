@@ -33,6 +33,7 @@ HARMLESS = [
     "order 1234567890123456 of 2019",
     "we met at Thomas Library",
 ]
+FRAGMENTS = [*"a@.-_+ (é", "b.c", "@d.e", "1", "0025", "256", "1.2.", "4111111111111111", "55501"]
 
 
 def by_definition(text: str) -> list[tuple[str, int, int]]:
@@ -59,7 +60,7 @@ def model(spark):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"a@.-_+ (é", "b.c", "@d.e", "1", "0025", "256", "1.2.", "4111111111111111", "55501"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_certain_spans_follow_their_definition(parts):
     text = "".join(parts)
     certain = [(at.kind, at.start, at.end) for at in find_candidates(pa.array([text])).get(0, ()) if at.certain]
@@ -69,7 +70,8 @@ def test_certain_spans_follow_their_definition(parts):
 def test_reliabilities_are_recovered_without_labels():
     random, true_reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = random.choice([-1, 1], (20_000, 1))
-    votes = np.where(random.random((20_000, 4)) < true_reliabilities, truth, -truth) * (random.random((20_000, 4)) < 0.7)
+    votes = np.where(random.random((20_000, 4)) < true_reliabilities, truth, -truth)
+    votes[random.random(votes.shape) >= 0.7] = 0
     estimates = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True), rounds=200)
     assert estimates == pytest.approx(true_reliabilities, abs=0.02)
 
@@ -102,4 +104,5 @@ def test_the_query_digests_the_certain_spans(spark):
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
-        assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind in ("email", "ip", "card", "phone"))
+        kinds = [span[0] for span in spans]
+        assert all(row[f"n_{kind}"] == kinds.count(kind) for kind in ("email", "ip", "card", "phone"))

@@ -65,7 +65,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_lexical_features(spark):
     url = "http://a-1.b.org/x/%20y?utm_s=1&z"
-    row = frame(spark, "url string, host string, path string, query string", [(url, "a-1.b.org", "/x/%20y", "utm_s=1&z")])
+    parts = (url, "a-1.b.org", "/x/%20y", "utm_s=1&z")
+    row = frame(spark, "url string, host string, path string, query string", [parts])
     features = row.withColumns(lexical_features()).first()
     entropy = -sum(count / len(url) * math.log2(count / len(url)) for count in Counter(url).values())
     assert (features.entropy, features.digit_ratio) == pytest.approx((entropy, 4 / len(url)))
