@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import find_sorted, over_texts, pieces, ranges, readable
+from shelfcast.llm.arrays import find_sorted, over_texts, ranges, readable
+from shelfcast.llm.frequencies import document_frequencies
 from shelfcast.llm.words import Words, combine
 from shelfcast.operators.keyed import union_all
 from shelfcast.sources.folders import materialize
@@ -148,7 +149,8 @@ class _ItemIndex:
         hashes = words.hashes()
 
         def around(first: int, last: int, bounds: np.ndarray) -> slice:
-            return slice(max(first - settings.reach, bounds[0]), min(last + settings.seed_words + settings.reach, bounds[1]))
+            end = last + settings.seed_words + settings.reach
+            return slice(max(first - settings.reach, bounds[0]), min(end, bounds[1]))
 
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for doc, item, doc_first, doc_last, item_first, item_last in self._seeded_passages(words, hashes, is_rare):
@@ -164,30 +166,10 @@ class _ItemIndex:
         return pa.array([list(best.values()) for best in found], pa.list_(pa.struct(_MATCH_FIELDS)))
 
 
-def _rare_seeds(docs: DataFrame, index: _ItemIndex) -> np.ndarray:
-    """Which seeds are rare, by the number of all documents that hold them. Each task sends one row per seed it saw."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The place after the last seed counts the documents.
-        documents = np.zeros(len(index.seeds) + 1, np.int64)
-        for batch in batches:
-            for texts in pieces(batch.column(0)):
-                words = Words.alphanumeric(texts)
-                starts, seeds = index.hits(words, words.hashes())
-                np.add.at(documents, np.unique(words.owners(starts) * len(documents) + seeds) % len(documents), 1)
-                documents[-1] += len(texts)
-        yield pa.record_batch({"place": np.flatnonzero(documents), "documents": documents[documents > 0]})
-
-    counts = docs.select(readable("text")).mapInArrow(count, "place long, documents long")
-    places, numbers = counts.groupBy("place").sum("documents").toArrow().columns
-    documents = np.zeros(len(index.seeds) + 1, np.int64)
-    documents[places.to_numpy()] = numbers.to_numpy()
-    return documents[:-1] <= max(index.settings.rare_share * documents[-1], index.settings.rare_documents)
-
-
 def _block_matches(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     index = _ItemIndex.of(items.toArrow(), settings)
-    is_rare = _rare_seeds(docs, index)
+    documents, total = document_frequencies(docs, lambda words: index.hits(words, words.hashes()), len(index.seeds))
+    is_rare = documents <= max(settings.rare_share * total, settings.rare_documents)
     matches = over_texts(lambda texts: index.matches(texts, is_rare), _MATCHES, "text")
     return materialize(docs.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches")))
 

@@ -7,7 +7,6 @@ weights that fall with their distance, and Platt scaling turns the share of toxi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -16,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, find_sorted, over_texts, pieces, readable, struct_of
+from shelfcast.llm.arrays import bounds_of, find_sorted, over_texts, readable, struct_of
 from shelfcast.llm.block_max import BlockMaxIndex, SparseRows
+from shelfcast.llm.frequencies import document_frequencies
+from shelfcast.llm.sampling import bounded_sample
 from shelfcast.llm.words import Words
 from shelfcast.sources.folders import materialize
 
@@ -103,7 +104,7 @@ class ToxicityModel:
 def _sample_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` labelled texts. Copies count once, as toxic if at least half of their labels say so."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).cast("int").alias("toxic")).dropna()
-    drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(limit)
+    drawn = bounded_sample(known, limit, "doc_id", "toxic")
     labelled = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     return labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
 
@@ -136,23 +137,9 @@ def _select_terms(examples: DataFrame, total: int, toxic: int, settings: Toxicit
 
 
 def _weigh_terms(docs: DataFrame, terms: np.ndarray) -> TfIdf:
-    """Smoothed inverse document frequencies over all documents. Each task sends one row per term."""
-    unweighted = TfIdf(terms, np.ones(len(terms)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The place after the last term counts the documents.
-        documents = np.zeros(len(terms) + 1, np.int64)
-        for batch in batches:
-            for texts in pieces(batch.column(0)):
-                np.add.at(documents, unweighted.vectors(Words.alphanumeric(texts))[0].terms, 1)
-                documents[-1] += len(texts)
-        yield pa.record_batch({"place": np.flatnonzero(documents), "documents": documents[documents > 0]})
-
-    documents = np.zeros(len(terms) + 1)
-    counts = docs.select(readable("text")).mapInArrow(count, "place long, documents long")
-    for place, number in counts.groupBy("place").sum("documents").collect():
-        documents[place] = number
-    return TfIdf(terms, 1 + np.log((1 + documents[-1]) / (1 + documents[:-1])))
+    """Smoothed inverse document frequencies over all documents, labelled or not."""
+    documents, total = document_frequencies(docs, lambda words: find_sorted(terms, words.hashes()), len(terms))
+    return TfIdf(terms, 1 + np.log((1 + total) / (1 + documents)))
 
 
 def _platt(shares: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -69,7 +69,7 @@ def test_the_template_of_many_items_is_no_leak(spark):
 
 
 def test_null_and_repeated_ids(spark):
-    docs = frame(spark, "doc_id long, text string", [(None, ITEMS[0]), (1, ITEMS[1]), (1, ITEMS[1]), (2, "a"), (2, "a")])
+    docs = frame(spark, "doc_id long, text string", [(None, ITEMS[0]), *[(1, ITEMS[1]), (2, "a")] * 2])
     assert [row.doc_id for row in drop_contaminated(docs, items(spark)).collect()] == [2, 2]
 
 
