@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, find_sorted, ranges
 from shelfcast.llm.multi_index import Codebooks
+from shelfcast.llm.sampling import bounded_sample
 from shelfcast.sources.folders import materialize
 
 _PAIRS = "query_id long, vec_id long, cell long, score double"
@@ -115,7 +116,6 @@ class _Entries:
             ids, vectors = some["vec_id"].to_numpy(), _matrix(some["embedding"], self.vectors.shape[1])
             is_probe = "cells" in some.column_names
             products = self._products(vectors, some["cells"]) if is_probe else vectors @ self.vectors.T
-            products[ids[:, None] == self.ids] = -np.inf
             # A matrix product rounds by position. All within its error are scored again, so that ties are true ties.
             floors = np.partition(products, kth)[:, kth] - 1e-12 * longest * np.linalg.norm(vectors, axis=1)
             asking, found = np.nonzero(products > floors[:, None])
@@ -133,7 +133,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     """
     usable = _usable(vectors)
     rows, dimension = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(settings.training_rows).toArrow()["embedding"]
+    sample = bounded_sample(usable, settings.training_rows, "vec_id").toArrow()["embedding"]
     centroids = min(math.isqrt(rows // settings.rows_per_cell) + 1, settings.max_centroids)
     codebooks = Codebooks.fit(_matrix(sample, dimension) if rows else np.zeros((1, 2)), centroids, settings.rounds)
 
@@ -151,14 +151,15 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
 
 def _search_depth(index: VectorIndex, sizes: np.ndarray, queries: DataFrame, settings: SearchSettings) -> int:
     """How many entries a walk must pass to meet the wanted share of a sample's neighbours, found by brute force."""
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(settings.recall_queries).toArrow()
+    sample = bounded_sample(queries, settings.recall_queries, "vec_id").toArrow()
     dimension, count = index.codebooks.dimension, settings.neighbours
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _Entries.of(pa.table(batch), dimension).rerank(sample, count)
+            yield from _Entries.of(pa.table(batch), dimension).rerank(sample, count + 1)
 
-    truth = _ranked(index.entries.mapInArrow(scan, _PAIRS), count).select("query_id", "cell").toArrow()
+    others = index.entries.mapInArrow(scan, _PAIRS).where("vec_id != query_id")
+    truth = _ranked(others, count).select("query_id", "cell").toArrow()
     asking, cells = (column.to_numpy() for column in truth.columns)
     depths = []
     for query_id, vector in zip(sample["vec_id"].to_pylist(), _matrix(sample["embedding"], dimension)):
@@ -200,43 +201,57 @@ def _probes(queries: DataFrame, codebooks: Codebooks, layout: _Layout, depth: in
     return queries.mapInArrow(route_all, f"vec_id long, embedding {vector_type}, shard int, cells array<int>")
 
 
-def search(index: VectorIndex, queries: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """The nearest entries found for each query (``vec_id``, ``embedding``), other than the one with its own id.
-
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product as ``score``; ties go to the smaller
-    id. A query gets fewer rows than asked for only if the index has no more. Unusable queries get none, and repeated
-    ones count once.
-    """
-    codebooks, count = index.codebooks, settings.neighbours
-    tasks = queries.sparkSession.sparkContext.defaultParallelism
-    queries = _usable(queries).distinct()
-    # Copies of a vector tie, so only those with the smallest ids can be in any result. One of them may be the query.
+def _contenders(entries: DataFrame, count: int) -> DataFrame:
+    """The entries that can be among the ``count`` best of any query. Copies of a vector tie, so only the first do."""
     copy_no = F.dense_rank().over(Window.partitionBy("cell", "embedding").orderBy("vec_id"))
-    contenders = index.entries.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
-    contenders = materialize(contenders.drop("copy_no").distinct())
+    return entries.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count).drop("copy_no").distinct()
 
-    sizes = np.zeros(codebooks.cell_count, np.int64)
-    cells, entries = contenders.groupBy("cell").count().toArrow().columns
-    sizes[cells.to_numpy()] = entries.to_numpy()
-    layout = _Layout(bounds_of(sizes), max(math.ceil(sizes.sum() / settings.shard_rows), tasks))
-    depth = _search_depth(VectorIndex(codebooks, contenders), sizes, queries, settings)
+
+def _rerank_in_shards(index: VectorIndex, probes: DataFrame, layout: _Layout, count: int) -> DataFrame:
+    """The ``count`` best entries for each probe. A task holds one shard and lets that shard's probes stream past."""
+    sizes, dimension = np.diff(layout.bounds), index.codebooks.dimension
 
     def shard(cells: pa.Array, draws: pa.Array) -> pa.Array:
         at = cells.to_numpy()
         return pa.array(layout.shard_at(layout.bounds[at] + draws.to_numpy() % sizes[at]))
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task holds one shard's entries, which come first, and lets its queries stream past them."""
         held = []
         for batch in batches:
             held.append(batch[: batch["cells"].null_count])
             if len(held[-1]) < len(batch):
-                own = _Entries.of(pa.Table.from_batches(held), codebooks.dimension)
-                for probes in chain([batch[len(held[-1]) :]], batches):
-                    yield from own.rerank(probes, count)
+                own = _Entries.of(pa.Table.from_batches(held), dimension)
+                for queries in chain([batch[len(held[-1]) :]], batches):
+                    yield from own.rerank(queries, count)
 
-    sharded = contenders.withColumn("shard", F.arrow_udf(shard, "int")("cell", F.xxhash64("vec_id")))
-    probes = _probes(queries.repartition(layout.shards), codebooks, layout, depth)
+    sharded = index.entries.withColumn("shard", F.arrow_udf(shard, "int")("cell", F.xxhash64("vec_id")))
     together = sharded.unionByName(probes, allowMissingColumns=True).repartitionById(layout.shards, "shard")
-    pairs = together.sortWithinPartitions(F.isnotnull("cells")).mapInArrow(rerank, _PAIRS)
-    return _ranked(pairs, count).select("query_id", "rank", "vec_id", "score")
+    return together.sortWithinPartitions(F.isnotnull("cells")).mapInArrow(rerank, _PAIRS)
+
+
+def search(index: VectorIndex, queries: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+    """The nearest entries found for each query (``vec_id``, ``embedding``), other than the one with its own id.
+
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product as ``score``; ties go to the smaller
+    id. A query gets fewer rows than asked for only if the index has no more. Unusable queries get none, and repeated
+    ones count once.
+    """
+    # Queries with one vector share a search, which finds one entry more so that each can leave itself out.
+    wanted = settings.neighbours + 1
+    queries = materialize(_usable(queries).distinct())
+    searches = queries.select(F.xxhash64("embedding").alias("vec_id"), "embedding").distinct()
+    index = VectorIndex(index.codebooks, materialize(_contenders(index.entries, wanted)))
+
+    sizes = np.zeros(index.codebooks.cell_count, np.int64)
+    cells, entries = index.entries.groupBy("cell").count().toArrow().columns
+    sizes[cells.to_numpy()] = entries.to_numpy()
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    layout = _Layout(bounds_of(sizes), max(math.ceil(sizes.sum() / settings.shard_rows), cores))
+
+    depth = _search_depth(index, sizes, queries, settings)
+    probes = _probes(searches.repartition(layout.shards), index.codebooks, layout, depth)
+    found = _ranked(_rerank_in_shards(index, probes, layout, wanted), wanted)
+    found = materialize(found.select(F.col("query_id").alias("search_id"), "vec_id", "score"))
+    asking = queries.select(F.col("vec_id").alias("query_id"), F.xxhash64("embedding").alias("search_id"))
+    others = asking.join(found, "search_id").where("vec_id != query_id")
+    return _ranked(others, settings.neighbours).select("query_id", "rank", "vec_id", "score")
