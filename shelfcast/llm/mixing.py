@@ -89,17 +89,19 @@ def _last_draws(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     The n documents of a source are summed in about sqrt(n) ranges of draws, and only the range in which the rest runs
     out is ordered. No window therefore sees more than about sqrt(n) rows.
     """
-    drawn = _join_source(sizes, quotas.where("rest > 0")).withColumn("draw", _draw(F.col("doc_id"), seed))
-    drawn = drawn.withColumn("range_no", F.floor(F.col("draw") / 2**_DRAW_BITS * F.ceil(F.sqrt("documents"))))
+
+    def drawn(per_source: DataFrame) -> DataFrame:
+        rows = _join_source(sizes, per_source).withColumn("draw", _draw(F.col("doc_id"), seed))
+        return rows.withColumn("range_no", F.floor(F.col("draw") / 2**_DRAW_BITS * F.ceil(F.sqrt("documents"))))
 
     def with_rest_before(rows: DataFrame, order: str) -> DataFrame:
-        summed = rows.groupBy("source", "rest", order).agg(F.sum("size").alias("size"))
+        summed = rows.groupBy("source", "documents", "rest", order).agg(F.sum("size").alias("size"))
         upto = F.sum("size").over(Window.partitionBy("source").orderBy(order))
         return summed.withColumn("rest", F.col("rest") - (upto - F.col("size")))
 
-    edges = with_rest_before(drawn, "range_no").where("rest > 0 AND rest <= size")
-    edges = materialize(edges.select("source", "rest", F.col("range_no").alias("edge")))
-    at_edge = with_rest_before(_join_source(drawn.drop("rest"), edges).where("range_no = edge"), "draw")
+    edges = with_rest_before(drawn(quotas.where("rest > 0")), "range_no").where("rest > 0 AND rest <= size")
+    edges = materialize(edges.select("source", "documents", "rest", F.col("range_no").alias("edge")))
+    at_edge = with_rest_before(drawn(edges).where("range_no = edge"), "draw")
     last_taken = F.max(F.when(2 * F.col("rest") >= F.col("size"), F.col("draw")))
     return at_edge.groupBy("source").agg(F.coalesce(last_taken, F.min("draw") - 1).alias("last_draw"))
 
