@@ -20,6 +20,14 @@ from shelfcast.sources.tables import read_stored, spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# What ``archived_pages`` returns, stated in DuckDB SQL without any archive.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(strlen(payload) >= 100 AND first_id < page_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS first_id FROM pages)
+"""
+
 
 def _held_out(folds: int = 5, fold: int = 0) -> Column:
     """Whether a document is in the fold that a model does not learn from, so that it can be evaluated there."""

@@ -132,9 +132,11 @@ def near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings
     texts are copies of each other. Repeated rows are repeated in the result, and a null id is never the smallest.
     """
     hashed = materialize(docs.select("doc_id", fingerprint("text", settings).alias("fingerprint")))
-    copies = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
+    copies = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    copies = materialize(copies)
     roots = connected_components(close_links(copies, settings)).toDF("fingerprint", "root")
-    rooted = materialize(copies.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = copies.join(roots, "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     # Most documents are alone in their group. Leaving those out keeps the last joins small.
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("rows"))
     groups = materialize(groups.where("rows > 1").drop("rows"))

@@ -55,8 +55,8 @@ def test_every_close_fingerprint_shares_a_key(distance):
 def test_links_connect_what_all_close_pairs_would(spark, distance, max_bucket):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(8)]
-    values = [draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))) for _ in range(400)]
-    values = np.array(values, np.uint64).view(np.int64).tolist()
+    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))) for _ in range(400)]
+    values = np.array([draw.choice(centres) ^ flip for flip in flips], np.uint64).view(np.int64).tolist()
     settings = SimHashSettings(max_distance=distance, max_bucket=max_bucket)
     links = close_links(frame(spark, "fingerprint long", zip(values)), settings).collect()
     assert smallest_reachable(values, links) == brute_force(dict(zip(values, values)), distance)
@@ -64,9 +64,11 @@ def test_links_connect_what_all_close_pairs_would(spark, distance, max_bucket):
 
 def test_components_of_chains_and_hubs_spread_over_tasks(spark):
     nodes = random.Random(0).sample(range(-500, 500), 300)
-    links = [*zip(nodes[:120], nodes[1:121]), *((nodes[150], node) for node in nodes[150:250]), *[tuple(nodes[-2:])] * 2]
+    links = [*zip(nodes[:120], nodes[1:121]), *((nodes[150], node) for node in nodes[150:250])]
+    links += [tuple(nodes[-2:])] * 2
     found = connected_components(frame(spark, "a long, b long", [*links, (nodes[260], None)]), links_per_task=60)
-    assert sorted(found.collect()) == sorted(pair for pair in smallest_reachable(nodes, links).items() if len(set(pair)) > 1)
+    expected = [(node, root) for node, root in smallest_reachable(nodes, links).items() if node != root]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_groups_of_odd_and_edited_texts_equal_brute_force(spark):

@@ -1,20 +1,21 @@
 from __future__ import annotations
 
 import gzip
-import hashlib
 import io
 
+import duckdb
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfcast.llm.queries import archived_pages
+from shelfcast.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from shelfcast.llm.warc import WarcSettings, list_archives, read_warc, resolve_revisits, write_warc
 from shelfcast.llm.warc_format import RESPONSE_HEAD, chunked, parse_records, record_bytes, unchunked
 from tests.llm.corpus import ODD_TEXTS, prose, supplied, with_clashes
-from tests.support import data_dir, frame
+from tests.support import assert_same_rows, frame
 
 PAGES = "page_id long, url string, html string"
 MESSAGE = RESPONSE_HEAD + chunked(b"hello world", 4)
+DIGEST_OF_ABC = "sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"
 
 
 def response(name: str, block: bytes, **fields) -> bytes:
@@ -34,7 +35,8 @@ def test_chunked_framing_round_trips(payload, chunk_bytes):
 
 def test_chunk_extensions_and_trailers_are_dropped_and_broken_framing_is_refused():
     assert unchunked(b"A;x=1\r\n0123456789\r\n0\r\nExpires: never\r\n\r\n") == b"0123456789"
-    assert [unchunked(body) for body in (b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"2\r\nab\r\n", b"z\r\n")] == [None] * 5
+    for body in (b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"2\r\nab\r\n", b"z\r\n"):
+        assert unchunked(body) is None
 
 
 def test_folded_fields_in_any_case_are_read():
@@ -73,7 +75,7 @@ def test_segments_meet_across_files_and_every_fault_is_named(spark, tmp_path):
             continuation("headless", 2, two, total),
             response("framing", MESSAGE[:-9]),
             response("digest", MESSAGE, WARC_Payload_Digest="sha1:" + "A" * 32),
-            response("plain", b"HTTP/1.1 200 OK\r\n\r\nabc", WARC_Payload_Digest="sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"),
+            response("plain", b"HTTP/1.1 200 OK\r\n\r\nabc", WARC_Payload_Digest=DIGEST_OF_ABC),
             response("cut", MESSAGE)[:-30],
         ],
         "e.warc.gz": [gzip.compress(response("packed", MESSAGE)), gzip.compress(response("lost", MESSAGE))[:40]],
@@ -97,7 +99,10 @@ def test_an_empty_table_gives_no_archives(spark, tmp_path):
     assert resolve_revisits(read_warc(write_warc(frame(spark, PAGES, []), str(tmp_path)))).isEmpty()
 
 
-def test_the_supplied_pages_come_back(spark):
-    payloads = {row.page_id: row.html.encode() for row in supplied(spark, "pages").collect()}
-    found = archived_pages(spark, data_dir("sf0.01")).select("page_id", "payload_bytes", "payload_digest").collect()
-    assert sorted(found) == sorted((key, len(data), hashlib.sha256(data).hexdigest()) for key, data in payloads.items())
+def test_the_query_matches_its_sql(spark, tmp_path):
+    pages = supplied(spark, "pages")
+    copies = pages.where("page_id % 3 = 0").selectExpr("-1 - page_id as page_id", "url", "if(page_id > 9, html, null)")
+    pages.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
+        assert_same_rows(archived_pages(spark, str(tmp_path)), connection.sql(ARCHIVED_PAGES_SQL).fetchall())
