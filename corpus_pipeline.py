@@ -2,10 +2,14 @@
 
 Each stage takes what the one before it kept. All but the last return the columns that they were given, extra ones
 included, and an empty table stays empty. The data folder also holds ``labels`` and ``benchmark``.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA OUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from shelfcast.llm.pii import fit_pii, redact_pii
 from shelfcast.llm.queries import SOURCE_WEIGHTS, load_toxicity_model
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.toxicity import drop_toxic
+from shelfcast.session import build_session
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import read_stored
 
@@ -64,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the data folder")
+    parser.add_argument("output", help="a new folder for the mix")
+    folders = parser.parse_args()
+    run(build_session(), folders.input).write.parquet(folders.output)
