@@ -160,10 +160,8 @@ def ledger_rows(records: DataFrame) -> DataFrame:
     """
     columns, fields = TABLES["stock_movements"], csv_fields(F.col("record_text"))
     headers = materialize(records.where("record_no = 0").select(*FILE_KEY, fields.alias("header")))
-    texts = {
-        f"{name}_text": F.expr(f"if(malformed, null, nullif(get(fields, int(array_position(header, '{name}')) - 1), ''))")
-        for name in columns
-    }
+    cells = {name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in columns}
+    texts = {f"{name}_text": F.when(~F.col("malformed") & (cell != ""), cell) for name, cell in cells.items()}
     faults = {
         "malformed": F.col("malformed"),
         "unreadable": F.expr(" or ".join(f"{name} is null and {name}_text is not null" for name in columns)),

@@ -34,7 +34,8 @@ def with_demand_class(series: DataFrame) -> DataFrame:
         {"adi": F.try_divide("row_count", "demand_days"), "cv2": F.when(cv2 < 1e-9, 0.0).otherwise(cv2)}
     )
     sparse, variable = F.round("adi", 9) >= SPARSE_INTERVAL, F.round("cv2", 9) >= VARIABLE_CV2
-    classes = {"no_demand": F.expr("largest = 0"), "lumpy": sparse & variable, "intermittent": sparse, "erratic": variable}
+    idle = F.col("demand_days") == 0
+    classes = {"no_demand": idle, "lumpy": sparse & variable, "intermittent": sparse, "erratic": variable}
     return measured.withColumn("demand_class", first_label(classes, "smooth")).drop("largest", "sizes", "mean_size")
 
 

@@ -179,9 +179,8 @@ def forecast_ahead(series: DataFrame, horizon: int, settings: SeriesSettings) ->
     """
     kind = F.col("demand_class")
     route = F.when(kind.isin(*DENSE_CLASSES), "regular").when(kind.isin(*SPARSE_CLASSES), "intermittent")
-    histories = with_demand_class(series).select(
-        "part_id", kind, route.alias("route"), F.col("quantities").alias("history"), F.col("dates").alias("history_dates")
-    )
+    classed = with_demand_class(series).select("part_id", kind, route.alias("route"), "quantities", "dates")
+    histories = classed.withColumnsRenamed({"quantities": "history", "dates": "history_dates"})
     fitted = _with_fit(histories, "fit", 0, horizon, settings).withColumn("last_date", F.array_max("history_dates"))
     return fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
         "part_id",

@@ -110,4 +110,5 @@ def tune_forecast(
     write_document(spark, asdict(search.best.settings), f"{output_dir}/best_settings")
     write_document(spark, search.record(), f"{output_dir}/tuning_record")
     sizes = {name: F.lit(getattr(search, name)).cast("bigint") for name in ("fit_rows", "valid_rows")}
-    return write_table(search.table(spark).where("completed").drop("completed").withColumns(sizes), f"{output_dir}/trials")
+    trials = search.table(spark).where("completed").drop("completed")
+    return write_table(trials.withColumns(sizes), f"{output_dir}/trials")

@@ -80,7 +80,7 @@ def records_of_files(spark: SparkSession, path: str, file_key: Mapping[str, Colu
         F.monotonically_increasing_id().alias("line_id"),
         F.concat(F.lit("\n"), "value").alias("text"),
     )
-    lines = fed.select(*file_key, "split_start", "line_id", F.posexplode(_lines_of(F.col("text"))).alias("place", "line"))
+    lines = fed.select("*", F.posexplode(_lines_of(F.col("text"))).alias("place", "line")).drop("text")
     return _records(lines, list(file_key), ["split_start", "line_id", "place"])
 
 

@@ -71,15 +71,16 @@ def _revised_features(arrived: DataFrame, daily: DataFrame, parts: DataFrame) ->
 def _recent_days(daily: DataFrame) -> DataFrame:
     """Per part, the latest ``days`` that the features of a new day can look back on."""
     day = F.struct(*[name for name in daily.columns if name != "part_id"])
-    return daily.groupBy("part_id").agg(F.slice(F.sort_array(F.collect_list(day), False), 1, WARM_UP_ROWS).alias("days"))
+    latest_first = F.sort_array(F.collect_list(day), asc=False)
+    return daily.groupBy("part_id").agg(F.slice(latest_first, 1, WARM_UP_ROWS).alias("days"))
 
 
 def _known_days(arrived: DataFrame, recent: DataFrame, daily: UpsertTable) -> DataFrame:
     """The arrived days with those that their features need: a part's recent ones, or after a late day all of them."""
     first_days = arrived.groupBy("part_id").agg(F.min("demand_date").alias("since"))
-    touched = materialize(recent.join(first_days, "part_id").withColumn("is_late", F.expr("since <= days[0].demand_date")))
-    late = touched.where("is_late").select("part_id")
-    before = touched.where("not is_late").select("part_id", F.inline("days"))
+    touched, is_late = materialize(recent.join(first_days, "part_id")), F.expr("since <= days[0].demand_date")
+    late = touched.where(is_late).select("part_id")
+    before = touched.where(~is_late).select("part_id", F.inline("days"))
     if late.isEmpty():
         return before.unionByName(arrived)
     in_order = before.unionByName(arrived.join(late, "part_id", "left_anti"))

@@ -118,8 +118,8 @@ def sustained_alerts(
 
     def revise(evaluations: DataFrame, batch: int) -> None:
         arrived = samples.append(evaluations, batch)
-        times = arrived.groupBy(*SERIES_KEY).agg(F.min("sampled_at").alias("oldest"), F.max("sampled_at").alias("newest"))
-        touched = times.join(state.read(before=batch), SERIES_KEY, "left")
+        times = F.min("sampled_at").alias("oldest"), F.max("sampled_at").alias("newest")
+        touched = arrived.groupBy(*SERIES_KEY).agg(*times).join(state.read(before=batch), SERIES_KEY, "left")
         if table.is_new(before=batch):
             changes = spells(arrived).withColumn("withdrawn", F.lit(False))
         else:
@@ -127,8 +127,8 @@ def sustained_alerts(
             late, in_order = touched.where("is_late"), touched.where("not is_late").select(*SERIES_KEY, "open")
             changes = _continued_spells(arrived.join(in_order, SERIES_KEY))
             if not late.isEmpty():
-                replayed = _revised_spells(arrived.join(late, SERIES_KEY, "left_semi"), samples, table.read(before=batch))
-                changes = changes.unionByName(replayed)
+                to_replay = arrived.join(late, SERIES_KEY, "left_semi")
+                changes = changes.unionByName(_revised_spells(to_replay, samples, table.read(before=batch)))
         state.upsert(_next_state(touched, table.upsert(changes, batch)), batch)
 
     run_batches(stream, revise, output_dir, pace)

@@ -48,7 +48,7 @@ def test_records_equal_a_walk_through_each_file(spark, awkward_dir, tmp_path, ta
     folder, files = awkward_dir if tables == "awkward" else data_dir("sf0.01"), defaultdict(str)
     for delivery_id, file_name, _, text in sorted(set(read_table(spark, folder, "delivery_blocks").collect())):
         files[delivery_id, file_name] += text
-    expected = [(*key, at, *record) for key, text in files.items() for at, record in enumerate(records_by_walking(text))]
+    expected = [(*key, at, *record) for key in files for at, record in enumerate(records_by_walking(files[key]))]
     with session_options(spark, AS_IF_LARGE):
         assert_same_rows(land_deliveries(spark, folder, str(tmp_path)), expected)
     assert not validate_deliveries(spark, str(tmp_path)).isEmpty()
@@ -76,7 +76,8 @@ def test_the_audit_is_the_same_on_a_ledger_in_csv(spark, tmp_path):
 
 def test_64_bit_ids_survive_csv(spark, tmp_path):
     (tmp_path / "job_artifacts.csv").write_text(
-        f"artifact_id,site_id,artifact,written_at,body\n{2**53 + 1},{1 - 2**63}.0,a,2024-01-01T00:00,\n{2**63},1e3,b,,\n"
+        "artifact_id,site_id,artifact,written_at,body\n"
+        f"{2**53 + 1},{1 - 2**63}.0,a,2024-01-01T00:00,\n{2**63},1e3,b,,\n"
     )
     rows = read_table(spark, str(tmp_path), "job_artifacts")
     assert_same_rows(rows, [(2**53 + 1, 1 - 2**63, "a", moment(), None), (None, 1000, "b", None, None)])

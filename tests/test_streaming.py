@@ -89,9 +89,9 @@ def test_an_alert_fires_across_a_restart_and_a_late_sample_withdraws_it(spark, t
 )
 def test_after_many_batches_one_in_order_reads_no_history(spark, tmp_path, job, table, history, state):
     def land_batch(at):
-        if table == "metric_samples":
-            return land(tmp_path, table, [(site, "up", moment(minutes=at), float(site * at % 5 == 4)) for site in (0, 1)])
-        return land(tmp_path, table, [("a", day(no), float(no % 9), 0, "regular", no) for no in range(3 * at, 3 * at + 3)])
+        samples = [(site, "up", moment(minutes=at), float(site * at % 5 == 4)) for site in (0, 1)]
+        days = [("a", day(no), float(no % 9), 0, "regular", no) for no in range(3 * at, 3 * at + 3)]
+        land(tmp_path, table, samples if table == "metric_samples" else days)
 
     folder, output = land(tmp_path, "part_master", [part("a", 1)]), tmp_path / "out"
     for at in range(17):
