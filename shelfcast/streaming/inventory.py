@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import pages
 from shelfcast.operators.features import WARM_UP_ROWS, feature_rows
-from shelfcast.operators.keyed import keep_latest, latest_rows
+from shelfcast.operators.keyed import keep_latest, latest_rows, union_all
 from shelfcast.operators.movements import is_usable_movement, movements_to_review
 from shelfcast.operators.panel import PANEL_KEY, daily_demand, demand_series, is_usable_demand, parts_metadata
 from shelfcast.schemas import LINE_NO
@@ -18,6 +18,9 @@ from shelfcast.sources.upserts import BATCH, BatchLog, TimeLog, UpsertTable, sta
 from shelfcast.streaming.runner import Pace, append_unseen, run_batches
 from shelfcast.threads import run_together
 
+# Up to this many parts are named in a filter, which reaches the files and skips the other parts' pages.
+_MOST_NAMED_PARTS = 1000
+
 
 def _lot_records(elements: DataFrame) -> DataFrame:
     return pages.normalize(elements, "stock_records").withColumn("first_seen_at", F.col("snapshot_at"))
@@ -81,10 +84,14 @@ def _known_days(arrived: DataFrame, recent: DataFrame, daily: UpsertTable) -> Da
     touched, is_late = materialize(recent.join(first_days, "part_id")), F.expr("since <= days[0].demand_date")
     late = touched.where(is_late).select("part_id")
     before = touched.where(~is_late).select("part_id", F.inline("days"))
-    if late.isEmpty():
+    named = [row.part_id for row in late.take(_MOST_NAMED_PARTS + 1)]
+    if not named:
         return before.unionByName(arrived)
-    in_order = before.unionByName(arrived.join(late, "part_id", "left_anti"))
-    return materialize(in_order.unionByName(daily.read().join(late, "part_id", "left_semi")))
+    if len(named) <= _MOST_NAMED_PARTS:
+        history = daily.read().where(F.col("part_id").isin(named))
+    else:
+        history = daily.read().join(late, "part_id", "left_semi")
+    return materialize(union_all([before, arrived.join(late, "part_id", "left_anti"), history]))
 
 
 def stream_demand_features(
