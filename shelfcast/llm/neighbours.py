@@ -135,7 +135,8 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     rows, dimension = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     sample = bounded_sample(usable, settings.training_rows, "vec_id").toArrow()["embedding"]
     centroids = min(math.isqrt(rows // settings.rows_per_cell) + 1, settings.max_centroids)
-    codebooks = Codebooks.fit(_matrix(sample, dimension) if rows else np.zeros((1, 2)), centroids, settings.rounds)
+    points = _matrix(sample, dimension) if len(sample) else np.zeros((1, dimension or 2))
+    codebooks = Codebooks.fit(points, centroids, settings.rounds)
 
     def cell(embeddings: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells_of(_matrix(embeddings, codebooks.dimension)))

@@ -52,3 +52,9 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def supplied(spark: SparkSession, table: str, scale: str = "sf0.01") -> DataFrame:
     """A table of one of the supplied data sets."""
     return spark.read.parquet(f"{data_dir(scale)}/{table}.parquet")
+
+
+def plan_steps(rows: DataFrame) -> list[str]:
+    """The shuffles, joins without a key and Python steps in a physical plan."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"\bExchange|Cartesian|NestedLoop|\w*(?:EvalPython|InArrow|InPandas)", plan)

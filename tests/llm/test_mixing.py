@@ -8,7 +8,7 @@ import pytest
 from shelfcast.errors import InputError
 from shelfcast.llm.mixing import Mix, MixSettings, document_sizes, named_weights, repeating_weights, water_fill
 from shelfcast.llm.queries import source_mix
-from tests.llm.corpus import ODD_TEXTS, spaced_words, supplied, with_clashes
+from tests.llm.corpus import ODD_TEXTS, plan_steps, spaced_words, supplied, with_clashes
 from tests.support import AS_IF_LARGE, data_dir, frame, session_options
 
 DOCS = "doc_id long, text string, source string"
@@ -71,6 +71,11 @@ def test_odd_rows_and_a_hot_source_mix_alike_in_any_layout(spark):
     assert set(again.sources.collect()) == set(mix.sources.collect())
 
 
+def test_texts_are_neither_shuffled_nor_sent_to_python(spark):
+    docs = supplied(spark, "documents")
+    assert plan_steps(Mix.plan(document_sizes(docs), repeating_weights((5, 2, 1))).sample(docs)) == []
+
+
 def test_named_weights_leave_out_other_sources(spark):
     docs = frame(spark, DOCS, [(0, "a b", "kept"), (1, "c d", "other")])
     mixed = Mix.plan(document_sizes(docs), named_weights({"kept": 1})).sample(docs)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from shelfcast.llm.pii import estimate_reliabilities, fit_pii, pii_spans, redact_pii
 from shelfcast.llm.pii_labelers import find_candidates
 from shelfcast.llm.queries import personal_data
-from tests.llm.corpus import LONG_WORD, ODD_TEXTS, documents, supplied, with_clashes
+from tests.llm.corpus import LONG_WORD, ODD_TEXTS, documents, plan_steps, supplied, with_clashes
 from tests.support import data_dir
 
 # All names, numbers and credentials in this file are made up for the test.
@@ -80,7 +80,7 @@ def test_personal_data_is_redacted_and_all_else_stays(spark, model):
     texts = [*REDACTED, *HARMLESS, *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts))
     redacted = redact_pii(docs, model)
-    assert redacted.columns == docs.columns
+    assert redacted.columns == docs.columns and plan_steps(redacted) == ["ArrowEvalPython"]
     assert [row.text for row in redacted.collect()] == [REDACTED.get(text, text) for text in texts]
 
 

@@ -10,7 +10,7 @@ from shelfcast.llm.arrays import bounds_of
 from shelfcast.llm.block_max import BlockMaxIndex, SparseRows
 from shelfcast.llm.queries import document_toxicity
 from shelfcast.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, toxicity
-from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, plan_steps, prose, supplied, with_clashes
 from tests.support import data_dir, frame
 
 # Insults made up for the test.
@@ -68,7 +68,7 @@ def test_odd_texts_are_clean_and_keep_their_columns(spark, model):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "wumpus xyzzy"]))
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and [row.text for row in kept.collect()] == ODD_TEXTS
-    assert judged(spark, model, []) == []
+    assert judged(spark, model, []) == [] and plan_steps(kept) == ["ArrowEvalPython"]
 
 
 def test_models_of_no_labels_and_of_one_kind(spark):
