@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 1 << 20
+# The arrays made from this much text stay in the processor's cache.
+PIECE_BYTES = 1 << 18
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

@@ -15,7 +15,6 @@ import pyarrow as pa
 import zstandard
 from pyspark import SparkFiles
 
-from shelfcast.llm.arrays import find_sorted
 from shelfcast.llm.storage import mounted_path, publish_file
 
 PACKETS = "shard int, keys binary, counts binary"
@@ -24,6 +23,44 @@ PACKETS = "shard int, keys binary, counts binary"
 _MOST_MAPPED_SHARDS = 8192
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and the place of each given one among them.
+
+    Sorting values is many times faster than sorting positions, so each position rides in the low bits of its hash.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(hashes, return_inverse=True)
+    is_new, places = np.ones(len(hashes), bool), np.empty_like(order)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.take(np.flatnonzero(is_new)), places
+
+
+def find_hashes(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in ``wanted`` of the values that the sorted ``keys`` hold, and their positions there.
+
+    Hashes lie evenly, so three interpolations land within a few places of a key and touch far fewer pages than a
+    bisection. The rare value that lies further off is bisected after all.
+    """
+    if not len(keys):
+        return np.zeros((2, 0), np.int64)
+    density, targets = len(keys) / max(float(keys[-1] - keys[0]), 2.0**32), wanted.astype(float)
+    places = np.zeros(len(wanted), np.int64)
+    for _ in range(3):
+        places = (places + (targets - keys.take(places)) * density).clip(0, len(keys) - 1).astype(np.int64)
+    window = places - 16
+    places = window.copy()
+    for step in (16, 8, 4, 2, 1):
+        places += step * (keys.take(places + step, mode="clip") <= wanted)
+    outside = np.flatnonzero((places == window) | (places == window + 31))
+    places[outside] = np.searchsorted(keys, wanted[outside])
+    found = np.flatnonzero(keys.take(places, mode="clip") == wanted)
+    return found, places[found].clip(0, len(keys) - 1)
+
+
 @dataclass(frozen=True)
 class HashTable:
     """The shard files in a shared folder. A key whose first count is 1 has the counts in ``once``.
@@ -70,7 +107,7 @@ class HashTable:
                 gaps = np.frombuffer(zstandard.decompress(packed_keys.as_py()), np.uint8).reshape(8, -1).T
                 all_keys += np.cumsum(gaps.ravel().view(np.uint64)).data
                 all_counts += zstandard.decompress(packed_counts.as_py())
-        keys, places = np.unique(np.frombuffer(all_keys, np.uint64), return_inverse=True)
+        keys, places = distinct_hashes(np.frombuffer(all_keys, np.uint64))
         columns = []
         for partial in np.frombuffer(all_counts, np.float32).reshape(-1, len(self.once)).T:
             total = np.rint(np.bincount(places, partial))
@@ -89,14 +126,17 @@ class HashTable:
             self._mapped[shard] = (*keys, counts)
         return self._mapped[shard]
 
-    def look_up(self, wanted: np.ndarray) -> np.ndarray:
-        """The counts of the given keys, one row per kind of count. Unknown keys have zeros."""
-        keys, places = np.unique(wanted, return_inverse=True)
-        result = np.zeros((len(self.once), len(keys)))
+    def look_up(self, wanted: np.ndarray, kinds: int | None = None) -> np.ndarray:
+        """The counts of the given keys, one row for each kind or each of the first ``kinds``. Unknown keys have 0."""
+        keys, places = distinct_hashes(wanted)
+        # Rows 0 and 1 serve all unknown keys and all keys seen once.
+        rows, row_count = [np.array([[0] * len(self.once), self.once])], 2
+        row_of_key = np.zeros(len(keys), np.int64)
         for shard, part in self._by_shard(keys):
             once_keys, repeated_keys, counts = self._arrays(shard)
-            found, at = find_sorted(repeated_keys, keys[part])
-            result[:, part.start + found] = counts[at].T
-            rest = part.start + np.flatnonzero(result[0, part] == 0)
-            result[:, rest[find_sorted(once_keys, keys[rest])[0]]] = np.array(self.once)[:, None]
-        return result.take(places, axis=1)
+            found, at = find_hashes(repeated_keys, keys[part])
+            row_of_key[part.start + found] = np.arange(row_count, row_count := row_count + len(found))
+            rows.append(counts.take(at, axis=0))
+            rest = part.start + np.flatnonzero(row_of_key[part] == 0)
+            row_of_key[rest[find_hashes(once_keys, keys[rest])[0]]] = 1
+        return np.concatenate(rows).T[:kinds].astype(float, order="C").take(row_of_key.take(places), axis=1)

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.llm.arrays import bounds_of, over_texts, pieces, ranges, readable, struct_of
-from shelfcast.llm.hash_tables import PACKETS, HashTable
+from shelfcast.llm.arrays import bounds_of, over_texts, pieces, readable, struct_of
+from shelfcast.llm.hash_tables import PACKETS, HashTable, distinct_hashes
 from shelfcast.llm.storage import mounted_path
 from shelfcast.llm.words import Words, combine
 from shelfcast.sources.folders import scratch_folder
@@ -76,15 +76,19 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
 
     A text's slots are a start mark, which stands for all that comes before it, its words and an end mark.
     """
-    words = Words.between_spaces(texts)
-    bounds = bounds_of(words.counts + 2)
-    tokens = np.full(bounds[-1], _END)
-    tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
-    grams = []
-    for _ in range(order):
-        grams.append(combine(np.roll(grams[-1], 1), tokens) if grams else tokens)
-        grams[-1][bounds[:-1]] = _START
-    return grams, bounds[:-1]
+    parts, slots = [], []
+    for words in map(Words.between_spaces, pieces(texts)):
+        slots.append(words.counts + 2)
+        bounds = bounds_of(slots[-1])
+        is_word, tokens = np.ones(bounds[-1], bool), np.full(bounds[-1], _END)
+        is_word[bounds[:-1]] = is_word[bounds[1:] - 1] = False
+        tokens[is_word] = words.hashes()
+        grams = []
+        for _ in range(order):
+            grams.append(combine(np.roll(grams[-1], 1), tokens) if grams else tokens)
+            grams[-1][bounds[:-1]] = _START
+        parts.append(grams)
+    return list(map(np.concatenate, zip(*parts))), bounds_of(np.concatenate(slots))[:-1]
 
 
 @dataclass(frozen=True)
@@ -136,11 +140,11 @@ def _partial_counts(texts: pa.Array, length: int, above: HashTable | None) -> tu
         keys, occurrences = np.unique(grams[-1], return_counts=True)
         return keys, occurrences.astype(np.float32)[:, None]
 
-    longer = above.look_up(grams[-1])
+    longer = above.look_up(grams[-1], kinds=2)
     share, adjusted = 1 / np.maximum(longer[0], 1), np.roll(_adjusted(longer), -1)
     share[starts] = 0
     next_share, kind = np.roll(share, -1), np.minimum(adjusted, 3)
-    keys, places = np.unique(grams[-2], return_inverse=True)
+    keys, places = distinct_hashes(grams[-2])
     counts = np.zeros((len(keys), len(_ONCE)), np.float32)
     for column, weights in enumerate((None, share, next_share * adjusted)):
         counts[:, column] = np.bincount(places, weights)

@@ -75,12 +75,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: the sum of the hashes of its eight-byte chunks and their places."""
-        chunks = (self.ends - self.starts + 7) >> 3
-        at = ranges(self.starts, chunks, step=8)
-        left = np.repeat(self.ends, chunks) - at
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        hashed = combine(left.view(np.uint64), eight_bytes[at] & _FIRST_BYTES[np.minimum(left, 8)])
-        return np.diff(np.cumsum(hashed)[left <= 8], prepend=np.uint64(0))
+
+        def chunk_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return combine(left.view(np.uint64), eight_bytes[at] & _FIRST_BYTES.take(left, mode="clip"))
+
+        lengths = self.ends - self.starts
+        hashes, long = chunk_hashes(self.starts, lengths), np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) >> 3
+        at = ranges(self.starts[long] + 8, further, step=8)
+        rest = chunk_hashes(at, np.repeat(self.ends[long], further) - at)
+        hashes[long] += np.add.reduceat(rest, bounds_of(further)[:-1])
+        return hashes
 
     def run_starts(self, length: int) -> np.ndarray:
         """The words at which ``length`` consecutive words of one text start."""

@@ -3,9 +3,13 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from shelfcast.llm.hash_tables import distinct_hashes, find_hashes
 from shelfcast.llm.kneser_ney import NgramSettings, fit_ngrams, perplexity
 from shelfcast.llm.queries import document_perplexity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced_words, supplied, with_clashes
@@ -51,6 +55,15 @@ class Textbook:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
 
 
+@given(*[st.lists(st.integers(0, 200) | st.integers(0, 2**64 - 1), max_size=150)] * 2)
+def test_hashes_are_sorted_and_found_however_unevenly_they_lie(stored, wanted):
+    keys, places = distinct_hashes(np.array(stored, np.uint64))
+    assert keys.tolist() == sorted(set(stored)) and keys[places].tolist() == stored
+    keys = np.union1d(keys, np.arange(50, 150, dtype=np.uint64))
+    found, at = find_hashes(keys, np.array(stored + wanted, np.uint64))
+    assert dict(zip(found, keys[at])) == {place: key for place, key in enumerate(stored + wanted) if key in keys.tolist()}
+
+
 def test_the_textbook_model_is_a_distribution():
     texts = [prose(seed, 30, vocabulary=40) for seed in range(30)]
     model, vocabulary = Textbook(texts, 3), {word for text in texts for word in text.split()} | {END, " unknown"}
