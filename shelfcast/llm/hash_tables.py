@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import SparkFiles
 
-from shelfcast.llm.storage import mounted_path, publish_file
+from shelfcast.llm.arrays import find_sorted
+from shelfcast.llm.storage import mounted_path, open_file, publish_file
 
 PACKETS = "shard int, keys binary, counts binary"
 
 # The operating system limits the mappings of a process.
 _MOST_MAPPED_SHARDS = 8192
+_WORTH_INTERPOLATING = 100
 
 
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +47,8 @@ def find_hashes(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     Hashes lie evenly, so three interpolations land within a few places of a key and touch far fewer pages than a
     bisection. The rare value that lies further off is bisected after all.
     """
-    if not len(keys):
-        return np.zeros((2, 0), np.int64)
+    if min(len(keys), len(wanted)) < _WORTH_INTERPOLATING:
+        return find_sorted(keys, wanted)
     density, targets = len(keys) / max(float(keys[-1] - keys[0]), 2.0**32), wanted.astype(float)
     places = np.zeros(len(wanted), np.int64)
     for _ in range(3):
@@ -66,17 +68,25 @@ class HashTable:
     """The shard files in a shared folder. A key whose first count is 1 has the counts in ``once``.
 
     A file holds the two lengths and the byte width of a count, the keys seen once, the other keys and their counts.
+    Files on a shared mount are mapped in place. Those in another store are mapped from the executor's own disk if
+    Spark has ``copied`` them there, and are otherwise read into memory one at a time.
     """
 
     folder: str
     shards: int
     once: tuple[int, ...]
-    _mapped: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, repr=False, compare=False)
+    copied: bool = False
+    _open: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+    def shard_runs(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards that sorted keys fall into, and the edges between their runs."""
         shards = ((keys >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
-        edges = [*np.flatnonzero(np.diff(shards, prepend=-1)).tolist(), len(keys)]
-        return ((int(shards[start]), slice(start, end)) for start, end in pairwise(edges))
+        starts = np.flatnonzero(np.diff(shards, prepend=-1))
+        return shards[starts], np.append(starts, len(keys))
+
+    def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+        shards, edges = self.shard_runs(keys)
+        return zip(shards.tolist(), starmap(slice, pairwise(edges.tolist())))
 
     def pack(self, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Sorted distinct keys and a row of partial counts for each, as one compressed packet per shard."""
@@ -90,15 +100,15 @@ class HashTable:
             packets, pa.schema({"shard": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
         )
 
-    def store(self, shard: int, packets: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-        """Sum the packets of a shard into whole numbers and write its file. Returns the keys and their counts."""
+    def store(self, shard: int, packets: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, int]:
+        """Sum the packets of a shard into whole numbers and write its file. Returns keys, counts and file size."""
         keys, counts = self._sum(packets)
         is_once = counts[:, 0] == 1
         header = np.array([is_once.sum(), len(keys) - is_once.sum(), counts.itemsize], np.uint64)
         with publish_file(f"{self.folder}/{shard}.bin") as file:
             for array in (header, keys[is_once], keys[~is_once], counts[~is_once]):
                 file.write(array.tobytes())
-        return keys, counts
+            return keys, counts, file.tell()
 
     def _sum(self, packets: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         all_keys, all_counts = bytearray(), bytearray()
@@ -115,19 +125,19 @@ class HashTable:
         return keys, np.column_stack(columns)
 
     def _arrays(self, shard: int) -> tuple[np.ndarray, ...]:
-        if shard not in self._mapped:
-            if len(self._mapped) >= _MOST_MAPPED_SHARDS:
-                self._mapped.popitem()
-            folder = mounted_path(self.folder) or SparkFiles.get(self.folder.rpartition("/")[2])
-            with pa.memory_map(f"{folder}/{shard}.bin") as file:
+        if shard not in self._open:
+            local = SparkFiles.get(self.folder.rpartition("/")[2]) if self.copied else mounted_path(self.folder)
+            if len(self._open) >= (_MOST_MAPPED_SHARDS if local else 1):
+                self._open.popitem()
+            with pa.memory_map(f"{local}/{shard}.bin") if local else open_file(f"{self.folder}/{shard}.bin") as file:
                 once, repeated, width = np.frombuffer(file.read(24), np.uint64).tolist()
                 keys = [np.frombuffer(file.read_buffer(8 * length), np.uint64) for length in (once, repeated)]
-                counts = np.frombuffer(file.read_buffer(), f"u{width}").reshape(-1, len(self.once))
-            self._mapped[shard] = (*keys, counts)
-        return self._mapped[shard]
+                counts = np.frombuffer(file.read_buffer(repeated * len(self.once) * width), f"u{width}")
+            self._open[shard] = (*keys, counts.reshape(-1, len(self.once)))
+        return self._open[shard]
 
-    def look_up(self, wanted: np.ndarray, kinds: int | None = None) -> np.ndarray:
-        """The counts of the given keys, one row for each kind or each of the first ``kinds``. Unknown keys have 0."""
+    def look_up(self, wanted: np.ndarray) -> np.ndarray:
+        """The counts of the given keys, one row for each kind of count. Unknown keys have zeros."""
         keys, places = distinct_hashes(wanted)
         # Rows 0 and 1 serve all unknown keys and all keys seen once.
         rows, row_count = [np.array([[0] * len(self.once), self.once])], 2
@@ -139,4 +149,4 @@ class HashTable:
             rows.append(counts.take(at, axis=0))
             rest = part.start + np.flatnonzero(row_of_key[part] == 0)
             row_of_key[rest[find_hashes(once_keys, keys[rest])[0]]] = 1
-        return np.concatenate(rows).T[:kinds].astype(float, order="C").take(row_of_key.take(places), axis=1)
+        return np.concatenate(rows).T.astype(float, order="C").take(row_of_key.take(places), axis=1)

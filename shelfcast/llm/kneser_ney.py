@@ -8,21 +8,24 @@ all. Every statistic is then a plain sum by n-gram hash, and no context, however
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.llm.arrays import bounds_of, over_texts, pieces, readable, struct_of
 from shelfcast.llm.hash_tables import PACKETS, HashTable, distinct_hashes
+from shelfcast.llm.lookups import LookUp, TextPass, run_mapped, run_routed
 from shelfcast.llm.storage import mounted_path
 from shelfcast.llm.words import Words, combine
-from shelfcast.sources.folders import scratch_folder
+from shelfcast.sources.files import read_document, write_document
+from shelfcast.sources.folders import exists, make_folder, scratch_folder
 
 _START, _END = np.uint64(1), np.uint64(2)
 _BYTES_PER_TOKEN = 6
@@ -40,11 +43,12 @@ _SCORES = "n_tokens long, n_known long, log10_probability double, perplexity dou
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """Nothing is pruned. The two sizes only bound what a task holds at a time."""
+    """Nothing is pruned. The sizes only bound what a task holds or maps, and change no score."""
 
     order: int = 3
     shard_tokens: int = 1_500_000
     piece_bytes: int = 4 << 20
+    max_mapped_bytes: int = 16 << 30
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,7 @@ class NgramOrder:
     """The n-grams of one length. ``tally`` counts those with an adjusted count of 1, 2, 3, 4 and more."""
 
     table: HashTable
+    stored_bytes: int
     occurrences: int
     adjusted_total: int
     tally: tuple[int, ...]
@@ -96,14 +101,20 @@ class NgramModel:
     """The orders from single tokens up."""
 
     orders: tuple[NgramOrder, ...]
+    settings: NgramSettings
+
+    @property
+    def fits_a_machine(self) -> bool:
+        """Whether every task may map all tables."""
+        return sum(order.stored_bytes for order in self.orders) <= self.settings.max_mapped_bytes
 
     @property
     def train_tokens(self) -> int:
         """The number of tokens that the model has counted, end marks included."""
         return self.orders[0].occurrences
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The fields that ``perplexity`` describes."""
+    def score(self, texts: pa.Array, look_ups: Sequence[LookUp]) -> pa.Array:
+        """The fields that ``perplexity`` describes, given a way to look n-grams up for each order."""
         grams, starts = _ngrams(texts, len(self.orders))
         words = self.orders[0]
         outcomes = sum(words.tally) + 1
@@ -114,8 +125,8 @@ class NgramModel:
 
         probability = np.full(len(grams[0]), 1 / outcomes)
         context = np.array([[words.adjusted_total, *words.tally[:2], sum(words.tally[2:])]]).T
-        for order, keys in zip(self.orders, grams):
-            counts, discounts = order.table.look_up(keys), order.discounts
+        for order, look_up, keys in zip(self.orders, look_ups, grams):
+            counts, discounts = look_up(keys), order.discounts
             if order is words:
                 occurrences = counts[0].copy()
             kept = _adjusted(counts) - discounts[np.minimum(_adjusted(counts), 3).astype(int)]
@@ -133,14 +144,14 @@ class NgramModel:
         )
 
 
-def _partial_counts(texts: pa.Array, length: int, above: HashTable | None) -> tuple[np.ndarray, np.ndarray]:
+def _partial_counts(texts: pa.Array, length: int, above: LookUp | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The sorted n-grams of some texts, and what the texts add to the counts of each."""
     grams, starts = _ngrams(texts, length + (above is not None))
     if above is None:
         keys, occurrences = np.unique(grams[-1], return_counts=True)
         return keys, occurrences.astype(np.float32)[:, None]
 
-    longer = above.look_up(grams[-1], kinds=2)
+    longer = above(grams[-1])
     share, adjusted = 1 / np.maximum(longer[0], 1), np.roll(_adjusted(longer), -1)
     share[starts] = 0
     next_share, kind = np.roll(share, -1), np.minimum(adjusted, 3)
@@ -152,49 +163,70 @@ def _partial_counts(texts: pa.Array, length: int, above: HashTable | None) -> tu
     return keys, counts
 
 
-def _count_order(
-    texts: DataFrame, length: int, above: HashTable | None, shards: int, settings: NgramSettings
-) -> NgramOrder:
-    spark = texts.sparkSession
-    table = HashTable(scratch_folder(spark), shards, _ONCE if above else _ONCE[:1])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch.column(0), settings.piece_bytes):
-                yield table.pack(*_partial_counts(piece, length, above))
+def _count_next_order(texts: DataFrame, above: NgramModel, table: HashTable) -> NgramOrder:
+    """Fill a table with the order below those that the model has so far."""
+    length = above.settings.order - len(above.orders)
+    longer = replace(above, orders=above.orders[:1])
 
     def store(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = table.store(TaskContext.get().partitionId(), packets)
+        keys, counts, size = table.store(TaskContext.get().partitionId(), packets)
         counts = counts[keys != _START].T
         tally = np.bincount(np.minimum(_adjusted(counts), 5).astype(int), minlength=6)[1:].tolist()
-        yield pa.record_batch({"totals": [[int(counts[0].sum()), int(_adjusted(counts).sum()), *tally]]})
-
-    packets = texts.mapInArrow(count, PACKETS).repartitionById(shards, "shard")
-    summaries = packets.mapInArrow(store, "totals array<long>").rdd
-    occurrences, adjusted_total, *tally = np.sum([row.totals for row in summaries.collect()], axis=0).tolist()
+        yield pa.record_batch({"totals": [[size, int(counts[0].sum()), int(_adjusted(counts).sum()), *tally]]})
+
+    count = TextPass(
+        [order.table for order in longer.orders],
+        lambda piece: _ngrams(piece, length + 1)[0][-1:],
+        lambda rows, look_ups: table.pack(*_partial_counts(rows["text"], length, *look_ups)),
+        PACKETS,
+        above.settings.piece_bytes,
+    )
+    packets = (run_mapped if longer.fits_a_machine else run_routed)(texts, count)
+    by_shard = packets.repartitionById(table.shards, "shard").mapInArrow(store, "totals array<long>")
+    totals = by_shard.select(F.posexplode("totals")).groupBy("pos").sum("col").rdd
+    size, occurrences, adjusted_total, *tally = (total for _, total in sorted(totals.collect()))
     # The packets are as large as the table, and would otherwise stay on disk until the next garbage collection.
-    summaries.cleanShuffleDependencies(blocking=True)
-    if not mounted_path(table.folder):
-        spark.sparkContext.addFile(table.folder, recursive=True)
-    return NgramOrder(table, occurrences, adjusted_total, tuple(tally))
+    totals.cleanShuffleDependencies(blocking=True)
+    return NgramOrder(table, size, occurrences, adjusted_total, tuple(tally))
 
 
-def fit_ngrams(docs: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
+def _within_reach(spark: SparkSession, order: NgramOrder, settings: NgramSettings) -> NgramOrder:
+    """Have Spark copy a table to the executors if it is small enough to be mapped whole, but on no shared mount."""
+    if mounted_path(order.table.folder) or order.stored_bytes > settings.max_mapped_bytes:
+        return order
+    spark.sparkContext.addFile(order.table.folder, recursive=True)
+    return replace(order, table=replace(order.table, copied=True))
+
+
+def fit_ngrams(docs: DataFrame, settings: NgramSettings = NgramSettings(), folder: str | None = None) -> NgramModel:
     """Count every n-gram in the ``text`` of all rows, repeated ones included. A null text is an empty one.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. The tables
-    lie under ``spark.checkpoint.dir`` until the application ends. On a shared mount tasks map them in place; from any
-    other store Spark first copies them to each executor.
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. The model is
+    kept in a new shared ``folder``, or else under ``spark.checkpoint.dir`` until the application ends.
     """
-    if settings.order < 1:
-        raise InputError("the order must be at least 1")
-    texts = docs.select(readable("text").alias("text"))
+    spark, texts = docs.sparkSession, docs.select(readable("text").alias("text"))
+    if settings.order < 1 or folder and exists(spark, folder):
+        raise InputError("the order must be at least 1, and the folder must be new")
+    folder = folder or scratch_folder(spark)
     size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_TOKEN)).first()[0] or 1
     shards = math.ceil(size / _BYTES_PER_TOKEN / settings.shard_tokens)
-    orders: list[NgramOrder] = []
-    for length in range(settings.order, 0, -1):
-        orders.insert(0, _count_order(texts, length, orders[0].table if orders else None, shards, settings))
-    return NgramModel(tuple(orders))
+
+    model, described = NgramModel((), settings), []
+    while len(model.orders) < settings.order:
+        place = [make_folder(spark, f"{folder}/{uuid.uuid4().hex}"), shards, _ONCE if model.orders else _ONCE[:1]]
+        order = _count_next_order(texts, model, HashTable(*place))
+        described.insert(0, vars(order) | {"table": place})
+        model = NgramModel((_within_reach(spark, order, settings), *model.orders), settings)
+    write_document(spark, {"settings": asdict(settings), "orders": described}, f"{folder}/model")
+    return model
+
+
+def load_ngrams(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that ``fit_ngrams`` has left in a folder."""
+    stored = read_document(spark, f"{folder}/model")
+    settings = NgramSettings(**stored["settings"])
+    orders = (NgramOrder(**order | {"table": HashTable(*order["table"])}) for order in stored["orders"])
+    return NgramModel(tuple(_within_reach(spark, order, settings) for order in orders), settings)
 
 
 def perplexity(model: NgramModel, text: Column | str) -> Column:
@@ -203,4 +235,21 @@ def perplexity(model: NgramModel, text: Column | str) -> Column:
     ``unigram_log10_probability`` is the add-one baseline. All unknown words count as one more word of the vocabulary.
     A null or empty text is its end mark alone. A model fitted on no rows gives every text probability 1.
     """
-    return over_texts(model.score, _SCORES, text, 2 << 20)
+    if not model.fits_a_machine:
+        raise InputError("the model is larger than max_mapped_bytes; use score_documents")
+    look_ups = [order.table.look_up for order in model.orders]
+    return over_texts(lambda texts: model.score(texts, look_ups), _SCORES, text, model.settings.piece_bytes // 2)
+
+
+def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """Each row's ``doc_id`` with the fields of ``perplexity`` for its ``text``, under a model of any size."""
+    if model.fits_a_machine:
+        return docs.select("doc_id", perplexity(model, "text").alias("scores")).select("doc_id", "scores.*")
+
+    def score(rows: pa.RecordBatch, look_ups: Sequence[LookUp]) -> pa.RecordBatch:
+        scores = pa.RecordBatch.from_struct_array(model.score(rows["text"], look_ups))
+        return scores.add_column(0, "doc_id", rows["doc_id"])
+
+    tables, returns = [order.table for order in model.orders], f"doc_id long, {_SCORES}"
+    work = TextPass(tables, lambda piece: _ngrams(piece, len(tables))[0], score, returns, model.settings.piece_bytes)
+    return run_routed(docs.select(F.col("doc_id").cast("long"), readable("text").alias("text")), work)

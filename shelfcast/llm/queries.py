@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import contamination
-from shelfcast.llm.kneser_ney import fit_ngrams, perplexity
+from shelfcast.llm.kneser_ney import fit_ngrams, score_documents
 from shelfcast.llm.language import UNDETERMINED, fit_languages, identify_language
 from shelfcast.llm.mixing import Mix, document_sizes, repeating_weights
 from shelfcast.llm.neighbours import build_index, search
@@ -99,15 +99,15 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of the corpus, and under the add-one baseline."""
     docs, held_out = _documents(spark, data_dir), _held_out(folds=7, fold=2)
     model = fit_ngrams(docs.where(~held_out))
-    return docs.select("doc_id", held_out, perplexity(model, "text").alias("scored")).select(
+    return score_documents(docs, model).select(
         "doc_id",
-        "held_out",
-        "scored.n_tokens",
-        "scored.n_known",
+        held_out,
+        "n_tokens",
+        "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        F.col("scored.unigram_log10_probability").alias("base_score"),
-        F.col("scored.log10_probability").alias("score"),
-        "scored.perplexity",
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
     )
 
 

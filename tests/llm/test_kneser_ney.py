@@ -2,18 +2,20 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfcast.errors import InputError
+from shelfcast.llm import hash_tables, kneser_ney
 from shelfcast.llm.hash_tables import distinct_hashes, find_hashes
-from shelfcast.llm.kneser_ney import NgramSettings, fit_ngrams, perplexity
+from shelfcast.llm.kneser_ney import NgramSettings, fit_ngrams, load_ngrams, perplexity, score_documents
 from shelfcast.llm.queries import document_perplexity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced_words, supplied, with_clashes
-from tests.support import data_dir
+from tests.support import assert_same_rows, data_dir
 
 START, END = " start", " end"
 
@@ -60,8 +62,9 @@ def test_hashes_are_sorted_and_found_however_unevenly_they_lie(stored, wanted):
     keys, places = distinct_hashes(np.array(stored, np.uint64))
     assert keys.tolist() == sorted(set(stored)) and keys[places].tolist() == stored
     keys = np.union1d(keys, np.arange(50, 150, dtype=np.uint64))
-    found, at = find_hashes(keys, np.array(stored + wanted, np.uint64))
-    assert dict(zip(found, keys[at])) == {place: key for place, key in enumerate(stored + wanted) if key in keys.tolist()}
+    asked = [*stored, *wanted, *range(100)]
+    found, at = find_hashes(keys, np.array(asked, np.uint64))
+    assert dict(zip(found, keys[at])) == {place: key for place, key in enumerate(asked) if key in keys.tolist()}
 
 
 def test_the_textbook_model_is_a_distribution():
@@ -83,6 +86,34 @@ def test_scores_equal_the_textbook_model_across_pieces_and_shards(spark, order):
     assert all(each.perplexity == pytest.approx(10 ** (-each.log10_probability / each.n_tokens)) for each in scored)
 
 
+def test_a_model_too_large_to_map_is_counted_and_scores_alike(spark, tmp_path):
+    docs = documents(spark, [prose(seed % 50, seed, vocabulary=200) for seed in range(90)] + ODD_TEXTS[:6])
+    settings = NgramSettings(shard_tokens=1000, piece_bytes=5000, max_mapped_bytes=0)
+    fit_ngrams(docs, settings, f"{tmp_path}/model")
+    large = load_ngrams(spark, f"{tmp_path}/model")
+    assert_same_rows(score_documents(with_clashes(docs), large), score_documents(docs, fit_ngrams(docs)))
+    assert score_documents(documents(spark, []), large).isEmpty()
+    with pytest.raises(InputError):
+        perplexity(large, "text")
+    with pytest.raises(InputError):
+        fit_ngrams(docs, settings, f"{tmp_path}/model")
+
+
+def test_tables_on_no_shared_mount_are_copied_or_read(spark, monkeypatch):
+    docs, settings = documents(spark, [prose(0, 300)]), NgramSettings(order=2, shard_tokens=100)
+    mounted = fit_ngrams(docs, settings)
+    monkeypatch.setattr(kneser_ney, "mounted_path", lambda address: None)
+    copied = fit_ngrams(docs, settings)
+    assert all(order.table.copied for order in copied.orders)
+    assert_same_rows(score_documents(docs, copied), score_documents(docs, mounted))
+
+    table = mounted.orders[0].table
+    keys = np.concatenate([keys for shard in range(table.shards) for keys in table._arrays(shard)[:2]])
+    expected = table.look_up(keys)
+    monkeypatch.setattr(hash_tables, "mounted_path", lambda address: None)
+    assert (replace(table).look_up(keys) == expected).all() and expected[0].all()
+
+
 def test_tables_are_mapped_and_not_copied(spark):
     table = fit_ngrams(documents(spark, ["a b a b c"]), NgramSettings(order=2, shard_tokens=1)).orders[0].table
     arrays = [array for shard in range(table.shards) for array in table._arrays(shard)]
@@ -91,12 +122,13 @@ def test_tables_are_mapped_and_not_copied(spark):
 
 def test_empty_tables(spark):
     model = fit_ngrams(documents(spark, []))
-    assert model.train_tokens == 0 and list(model.score(pa.array(["a b"]))[0].as_py().values()) == [3, 0, 0, 1, 0]
+    assert model.train_tokens == 0 and score_documents(documents(spark, ["a b"]), model).first() == (0, 3, 0, 0, 1, 0)
     assert documents(spark, []).select(perplexity(model, "text")).isEmpty()
 
 
 def test_the_query_on_the_supplied_documents(spark):
-    rows = document_perplexity(spark, data_dir("sf0.001")).join(supplied(spark, "documents", "sf0.001"), "doc_id").collect()
+    docs = supplied(spark, "documents", "sf0.001")
+    rows = document_perplexity(spark, data_dir("sf0.001")).join(docs, "doc_id").collect()
     training = [row.text for row in rows if not row.held_out]
     counts, model = Counter(token for text in training for token in (*spaced_words(text), END)), Textbook(training, 3)
     for row in rows:
