@@ -96,7 +96,7 @@ _IS_VALID: dict[str, Callable[[str], bool]] = {
 STRICT_PATTERNS = {
     "email": "[A-Za-z0-9._%+-]+" + _MAIL_DOMAIN,
     "ip": _DOTTED_QUAD,
-    "card": r"[0-9](?:[ -]?[0-9])+",
+    "card": r"[0-9](?:[ -]?[0-9]){11,}",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE_PATTERNS = {
