@@ -6,7 +6,6 @@ trees of depth five that is one of 32 cases, so the shares are tabulated once an
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -19,17 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.boosting import DemandModel
+from shelfcast.operators.histogram_trees import UNSPLIT, Tree
 from shelfcast.operators.panel import PANEL_KEY
 
 # The module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 _PREFIX = "from_"
 
 
 class _Node(NamedTuple):
-    """A split, or a leaf with its weighted ``value``."""
+    """A split, or a leaf with its ``value``."""
 
     feature: int | None
     threshold: float
@@ -40,21 +39,14 @@ class _Node(NamedTuple):
 _Tree = dict[int, _Node]
 
 
-def _trees(model: DemandModel) -> list[_Tree]:
-    """The trees of a model, from the description in which MLlib lists their nodes depth first."""
-    listed = iter(_NODE.findall(model.ensemble.toDebugString))
-    trees = []
-    for weight in model.ensemble.treeWeights:
-        tree, pending = {}, [1]
-        while pending:
-            number, (feature, threshold, value) = pending.pop(), next(listed)
-            if feature:
-                tree[number] = _Node(int(feature), float(threshold), 0.0)
-                pending += [2 * number + 1, 2 * number]
-            else:
-                tree[number] = _Node(None, 0.0, weight * float(value))
-        trees.append(tree)
-    return trees
+def _pruned(tree: Tree, node: int = 1, number: int = 1) -> _Tree:
+    """The nodes from ``node`` down, numbered from ``number``, without those that split nothing off."""
+    if node >= len(tree.values):
+        return {number: _Node(None, 0.0, float(tree.values[node - len(tree.values)]))}
+    if tree.thresholds[node] == UNSPLIT:
+        return _pruned(tree, 2 * node, number)
+    split = _Node(int(tree.features[node]), float(tree.thresholds[node]), 0.0)
+    return {number: split} | _pruned(tree, 2 * node, 2 * number) | _pruned(tree, 2 * node + 1, 2 * number + 1)
 
 
 def _numeric_rows(model: DemandModel, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +124,7 @@ def shapley_values(model: DemandModel, train: DataFrame, rows: DataFrame) -> Dat
     The base is the mean prediction over ``train``. An absent input is averaged over the branches of a split by
     their training rows.
     """
-    trees, width, offset = _trees(model), len(model.inputs.features), model.inputs.mean_demand
+    trees, width, offset = [*map(_pruned, model.trees)], len(model.inputs.features), model.inputs.mean_demand
     reached = _rows_per_node(model, trees, train)
     base = offset + sum(
         node.value * counts[number] / counts[1] for tree, counts in zip(trees, reached) for number, node in tree.items()

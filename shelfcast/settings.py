@@ -68,8 +68,9 @@ class SeriesSettings:
 class TreeSettings:
     """The boosted-tree model shared by all series.
 
-    A fit runs in one task per ``rows_per_task`` training rows. MLlib draws its samples task by task, so the same
-    value gives the same model on any cluster.
+    Up to ``staggered_trees`` trees grow at once, one level apart, and share their passes over the rows. With 1, each
+    tree starts only after the last is finished. The edges of the bins come from about ``bin_sample_rows`` rows; splits
+    and leaves from all. A task holds at most about ``rows_per_task`` rows, which has no effect on the model.
     """
 
     trees: int = 200
@@ -79,11 +80,16 @@ class TreeSettings:
     row_fraction: float = 0.8
     column_fraction: float = 0.8
     seed: int = 42
-    rows_per_task: int = 32_768
+    staggered_trees: int = 6
+    bin_sample_rows: int = 100_000
+    rows_per_task: int = 2_000_000
 
     def __post_init__(self) -> None:
         _require(self.trees >= 1 and self.num_leaves >= 2, "a model needs at least one tree of two leaves")
         _require(0 < self.learning_rate <= 1, "learning_rate must be positive and at most 1")
+        _require(0 < self.row_fraction <= 1 and 0 < self.column_fraction <= 1, "fractions must be above 0, up to 1")
+        _require(self.staggered_trees >= 1, "staggered_trees must be at least 1")
+        _require(self.bin_sample_rows >= 1000, "bin_sample_rows must be at least 1000")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
@@ -92,15 +93,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _enable_checkpoints(spark: SparkSession) -> None:
+    folder = _checkpoint_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder. Unlike ``materialize``, this keeps partitions and order."""
-    context = rows.sparkSession.sparkContext
-    folder = _checkpoint_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    _enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
+def checkpoint_blocks(blocks: RDD) -> RDD:
+    """Cache the state of an iterative fit, with a copy in the shared folder from which lost partitions are read."""
+    _enable_checkpoints(SparkSession.active())
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them. Lost partitions are recomputed."""
