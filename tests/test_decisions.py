@@ -13,7 +13,7 @@ from shelfcast.jobs.replenishment import plan_replenishment
 from shelfcast.operators.costs import cost_backtest
 from shelfcast.operators.decisions import DecisionRun
 from shelfcast.operators.intervals import calibration_widths_approx
-from shelfcast.operators.policies import require_same_forecasts
+from shelfcast.operators.policies import policy_review, require_same_forecasts
 from shelfcast.operators.reorders import RECOMMENDATION_COLUMNS
 from shelfcast.plans import decisions
 from shelfcast.plans.inputs import CLOSED_FORM
@@ -119,6 +119,35 @@ def test_backtest_costs_by_hand(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "rows, mean, vs_fixed, vs_baseline, warnings",
+    [
+        (1000, 9.0, (2.0, 5.0, 9.0), (10.0, 20.0, 49.0), ""),
+        (
+            999,
+            10.0,
+            (-4.0, 0.0, 9.0),
+            (10.0, 20.0, 50.0),
+            "gain_concentrated_high;large_reduction_high;no_gain_low;no_gain_medium;quantity_increase;small_sample",
+        ),
+    ],
+)
+def test_policy_review_on_either_side_of_its_limits(spark, rows, mean, vs_fixed, vs_baseline, warnings):
+    evaluation = [
+        (scenario, rows, *policy)
+        for scenario, fixed, baseline in zip(("low", "medium", "high"), vs_fixed, vs_baseline)
+        for policy in (
+            ("optimized", mean, 0.0, False),
+            ("fixed", 8.0, fixed, False),
+            ("series", 5.0, baseline, True),
+            ("lag_7", 5.0, 99.0, False),
+        )
+    ]
+    schema = "scenario string, row_count long, policy string, mean_quantity double, reduction_pct double"
+    review = policy_review(frame(spark, f"{schema}, is_best_baseline boolean", evaluation))
+    assert_same_rows(review, [(rows, *vs_fixed[::2], *vs_baseline[::2], 8.0, mean, 12.5 * (mean - 8), warnings)])
+
+
 def test_the_intervals_query_warns_only_of_too_low_a_coverage(spark, awkward_dir, monkeypatch, caplog):
     for least, warns in ((0.0, False), (1.1, True)):
         intervals = IntervalSettings(min_coverage=least, guard_rows=1)
