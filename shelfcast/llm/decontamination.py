@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import find_sorted, over_texts, ranges, readable
 from shelfcast.llm.frequencies import document_frequencies
-from shelfcast.llm.words import Words, combine
+from shelfcast.llm.words import Words
 from shelfcast.operators.keyed import union_all
 from shelfcast.sources.folders import materialize
 
@@ -82,15 +82,6 @@ def align(item: np.ndarray, passage: np.ndarray, needed: float = 0.0) -> tuple[f
     return score / _MATCH, end - _best_cell(item[:item_end][::-1], passage[:end][::-1])[2], end
 
 
-def _grams(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each n-gram starts, and its hash."""
-    starts = words.run_starts(length)
-    grams = hashes[starts]
-    for offset in range(1, length):
-        grams = combine(grams, hashes[starts + offset])
-    return starts, grams
-
-
 @dataclass(frozen=True)
 class _ItemIndex:
     """A block of items: their words, their distinct seeds in hash order, and where each seed stands in them."""
@@ -108,7 +99,7 @@ class _ItemIndex:
     def of(cls, items: pa.Table, settings: LeakSettings) -> _ItemIndex:
         words = Words.alphanumeric(items["text"].combine_chunks())
         hashes = words.hashes()
-        starts, grams = _grams(words, hashes, settings.seed_words)
+        starts, grams = words.grams(hashes, settings.seed_words)
         owners, numbers = words.owners(starts), np.unique(grams, return_inverse=True)[1]
         sharing = np.bincount(np.unique(numbers * len(items) + owners) // max(len(items), 1))[numbers]
         is_template = sharing > settings.template_items
@@ -123,7 +114,7 @@ class _ItemIndex:
 
     def hits(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where seeds start among the words of some documents, and which seeds."""
-        starts, grams = _grams(words, hashes, self.settings.seed_words)
+        starts, grams = words.grams(hashes, self.settings.seed_words)
         likely = np.flatnonzero(self.seed_filter[(grams >> 64 - _FILTER_BITS).view(np.int64)])
         found, seeds = find_sorted(self.seeds, grams[likely])
         return starts[likely[found]], seeds

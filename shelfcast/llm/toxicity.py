@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, find_sorted, over_texts, readable, struct_of
@@ -28,7 +28,10 @@ _JUDGEMENT = (
 )
 _SHOWN_TERMS = 5
 
-# Votes at the base rate, which outweigh neighbours that are few or far.
+# An example is compared with the others by this many of its shingles, of this many words.
+_SKETCH_SHINGLES, _SHINGLE_WORDS = 16, 5
+
+# Votes at the base rate, each as weighty as that of a perfect neighbour. They outweigh neighbours that are few or far.
 _PRIOR_VOTES = 4
 
 
@@ -41,6 +44,8 @@ class ToxicitySettings:
     # A term needs this G statistic, a significance of 0.001, and must be this many times commoner in toxic examples.
     min_association: float = 10.83
     min_lift: float = 12.0
+    # Terms are weighed against the other words of a passage this long. The rest of a long text does not dilute them.
+    passage_words: int = 100
     neighbours: int = 50
     block_size: int = 64
 
@@ -51,15 +56,20 @@ class TfIdf:
 
     terms: np.ndarray
     idf: np.ndarray
+    passage_words: int
 
     def vectors(self, words: Words) -> tuple[SparseRows, np.ndarray]:
-        """Unit vectors with logarithmic term frequencies, and for each entry the position of its term's first use."""
+        """Unit vectors with logarithmic term frequencies, and for each entry the position of its term's first use.
+
+        The words of a passage add to a vector's length in a dimension that no other text shares, which is not stored.
+        Without it, two texts that have a single stray term in common would be as close as texts can be.
+        """
         positions, terms = find_sorted(self.terms, words.hashes())
         owners = words.owners(positions)
         _, first, frequency = np.unique(owners * len(self.terms) + terms, return_index=True, return_counts=True)
         owners, terms = owners[first], terms[first]
         weights = (1 + np.log(frequency)) * self.idf[terms]
-        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        weights /= np.sqrt(np.bincount(owners, weights**2)[owners] + words.counts[owners].clip(max=self.passage_words))
         bounds = bounds_of(np.bincount(owners, minlength=len(words.counts)))
         return SparseRows(bounds, terms, weights), positions[first]
 
@@ -73,13 +83,14 @@ class ToxicityModel:
     doc_ids: np.ndarray
     toxic: np.ndarray
     toxic_share: float
+    prior_weight: float
     neighbours: int
     calibration: tuple[float, float] = (0.0, -np.inf)
 
     def vote(self, examples: np.ndarray, similarities: np.ndarray) -> float:
         """The share of toxic votes, each weighted by one minus its cosine distance."""
-        toxic_votes = similarities @ self.toxic[examples] + _PRIOR_VOTES * self.toxic_share
-        return toxic_votes / (similarities.sum() + _PRIOR_VOTES)
+        toxic_votes = similarities @ self.toxic[examples] + self.prior_weight * self.toxic_share
+        return toxic_votes / (similarities.sum() + self.prior_weight)
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The score and the evidence for each text."""
@@ -109,6 +120,25 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     return labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
 
 
+def _sketches(texts: pa.Array) -> pa.Array:
+    words = Words.alphanumeric(texts)
+    starts, shingles = words.grams(words.hashes(), _SHINGLE_WORDS)
+    per_text = np.split(shingles.view(np.int64), np.searchsorted(starts, words.bounds[1:]))[:-1]
+    return pa.array([np.unique(own)[:_SKETCH_SHINGLES] for own in per_text], pa.list_(pa.int64()))
+
+
+def _independent(examples: DataFrame) -> DataFrame:
+    """The sample without the examples that mostly repeat earlier ones with the same label.
+
+    Edited copies of one toxic text are one piece of evidence. Counted singly, they make all its rare words toxic.
+    """
+    sketched = examples.select("doc_id", "toxic", over_texts(_sketches, "array<long>", "text").alias("shingles"))
+    is_repeat = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("toxic", "shingle"))
+    shingles = sketched.withColumn("shingle", F.explode("shingles")).select("doc_id", is_repeat.alias("is_repeat"))
+    repeats = shingles.groupBy("doc_id").agg(F.avg(F.col("is_repeat").cast("int")).alias("share")).where("share > 0.5")
+    return examples.join(F.broadcast(materialize(repeats.select("doc_id"))), "doc_id", "left_anti")
+
+
 def _distinct_words(texts: pa.Array) -> pa.Array:
     words = Words.alphanumeric(texts)
     hashes = words.hashes().view(np.int64)
@@ -136,10 +166,10 @@ def _select_terms(examples: DataFrame, total: int, toxic: int, settings: Toxicit
     return np.sort(np.array([row.term for row in chosen], np.int64).view(np.uint64))
 
 
-def _weigh_terms(docs: DataFrame, terms: np.ndarray) -> TfIdf:
+def _weigh_terms(docs: DataFrame, terms: np.ndarray, passage_words: int) -> TfIdf:
     """Smoothed inverse document frequencies over all documents, labelled or not."""
     documents, total = document_frequencies(docs, lambda words: find_sorted(terms, words.hashes()), len(terms))
-    return TfIdf(terms, 1 + np.log((1 + total) / (1 + documents)))
+    return TfIdf(terms, 1 + np.log((1 + total) / (1 + documents)), passage_words)
 
 
 def _platt(shares: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -172,12 +202,13 @@ def _calibrate(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Index the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) mark with 1 or otherwise.
 
-    Labels with a null and labels of unknown documents are ignored. Without any example, every text scores 0.
+    Labels with a null and labels of unknown documents are ignored, and exact or edited copies count once. Without any
+    example, every text scores 0.
     """
-    examples = materialize(_sample_examples(docs, labels, settings.max_examples))
+    examples = _independent(materialize(_sample_examples(docs, labels, settings.max_examples)))
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     terms = _select_terms(examples, total, toxic, settings) if toxic else np.zeros(0, np.uint64)
-    tf_idf = _weigh_terms(docs, terms)
+    tf_idf = _weigh_terms(docs, terms, settings.passage_words)
 
     def vectorize(texts: pa.Array) -> pa.Array:
         return tf_idf.vectors(Words.alphanumeric(texts))[0].to_arrow()
@@ -188,7 +219,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     rows = SparseRows.from_arrow(stored["vector"].combine_chunks())
     index = BlockMaxIndex.of(rows, len(terms), settings.block_size)
     doc_ids, marks = stored["doc_id"].to_numpy(), stored["toxic"].to_numpy()
-    return _calibrate(ToxicityModel(tf_idf, index, doc_ids, marks, toxic / max(total, 1), settings.neighbours), vectors)
+    # How close an example is, on average, to another text with the very same terms.
+    perfect = (rows.weights @ rows.weights) / np.count_nonzero(np.diff(rows.bounds)) if len(rows.weights) else 1.0
+    share, prior_weight = toxic / max(total, 1), _PRIOR_VOTES * float(perfect)
+    return _calibrate(ToxicityModel(tf_idf, index, doc_ids, marks, share, prior_weight, settings.neighbours), vectors)
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:

@@ -91,3 +91,11 @@ class Words:
     def run_starts(self, length: int) -> np.ndarray:
         """The words at which ``length`` consecutive words of one text start."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
+
+    def grams(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each n-gram starts, and its hash, from the ``hashes`` of the words."""
+        starts = self.run_starts(length)
+        grams = hashes[starts]
+        for offset in range(1, length):
+            grams = combine(grams, hashes[starts + offset])
+        return starts, grams

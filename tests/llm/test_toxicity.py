@@ -64,6 +64,23 @@ def test_toxic_texts_score_high_and_come_with_evidence(spark, model):
     assert {doc_id for _, doc_id in order} >= {at for at, text in enumerate(TEXTS) if "zork" in text or "quux" in text}
 
 
+def test_edited_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    harmless = prose(7, 80, "hjkvw")
+    copies = [f"{harmless} zork quux {number}" for number in range(30)]
+    marks = [*LABELS, *((len(TEXTS) + at, 1) for at in range(len(copies)))]
+    fitted = fit_toxicity(documents(spark, TEXTS + copies), labels(spark, marks))
+    assert fitted.doc_ids.tolist() == list(range(len(TEXTS) + 1))
+    clean, toxic = judged(spark, fitted, [harmless, copies[-1]])
+    assert clean.terms == [] and clean.score < 0.1 and toxic.score > 0.9
+
+
+def test_a_stray_term_is_weaker_evidence_than_several_and_length_hides_neither(spark, model):
+    filler = "la " * ToxicitySettings().passage_words
+    stray, several, buried = judged(spark, model, [f"{filler}zork", f"{filler}zork quux", f"{filler * 500}zork quux"])
+    assert stray.neighbours[0].similarity < several.neighbours[0].similarity and stray.score < several.score
+    assert buried == several
+
+
 def test_odd_texts_are_clean_and_keep_their_columns(spark, model):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "wumpus xyzzy"]))
     kept = drop_toxic(docs, model)
