@@ -61,17 +61,7 @@ def _with_stockout_risk(rows: DataFrame, stock: str, settings: ReorderSettings)
     return rows.withColumn("stockout_risk", risk).withColumn("risk_level", level)
 
 
-def reorder_recommendations(
-    summary: DataFrame,
-    parts: DataFrame,
-    settings: ReorderSettings = ReorderSettings(),
-    costs: CostSettings = CostSettings(),
-) -> DataFrame:
-    """Safety stock, reorder point, order quantity and stockout risk for each part of a forecast summary.
-
-    A part with doubtful master data still gets its advice, with ``warnings`` that name the doubt. An unknown lead
-    time is taken as one day and unknown stock as none.
-    """
+def _advice(summary: DataFrame, parts: DataFrame, settings: ReorderSettings, costs: CostSettings) -> DataFrame:
     z_score = inventory.service_level_z(settings.service_level)
     mean, lead_days, order_cost = F.col("forecast_mean_daily"), F.col("lead_time_days"), F.lit(float(costs.order_cost))
     safety = inventory.safety_stock(z_score, F.col("demand_std_daily"), lead_days)
@@ -81,7 +71,7 @@ def reorder_recommendations(
         "negative_current_stock": F.expr("current_stock < 0"),
         "non_positive_unit_cost": F.expr("unit_cost is null or unit_cost <= 0"),
     }
-    advice = (
+    return (
         summary.join(parts, "part_id", "left")
         .fillna({"lead_time_days": 1, "current_stock": 0.0})
         .withColumns(
@@ -100,6 +90,20 @@ def reorder_recommendations(
             }
         )
     )
+
+
+def reorder_recommendations(
+    summary: DataFrame,
+    parts: DataFrame,
+    settings: ReorderSettings = ReorderSettings(),
+    costs: CostSettings = CostSettings(),
+) -> DataFrame:
+    """Safety stock, reorder point, order quantity and stockout risk for each part of a forecast summary.
+
+    A part with doubtful master data still gets its advice, with ``warnings`` that name the doubt. An unknown lead
+    time is taken as one day and unknown stock as none.
+    """
+    advice = _advice(summary, parts, settings, costs)
     return _with_stockout_risk(advice, "current_stock", settings).selectExpr(*RECOMMENDATION_COLUMNS)
 
 
@@ -135,20 +139,46 @@ def stock_on_hand(stock: DataFrame) -> DataFrame:
     )
 
 
+def _with_live_stock(advice: DataFrame, on_hand: DataFrame, settings: ReorderSettings) -> DataFrame:
+    rows = advice.join(on_hand, "part_id", "left").fillna(0, ["lot_count", "live_stock"])
+    needs_reorder = F.col("reorder_point") - F.col("live_stock") > NEGLIGIBLE
+    return _with_stockout_risk(rows, "live_stock", settings).withColumn("needs_reorder", needs_reorder)
+
+
 def live_stock_reorders(
     recommendations: DataFrame, on_hand: DataFrame, settings: ReorderSettings = ReorderSettings()
 ) -> DataFrame:
     """The advice rechecked against the stock on hand instead of the catalogue's figure."""
-    rows = recommendations.join(on_hand, "part_id", "left").fillna(0, ["lot_count", "live_stock"])
-    return _with_stockout_risk(rows, "live_stock", settings).selectExpr(
+    return _with_live_stock(recommendations, on_hand, settings).select(
+        "part_id", "lot_count", "live_stock", "reorder_point", "eoq", "stockout_risk", "risk_level", "needs_reorder"
+    )
+
+
+def orders_due(
+    outlook: DataFrame,
+    parts: DataFrame,
+    on_hand: DataFrame,
+    settings: ReorderSettings = ReorderSettings(),
+    costs: CostSettings = CostSettings(),
+) -> DataFrame:
+    """What to order now, from each part's ``forecast_mean_daily`` and ``demand_std_daily`` and its stock on hand.
+
+    A part below its reorder point gets its economic order quantity, or its shortfall if that is more, in whole units.
+    A part without a lot has no stock.
+    """
+    wanted = F.ceil(F.greatest("eoq", F.col("reorder_point") - F.col("live_stock")) - NEGLIGIBLE)
+    return _with_live_stock(_advice(outlook, parts, settings, costs), on_hand, settings).select(
         "part_id",
-        "lot_count",
+        "forecast_mean_daily",
+        "demand_std_daily",
+        "lead_time_days",
         "live_stock",
+        "safety_stock",
         "reorder_point",
-        "eoq",
+        F.when(F.col("needs_reorder"), wanted).otherwise(0).alias("order_quantity"),
         "stockout_risk",
         "risk_level",
-        f"reorder_point - live_stock > {NEGLIGIBLE} as needs_reorder",
+        "warnings",
     )
 
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InputError
 from shelfcast.operators.demand_classes import DENSE_CLASSES, SPARSE_CLASSES, with_demand_class
 from shelfcast.operators.panel import PANEL_KEY
 from shelfcast.operators.smoothing import auto_ets
@@ -172,11 +173,15 @@ def conformal_forecast(
     )
 
 
-def forecast_ahead(series: DataFrame, horizon: int, settings: SeriesSettings) -> DataFrame:
+def forecast_ahead(
+    series: DataFrame, horizon: int, settings: SeriesSettings = SeriesSettings(intermittent_model="croston_sba")
+) -> DataFrame:
     """The days after the end of each series, forecast from all of it by the model for its measured demand class.
 
     Forecasts are floored at 0. A series without demand, or too short for its model, gets the model 'none' and 0.
     """
+    if horizon < 1:
+        raise InputError("the horizon must be at least one day")
     kind = F.col("demand_class")
     route = F.when(kind.isin(*DENSE_CLASSES), "regular").when(kind.isin(*SPARSE_CLASSES), "intermittent")
     classed = with_demand_class(series).select("part_id", kind, route.alias("route"), "quantities", "dates")

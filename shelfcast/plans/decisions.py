@@ -9,11 +9,14 @@ import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import costs, intervals, pages, reorders
+from shelfcast.operators.backtest import history_std
 from shelfcast.operators.decisions import DecisionRun
 from shelfcast.operators.panel import PANEL_KEY
-from shelfcast.plans.inputs import CLOSED_FORM, load_holdout
+from shelfcast.operators.series_forecasts import forecast_ahead
+from shelfcast.plans.inputs import CLOSED_FORM, load_holdout, load_parts, load_series
 from shelfcast.sources.files import write_document
 from shelfcast.sources.folders import materialize, scratch_folder
 from shelfcast.sources.tables import read_table
@@ -115,10 +118,25 @@ def top_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reorders.top_reorders(reorder_recommendations(spark, data_dir))
 
 
+def _stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorders.stock_on_hand(pages.latest_snapshot(read_table(spark, data_dir, "api_pages"), "stock_records"))
+
+
 def live_stock_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advice rechecked against the stock lots of the latest ingested snapshot."""
-    stock = pages.latest_snapshot(read_table(spark, data_dir, "api_pages"), "stock_records")
-    return reorders.live_stock_reorders(reorder_recommendations(spark, data_dir), reorders.stock_on_hand(stock))
+    return reorders.live_stock_reorders(reorder_recommendations(spark, data_dir), _stock_on_hand(spark, data_dir))
+
+
+def reorder_ahead(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """What to order today for every part, from the forecast beyond its whole history and the latest ingested stock.
+
+    No days are held out. The mean forecast over the horizon stands for each day of the lead time, however long.
+    """
+    series = materialize(load_series(spark, data_dir))
+    means = forecast_ahead(series, horizon).groupBy("part_id").agg(F.avg("forecast").alias("forecast_mean_daily"))
+    histories = series.withColumnRenamed("quantities", "history")
+    outlook = means.join(histories.select("part_id", history_std().alias("demand_std_daily")), "part_id")
+    return reorders.orders_due(outlook, load_parts(spark, data_dir), _stock_on_hand(spark, data_dir))
 
 
 def error_by_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:

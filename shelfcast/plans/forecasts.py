@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import InputError
 from shelfcast.operators import accuracy, demand_classes, series_forecasts
 from shelfcast.operators.keyed import union_all
 from shelfcast.operators.panel import PANEL_KEY
@@ -78,10 +77,7 @@ def forecast_ahead(spark: SparkSession, data_dir: str, output_dir: str | None =
     Smooth and erratic demand gets exponential smoothing; intermittent and lumpy demand gets Croston's method with
     its bias corrected.
     """
-    if horizon < 1:
-        raise InputError("the horizon must be at least one day")
-    settings = SeriesSettings(intermittent_model="croston_sba")
-    forecasts = series_forecasts.forecast_ahead(load_series(spark, data_dir), horizon, settings)
+    forecasts = series_forecasts.forecast_ahead(load_series(spark, data_dir), horizon)
     return write_table(forecasts, f"{output_dir or scratch_folder(spark)}/forecasts")
 
 

@@ -14,8 +14,8 @@ from shelfcast.operators.costs import cost_backtest
 from shelfcast.operators.decisions import DecisionRun
 from shelfcast.operators.intervals import calibration_widths_approx
 from shelfcast.operators.policies import policy_review, require_same_forecasts
-from shelfcast.operators.reorders import RECOMMENDATION_COLUMNS
-from shelfcast.plans import decisions
+from shelfcast.operators.reorders import RECOMMENDATION_COLUMNS, orders_due
+from shelfcast.plans import decisions, forecasts
 from shelfcast.plans.inputs import CLOSED_FORM
 from shelfcast.settings import CostSettings, IntervalSettings, PolicySettings
 from shelfcast.sources.files import read_csv, read_document
@@ -162,3 +162,26 @@ def test_the_query_of_approximate_widths_is_near_the_exact_one(spark):
         for query in (decisions.calibration_widths, decisions.calibration_widths_approx)
     )
     assert sketched == pytest.approx(exact, rel=0.1)
+
+
+def test_an_order_is_the_economic_quantity_or_the_shortfall(spark):
+    # Steady demand of 10 a day: sqrt(2 * 3650 * 50 / 36.5) is 100 units, and the reorder point is 10 per day of lead.
+    catalogue = [("low", 5, 73.0), ("far", 30, 73.0), ("enough", 5, 73.0), ("unpriced", 5, None)]
+    parts = frame(spark, "part_id string, lead_time_days long, unit_cost double", catalogue)
+    outlook = parts.selectExpr("part_id", "10d as forecast_mean_daily", "0d as demand_std_daily")
+    lots = [("low", 1, 20.0), ("far", 2, 40.5), ("enough", 1, 50.0), ("unplanned", 1, 3.0)]
+    on_hand = frame(spark, "part_id string, lot_count long, live_stock double", lots)
+    costs = CostSettings(order_cost=50.0, holding_rate=0.5)
+    orders = orders_due(outlook, parts.withColumn("current_stock", F.lit(999.0)), on_hand, costs=costs)
+    expected = [("low", 100), ("far", 260), ("enough", 0), ("unpriced", 50)]
+    assert_same_rows(orders.select("part_id", "order_quantity"), expected)
+
+
+def test_orders_ahead_follow_the_forecast_and_restore_the_reorder_point(spark):
+    folder = data_dir("sf0.01")
+    means = dict(forecasts.forecast_ahead(spark, folder).groupBy("part_id").avg("forecast").collect())
+    orders = decisions.reorder_ahead(spark, folder).collect()
+    assert len(orders) == len(means) and any(row.order_quantity for row in orders)
+    for row in orders:
+        assert row.forecast_mean_daily == pytest.approx(means[row.part_id])
+        assert row.live_stock + row.order_quantity >= row.reorder_point - 1e-6
