@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
-from shelfcast.jobs.audit import audit_movements
+from shelfcast.jobs.audit import audit_delivered_ledger, audit_movements
 from shelfcast.jobs.champions import score_champion
 from shelfcast.jobs.deliveries import land_deliveries, load_demand_deliveries, load_ledger_files, validate_deliveries
 from shelfcast.jobs.ingest import check_tables, ingest_snapshots, land_pages
@@ -79,6 +79,7 @@ COMMANDS = {
     "score-champion": Command(score_champion),
     "plan": Command(plan_replenishment),
     "audit": Command(audit_movements),
+    "audit-deliveries": Command(audit_delivered_ledger),
     "monitor": Command(monitor_models),
     "register": Command(register_champions),
     "retrain": Command(retrain, fault="status = 'failed'"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import GuardError
 from shelfcast.functions.text import sensitive_terms_in
+from shelfcast.jobs.deliveries import load_ledger_files
 from shelfcast.operators import audit_log, movements
 from shelfcast.operators.keyed import union_all
 from shelfcast.settings import Settings
@@ -64,3 +65,18 @@ def audit_movements(
     summary = {"generated_at": started_at.isoformat(), **figures, "audit_log_path": "audit_log"}
     write_document(spark, summary | {"detector": asdict(settings.anomalies)}, f"{output_dir}/security_summary")
     return posture
+
+
+def audit_delivered_ledger(
+    spark: SparkSession, deliveries_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Load the delivered stock movement files and audit them, with the outputs of both jobs in one folder.
+
+    Returns the row of the audit with the ``delivered_records`` and the ``quarantined_records`` among them. The audit
+    never sees the latter, so they say how far its posture can be trusted.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    records = load_ledger_files(spark, deliveries_dir, output_dir)
+    counts = records.selectExpr("count(*) as delivered_records", "count_if(status != 'ok') as quarantined_records")
+    figures = {name: F.lit(count).cast("long") for name, count in counts.first().asDict().items()}
+    return audit_movements(spark, output_dir, output_dir, settings).withColumns(figures)

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from shelfcast.jobs.audit import audit_delivered_ledger
 from shelfcast.jobs.deliveries import land_deliveries, load_ledger_files, validate_deliveries
 from shelfcast.plans.audit import movement_risk
 from shelfcast.sources.files import write_csv
@@ -66,6 +67,13 @@ def test_the_ledger_is_the_same_from_blocks_and_from_files_in_any_time_zone(spar
     assert len(quarantine) == 7 and (1, 8, "8,m8", "malformed") in quarantine
 
 
+def test_the_audit_of_delivered_files_accounts_for_every_record(spark, awkward_dir, tmp_path):
+    (audit,) = audit_delivered_ledger(spark, awkward_dir, str(tmp_path)).collect()
+    assert (audit.delivered_records, audit.quarantined_records) == (len(LEDGER), 7)
+    assert audit.total_events + audit.skipped_events == 4
+    assert spark.read.json(f"{tmp_path}/risk_scores").count() == audit.total_events > 0
+
+
 def test_the_audit_is_the_same_on_a_ledger_in_csv(spark, tmp_path):
     write_csv(read_table(spark, data_dir("sf0.001"), "stock_movements"), f"{tmp_path}/stock_movements.csv")
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "60k"}):
