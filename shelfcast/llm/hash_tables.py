@@ -70,12 +70,16 @@ class HashTable:
     A file holds the two lengths and the byte width of a count, the keys seen once, the other keys and their counts.
     Files on a shared mount are mapped in place. Those in another store are mapped from the executor's own disk if
     Spark has ``copied`` them there, and are otherwise read into memory one at a time.
+
+    If the keys asked for are ``all_known``, one that is not repeated must have been seen once. The keys seen once,
+    which are most of a file, are then never searched.
     """
 
     folder: str
     shards: int
     once: tuple[int, ...]
     copied: bool = False
+    all_known: bool = False
     _open: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def shard_runs(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +145,13 @@ class HashTable:
         keys, places = distinct_hashes(wanted)
         # Rows 0 and 1 serve all unknown keys and all keys seen once.
         rows, row_count = [np.array([[0] * len(self.once), self.once])], 2
-        row_of_key = np.zeros(len(keys), np.int64)
+        row_of_key = np.full(len(keys), self.all_known, np.int64)
         for shard, part in self._by_shard(keys):
             once_keys, repeated_keys, counts = self._arrays(shard)
             found, at = find_hashes(repeated_keys, keys[part])
             row_of_key[part.start + found] = np.arange(row_count, row_count := row_count + len(found))
             rows.append(counts.take(at, axis=0))
-            rest = part.start + np.flatnonzero(row_of_key[part] == 0)
-            row_of_key[rest[find_hashes(once_keys, keys[rest])[0]]] = 1
+            if not self.all_known:
+                rest = part.start + np.flatnonzero(row_of_key[part] == 0)
+                row_of_key[rest[find_hashes(once_keys, keys[rest])[0]]] = 1
         return np.concatenate(rows).T.astype(float, order="C").take(row_of_key.take(places), axis=1)

@@ -175,7 +175,7 @@ def _count_next_order(texts: DataFrame, above: NgramModel, table: HashTable) ->
         yield pa.record_batch({"totals": [[size, int(counts[0].sum()), int(_adjusted(counts).sum()), *tally]]})
 
     count = TextPass(
-        [order.table for order in longer.orders],
+        [replace(order.table, all_known=True) for order in longer.orders],
         lambda piece: _ngrams(piece, length + 1)[0][-1:],
         lambda rows, look_ups: table.pack(*_partial_counts(rows["text"], length, *look_ups)),
         PACKETS,
