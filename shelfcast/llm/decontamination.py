@@ -10,15 +10,17 @@ The join is a broadcast one, so no document is shuffled. A benchmark too large f
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import find_sorted, over_texts, ranges, readable
+from shelfcast.llm.arrays import bounds_of, find_sorted, over_texts, ranges, readable
 from shelfcast.llm.frequencies import document_frequencies
 from shelfcast.llm.words import Words
 from shelfcast.operators.keyed import union_all
@@ -28,6 +30,8 @@ from shelfcast.sources.folders import materialize
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 _FILTER_BITS = 22
+# About this many pairs of a seed in a document and in an item are held at a time.
+_BATCH_PAIRS = 1 << 19
 _MATCH_FIELDS = {
     "item_id": pa.int64(),
     "aligned_words": pa.float64(),
@@ -43,6 +47,7 @@ class LeakSettings:
     """An alignment is worth one word per equal word, less half a word per edit.
 
     It is a leak if that comes to ``min_score`` of the item's words but at least ``min_words``, or to ``enough_words``.
+    A passage that only an item's template ties to it must reach ``min_score``, as a template alone gives nothing away.
     """
 
     min_score: float = 0.5
@@ -53,7 +58,7 @@ class LeakSettings:
     rare_share: float = 1e-4
     rare_documents: int = 20
     common_seeds: int = 4
-    # An n-gram in more items than this is part of a template. It seeds only items that are mostly template.
+    # Text in more items than this is shared. It is the template of items that it makes up less than min_score of.
     template_items: int = 8
     # How many words around its seeds an alignment may take in.
     reach: int = 32
@@ -82,6 +87,41 @@ def align(item: np.ndarray, passage: np.ndarray, needed: float = 0.0) -> tuple[f
     return score / _MATCH, end - _best_cell(item[:item_end][::-1], passage[:end][::-1])[2], end
 
 
+def _align_each(
+    sections: list[np.ndarray], passage: np.ndarray, needed: list[float]
+) -> Iterator[tuple[int, tuple[float, int, int]]]:
+    """The number and the alignment of each section that reaches the worth needed of it.
+
+    Sections that differ only in words which the passage lacks have the same alignment, so it is computed once.
+    """
+    words, lengths = np.concatenate(sections), [len(section) for section in sections]
+    bounds, is_known = bounds_of(lengths), np.zeros(len(words), bool)
+    is_known[find_sorted(np.sort(passage), words)[0]] = True
+    # No alignment beats the best stretch of a section in which every word that the passage has counts as equal.
+    gains = np.where(is_known, _MATCH, max(_MISMATCH, _GAP))
+    totals = np.cumsum(gains) - np.repeat(np.arange(len(sections)) * _MATCH * len(words), lengths)
+    ceilings = np.maximum.reduceat(totals - np.minimum.accumulate(totals - gains), bounds[:-1]) / _MATCH
+    known_words, least, done = words * is_known, min(needed), {}
+    for number in np.flatnonzero(ceilings >= needed).tolist():
+        key = np.trim_zeros(known_words[bounds[number] : bounds[number + 1]]).tobytes()
+        if key not in done:
+            done[key] = align(sections[number], passage, least)
+        if done[key] and done[key][0] >= needed[number]:
+            yield number, done[key]
+
+
+@dataclass(frozen=True)
+class _SeedPairs:
+    """Seeds with their start in a document and in an item. A group of pairs close together begins at each first."""
+
+    seeds: np.ndarray
+    docs: np.ndarray
+    in_doc: np.ndarray
+    items: np.ndarray
+    in_item: np.ndarray
+    firsts: np.ndarray
+
+
 @dataclass(frozen=True)
 class _ItemIndex:
     """A block of items: their words, their distinct seeds in hash order, and where each seed stands in them."""
@@ -90,27 +130,28 @@ class _ItemIndex:
     item_ids: list[int | None]
     item_bounds: np.ndarray
     item_words: np.ndarray
+    # For each word, whether a seed starts there that is not of the item's template.
+    is_own: np.ndarray
     seeds: np.ndarray
     seed_bounds: np.ndarray
     seed_starts: np.ndarray
     seed_filter: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, settings: LeakSettings) -> _ItemIndex:
+    def of(cls, items: pa.Table, shared_grams: np.ndarray, settings: LeakSettings) -> _ItemIndex:
         words = Words.alphanumeric(items["text"].combine_chunks())
         hashes = words.hashes()
         starts, grams = words.grams(hashes, settings.seed_words)
-        owners, numbers = words.owners(starts), np.unique(grams, return_inverse=True)[1]
-        sharing = np.bincount(np.unique(numbers * len(items) + owners) // max(len(items), 1))[numbers]
-        is_template = sharing > settings.template_items
-        own_grams = np.bincount(owners, ~is_template)[owners]
-        kept = np.flatnonzero(~is_template | (own_grams < settings.common_seeds))
-        kept = kept[np.argsort(grams[kept], kind="stable")]
-        seeds, firsts = np.unique(grams[kept], return_index=True)
+        is_shared, is_own = np.isin(grams, shared_grams), np.zeros(len(hashes), bool)
+        covered = np.unique(starts[is_shared, None] + np.arange(settings.seed_words))
+        is_mostly_shared = np.bincount(words.owners(covered), minlength=len(items)) >= settings.min_score * words.counts
+        is_own[starts] = ~is_shared | is_mostly_shared[words.owners(starts)]
+        order = np.argsort(grams, kind="stable")
+        seeds, firsts = np.unique(grams[order], return_index=True)
         seed_filter = np.zeros(1 << _FILTER_BITS, bool)
         seed_filter[seeds >> 64 - _FILTER_BITS] = True
-        item_ids, seed_bounds = items["item_id"].to_pylist(), np.append(firsts, len(kept))
-        return cls(settings, item_ids, words.bounds, hashes, seeds, seed_bounds, starts[kept], seed_filter)
+        item_ids, seed_bounds = items["item_id"].to_pylist(), np.append(firsts, len(order))
+        return cls(settings, item_ids, words.bounds, hashes, is_own, seeds, seed_bounds, starts[order], seed_filter)
 
     def hits(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where seeds start among the words of some documents, and which seeds."""
@@ -119,20 +160,47 @@ class _ItemIndex:
         found, seeds = find_sorted(self.seeds, grams[likely])
         return starts[likely[found]], seeds
 
-    def _seeded_passages(self, words: Words, hashes: np.ndarray, is_rare: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Each group of seeds worth aligning: document, item, and the first and last seed's start in both."""
+    def _seed_pairs(self, words: Words, hashes: np.ndarray) -> Iterator[_SeedPairs]:
+        """Every hit with every place of its seed in the items, in batches of whole items that bound the memory."""
         starts, seeds = self.hits(words, hashes)
-        uses = self.seed_bounds[seeds + 1] - self.seed_bounds[seeds]
-        in_item = self.seed_starts[ranges(self.seed_bounds[seeds], uses)]
-        items = np.searchsorted(self.item_bounds, in_item, side="right") - 1
-        order = np.argsort(items, kind="stable")
-        items, in_item, in_doc = items[order], in_item[order], np.repeat(starts, uses)[order]
-        docs, weights = words.owners(in_doc), np.repeat(np.where(is_rare[seeds], self.settings.common_seeds, 1), uses)
-        is_far = np.diff(in_doc, prepend=0) > self.settings.reach
-        firsts = np.flatnonzero(np.diff(items, prepend=-1) | np.diff(docs, prepend=-1) | is_far)
-        worthy = np.add.reduceat(weights[order], firsts) >= self.settings.common_seeds
-        extents = [edge.reduceat(at, firsts) for at in (in_doc, in_item) for edge in (np.minimum, np.maximum)]
-        return zip(*(column[worthy].tolist() for column in (docs[firsts], items[firsts], *extents)))
+        by_seed = np.argsort(seeds)
+        seen, first_hits, hit_counts = np.unique(seeds[by_seed], return_index=True, return_counts=True)
+        uses = self.seed_bounds[seen + 1] - self.seed_bounds[seen]
+        places = self.seed_starts[ranges(self.seed_bounds[seen], uses)]
+        by_place = np.argsort(places)
+        first_hits, hit_counts = (np.repeat(column, uses)[by_place] for column in (first_hits, hit_counts))
+        places = places[by_place]
+        owners = np.searchsorted(self.item_bounds, places, side="right") - 1
+        pairs_before = bounds_of(hit_counts)[np.searchsorted(owners, owners)]
+        for begin, end in pairwise([0, *np.flatnonzero(np.diff(pairs_before // _BATCH_PAIRS)) + 1, len(places)]):
+            hit = by_seed[ranges(first_hits[begin:end], hit_counts[begin:end])]
+            use = np.repeat(np.arange(begin, end), hit_counts[begin:end])
+            order = np.lexsort((hit, owners[use]))
+            hit, use = hit[order], use[order]
+            docs, in_doc, items = words.owners(starts[hit]), starts[hit], owners[use]
+            is_far = np.diff(in_doc, prepend=0) > self.settings.reach
+            firsts = np.flatnonzero(np.diff(items, prepend=-1) | np.diff(docs, prepend=-1) | is_far)
+            yield _SeedPairs(seeds[hit], docs, in_doc, items, places[use], firsts)
+
+    def _seeded_passages(self, pairs: _SeedPairs, is_rare: np.ndarray) -> dict[tuple[int, ...], list[list]]:
+        """The groups of seeds worth aligning, by their document and their first and last seed's start in it.
+
+        Each has its item, the worth that makes it a leak, and the first and last seed's start in the item.
+        """
+        settings, firsts, items = self.settings, pairs.firsts, pairs.items[pairs.firsts]
+        weights = np.where(is_rare[pairs.seeds], settings.common_seeds, 1)
+        worthy = np.add.reduceat(weights, firsts) >= settings.common_seeds
+        by_own_seeds = np.add.reduceat(weights * self.is_own[pairs.in_item], firsts) >= settings.common_seeds
+        lengths = self.item_bounds[items + 1] - self.item_bounds[items]
+        needed = np.maximum(settings.min_score * lengths, settings.min_words)
+        needed = np.where(by_own_seeds, np.minimum(needed, settings.enough_words), needed)
+        in_doc = [edge.reduceat(pairs.in_doc, firsts) for edge in (np.minimum, np.maximum)]
+        in_item = [edge.reduceat(pairs.in_item, firsts) for edge in (np.minimum, np.maximum)]
+        columns = (column[worthy].tolist() for column in (pairs.docs[firsts], *in_doc, items, needed, *in_item))
+        passages = defaultdict(list)
+        for doc, first, last, *group in zip(*columns):
+            passages[doc, first, last].append(group)
+        return passages
 
     def matches(self, texts: pa.Array, is_rare: np.ndarray) -> pa.Array:
         """For each text, its best alignment with every item that it leaks."""
@@ -144,21 +212,35 @@ class _ItemIndex:
             return slice(max(first - settings.reach, bounds[0]), min(end, bounds[1]))
 
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for doc, item, doc_first, doc_last, item_first, item_last in self._seeded_passages(words, hashes, is_rare):
-            length = self.item_bounds[item + 1] - self.item_bounds[item]
-            needed = min(max(settings.min_score * length, settings.min_words), settings.enough_words)
-            passage = around(doc_first, doc_last, words.bounds[doc:])
-            section = around(item_first, item_last, self.item_bounds[item:])
-            if aligned := align(self.item_words[section], hashes[passage], needed):
-                worth, start, end = aligned
+        for pairs in self._seed_pairs(words, hashes):
+            for (doc, doc_first, doc_last), groups in self._seeded_passages(pairs, is_rare).items():
+                passage = around(doc_first, doc_last, words.bounds[doc:])
                 offset = passage.start - words.bounds[doc]
-                if item not in found[doc] or worth > found[doc][item][1]:
-                    found[doc][item] = (self.item_ids[item], worth, worth / length, offset + start, offset + end)
+                sections = [self.item_words[around(*extent, self.item_bounds[item:])] for item, _, *extent in groups]
+                needed = [group[1] for group in groups]
+                for number, (worth, start, end) in _align_each(sections, hashes[passage], needed):
+                    item = groups[number][0]
+                    length = self.item_bounds[item + 1] - self.item_bounds[item]
+                    if item not in found[doc] or worth > found[doc][item][1]:
+                        found[doc][item] = (self.item_ids[item], worth, worth / length, offset + start, offset + end)
         return pa.array([list(best.values()) for best in found], pa.list_(pa.struct(_MATCH_FIELDS)))
 
 
-def _block_matches(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    index = _ItemIndex.of(items.toArrow(), settings)
+def _item_grams(items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """One row for each item and each distinct ``gram`` in it."""
+
+    def distinct_grams(texts: pa.Array) -> pa.Array:
+        words = Words.alphanumeric(texts)
+        starts, grams = words.grams(words.hashes(), settings.seed_words)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), grams.view(np.int64))
+
+    grams = items.select(over_texts(distinct_grams, "array<long>", "text").alias("grams"))
+    return grams.select(F.explode(F.array_distinct("grams")).alias("gram"))
+
+
+def _block_matches(docs: DataFrame, items: DataFrame, shared: DataFrame, settings: LeakSettings) -> DataFrame:
+    shared_grams = shared.join(_item_grams(items, settings), "gram", "left_semi").toArrow()["gram"]
+    index = _ItemIndex.of(items.toArrow(), shared_grams.to_numpy().view(np.uint64), settings)
     documents, total = document_frequencies(docs, lambda words: index.hits(words, words.hashes()), len(index.seeds))
     is_rare = documents <= max(settings.rare_share * total, settings.rare_documents)
     matches = over_texts(lambda texts: index.matches(texts, is_rare), _MATCHES, "text")
@@ -177,7 +259,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, settings: LeakSettings
     size = distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     blocks = math.ceil(size / settings.block_bytes)
     block_no = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    return union_all(_block_matches(docs, distinct.where(block_no == block), settings) for block in range(blocks))
+    sharing = _item_grams(distinct, settings).groupBy("gram").count()
+    shared = materialize(sharing.where(F.col("count") > settings.template_items).select("gram"))
+    return union_all(_block_matches(docs, distinct.where(block_no == no), shared, settings) for no in range(blocks))
 
 
 def contamination(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -68,6 +69,19 @@ def test_the_template_of_many_items_is_no_leak(spark):
     assert [(row.item_id, row.score) for row in found] == [(None, 0), (3, 1)]
 
 
+@pytest.mark.parametrize("block_bytes", [LeakSettings.block_bytes, 4000])
+def test_text_that_many_items_share_is_judged_alike_at_any_block_size(spark, block_bytes):
+    # The questions and the edited copy are made up for the test.
+    passage, template, answer = prose(8, 100), prose(7, 15), prose(2003, 20).split()
+    questions = [f"{passage} what{no} is{no} said{no} here{no} then{no}" for no in range(12)]
+    benchmark = items(spark, [*questions, *(f"{template} {prose(seed, 20)}" for seed in range(2000, 2009))])
+    edited = " ".join(word if at % 3 else "other" for at, word in enumerate(answer))
+    docs = documents(spark, [hidden(passage), hidden(template), hidden(f"{template} {edited}")])
+    matches = benchmark_matches(docs, benchmark, LeakSettings(block_bytes=block_bytes)).collect()
+    expected = [*((0, no, 100, 100 / 105, 100, 200) for no in range(12)), (2, 15, 24.5, 24.5 / 35, 100, 135)]
+    assert sorted(map(tuple, matches)) == expected
+
+
 def test_null_and_repeated_ids(spark):
     docs = frame(spark, "doc_id long, text string", [(None, ITEMS[0]), *[(1, ITEMS[1]), (2, "a")] * 2])
     assert [row.doc_id for row in drop_contaminated(docs, items(spark)).collect()] == [2, 2]
