@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents by seed and extend, even where the copies were edited.
 
 Word n-grams join the passages of a document to the items that share them. One seed that is rare in the corpus, or
-several common ones close together, earn the passage a Smith-Waterman alignment with the item. Common seeds count too
-because an item that was copied into thousands of documents has no rare ones left.
+several common ones close together, earn the passage a Smith-Waterman alignment with the item. Rarity is counted over
+distinct texts, and only where a seed strays from the others, so the many copies of an item do not hide an edited one.
 
 The join is a broadcast one, so no document is shuffled. A benchmark too large for that is searched block by block.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, find_sorted, over_texts, ranges, readable
-from shelfcast.llm.frequencies import document_frequencies
 from shelfcast.llm.words import Words
 from shelfcast.operators.keyed import union_all
 from shelfcast.sources.folders import materialize
@@ -54,7 +53,7 @@ class LeakSettings:
     min_words: int = 6
     enough_words: int = 13
     seed_words: int = 3
-    # A seed is rare if at most this share of the documents, or at most this many, hold it.
+    # A seed is rare if at most this share of the distinct texts, or at most this many, hold it as a stray.
     rare_share: float = 1e-4
     rare_documents: int = 20
     common_seeds: int = 4
@@ -182,6 +181,18 @@ class _ItemIndex:
             firsts = np.flatnonzero(np.diff(items, prepend=-1) | np.diff(docs, prepend=-1) | is_far)
             yield _SeedPairs(seeds[hit], docs, in_doc, items, places[use], firsts)
 
+    def stray_seeds(self, texts: pa.Array) -> pa.Array:
+        """For each text, the seeds that stand in a group too small to count unless one of them is rare."""
+        words, strays = Words.alphanumeric(texts), []
+        for pairs in self._seed_pairs(words, words.hashes()):
+            is_own, sizes = self.is_own[pairs.in_item], np.diff(pairs.firsts, append=len(pairs.seeds))
+            own_sizes = np.add.reduceat(is_own, pairs.firsts, dtype=np.int64)
+            together = np.where(is_own, np.repeat(own_sizes, sizes), np.repeat(sizes, sizes))
+            is_stray = together < self.settings.common_seeds
+            strays.append(np.unique(pairs.docs[is_stray] * len(self.seeds) + pairs.seeds[is_stray]))
+        docs, seeds = np.divmod(np.unique(np.concatenate(strays)), len(self.seeds))
+        return pa.ListArray.from_arrays(np.searchsorted(docs, np.arange(len(texts) + 1)), seeds)
+
     def _seeded_passages(self, pairs: _SeedPairs, is_rare: np.ndarray) -> dict[tuple[int, ...], list[list]]:
         """The groups of seeds worth aligning, by their document and their first and last seed's start in it.
 
@@ -238,11 +249,22 @@ def _item_grams(items: DataFrame, settings: LeakSettings) -> DataFrame:
     return grams.select(F.explode(F.array_distinct("grams")).alias("gram"))
 
 
+def _rare_seeds(docs: DataFrame, index: _ItemIndex) -> np.ndarray:
+    """For each seed, whether it is rare. Of a text, only its hash and its stray seeds are shuffled."""
+    strays = over_texts(index.stray_seeds, "array<long>", "text")
+    texts = docs.select(F.xxhash64(readable("text")).alias("digest"), strays.alias("seeds")).distinct()
+    # The place after the last seed counts the texts.
+    held = texts.select(F.explode(F.array_append("seeds", len(index.seeds))).alias("seed"))
+    seeds, holders = held.groupBy("seed").count().toArrow().columns
+    counts = np.zeros(len(index.seeds) + 1, np.int64)
+    counts[seeds.to_numpy()] = holders.to_numpy()
+    return counts[:-1] <= max(index.settings.rare_share * counts[-1], index.settings.rare_documents)
+
+
 def _block_matches(docs: DataFrame, items: DataFrame, shared: DataFrame, settings: LeakSettings) -> DataFrame:
     shared_grams = shared.join(_item_grams(items, settings), "gram", "left_semi").toArrow()["gram"]
     index = _ItemIndex.of(items.toArrow(), shared_grams.to_numpy().view(np.uint64), settings)
-    documents, total = document_frequencies(docs, lambda words: index.hits(words, words.hashes()), len(index.seeds))
-    is_rare = documents <= max(settings.rare_share * total, settings.rare_documents)
+    is_rare = _rare_seeds(docs, index)
     matches = over_texts(lambda texts: index.matches(texts, is_rare), _MATCHES, "text")
     return materialize(docs.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches")))
 

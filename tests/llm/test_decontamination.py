@@ -61,6 +61,15 @@ def test_an_item_copied_into_a_third_of_the_corpus_is_still_found(spark):
     assert sorted(map(tuple, matches)) == [(doc_id, 0, 40, 1, 100, 140) for doc_id in range(0, 150, 3)]
 
 
+def test_an_edited_copy_is_found_however_often_it_or_its_item_is_repeated(spark):
+    # Made up for the test: items of 18 words, and copies edited so that only two trigrams are left.
+    originals = [" ".join(f"{stem}{at}" for at in range(1, 19)) for stem in "ab"]
+    edited = [" ".join("other" if at in (3, 6, 10, 14, 17) else f"{stem}{at}" for at in range(1, 19)) for stem in "ab"]
+    texts = [*[hidden(edited[0])] * 30, hidden(edited[1]), *(hidden(originals[1], seed) for seed in range(30))]
+    matches = benchmark_matches(documents(spark, texts), items(spark, originals)).orderBy("doc_id").collect()
+    assert [(row.item_id, row.aligned_words) for row in matches] == [*[(0, 10.5)] * 30, (1, 10.5), *[(1, 18)] * 30]
+
+
 def test_the_template_of_many_items_is_no_leak(spark):
     template = prose(7, 15)
     benchmark = items(spark, [f"{template} {prose(seed, 20)}" for seed in range(2000, 2020)])
