@@ -40,7 +40,8 @@ def audit_movements(
     """Score every movement, flag anomalies and return one row with the counts and the posture.
 
     Replaces ``risk_scores`` and ``audit_log`` (JSON lines), ``anomalies`` (CSV), ``security_summary`` (JSON) and the
-    ``quarantine`` of unusable movements. If an output would hold a secret-like term, nothing is written.
+    ``quarantine`` of unusable movements. If an output would hold a secret-like term, nothing is written. For a
+    ledger of more than ``settings.plain_text_rows`` movements, the first three are compressed with gzip.
     """
     output_dir, started_at = output_dir or scratch_folder(spark), datetime.now(UTC)
     ledger = read_table(spark, data_dir, "stock_movements")
@@ -54,12 +55,13 @@ def audit_movements(
     require_no_sensitive_terms({"risk_scores": scores, "anomalies": anomalies, "audit_log": log})
 
     set_aside = write_table(ledger.where(~movements.is_usable_movement()).distinct(), f"{output_dir}/quarantine")
+    compress = profiled.count() > settings.plain_text_rows
     posture, *_ = run_together(
         spark,
         lambda: materialize(audit_log.risk_posture(risk, anomalies, set_aside, settings.anomalies)),
-        lambda: write_json_lines(scores, f"{output_dir}/risk_scores"),
-        lambda: write_csv(anomalies, f"{output_dir}/anomalies"),
-        lambda: write_json_lines(log, f"{output_dir}/audit_log"),
+        lambda: write_json_lines(scores, f"{output_dir}/risk_scores", compress),
+        lambda: write_csv(anomalies, f"{output_dir}/anomalies", compress),
+        lambda: write_json_lines(log, f"{output_dir}/audit_log", compress),
     )
     figures = posture.withColumnRenamed("total_events", "total_events_analyzed").first().asDict()
     summary = {"generated_at": started_at.isoformat(), **figures, "audit_log_path": "audit_log"}

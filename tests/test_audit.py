@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -16,7 +18,7 @@ from shelfcast.operators import audit_log, movements
 from shelfcast.operators.documents import REQUIRED_KEYS
 from shelfcast.operators.isolation import flag_anomalies
 from shelfcast.plans import audit
-from shelfcast.settings import RiskSettings
+from shelfcast.settings import RiskSettings, Settings
 from shelfcast.sources.files import read_document
 from tests.support import assert_same_rows, data_dir, frame, land, moment, table_of
 
@@ -25,6 +27,10 @@ def lines_of(folder):
     return [json.loads(line) for file in folder.glob("part-*") for line in file.read_text().splitlines()]
 
 
+def unzipped_lines(folder):
+    return [line for file in folder.glob("part-*") for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
+
+
 def test_planted_outliers_are_flagged_whatever_the_row_order(spark):
     draw = random.Random(8)
     rows = [(number, draw.gauss(0, 1), draw.gauss(0, 1)) for number in range(1000)]
@@ -102,3 +108,17 @@ def test_the_events_query_writes_every_event_to_its_log(spark, awkward_dir, tmp_
     columns = ("event_type", "severity", "movement_id", "description")
     events = audit.audit_events(spark, awkward_dir, str(tmp_path))
     assert_same_rows(spark.read.json(f"{tmp_path}/audit_log").select(*columns), events.select(*columns))
+
+
+def test_a_large_audit_replaces_plain_files_by_the_same_lines_compressed(spark, awkward_dir, tmp_path):
+    def timeless(lines):
+        return Counter(re.sub('"logged_at":"[^"]+"', "", line) for line in lines)
+
+    folders = [tmp_path / name for name in ("risk_scores", "anomalies", "audit_log")]
+    posture = audit_movements(spark, awkward_dir, str(tmp_path)).first()
+    plain = ["".join(file.read_text() for file in folder.glob("part-*")) for folder in folders]
+    large = Settings(plain_text_rows=posture.total_events - 1)
+    assert audit_movements(spark, awkward_dir, str(tmp_path), large).first() == posture
+    for folder, text in zip(folders, plain):
+        assert timeless(unzipped_lines(folder)) == timeless(text.splitlines())
+        assert sum(file.stat().st_size for file in folder.glob("part-*")) < len(text) / 3
