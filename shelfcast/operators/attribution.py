@@ -25,6 +25,7 @@ from shelfcast.operators.panel import PANEL_KEY
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PREFIX = "from_"
+_ROWS_PER_STEP = 2048
 
 
 class _Node(NamedTuple):
@@ -109,13 +110,20 @@ def _leaf_table(tree: _Tree, reached: dict[int, int], leaf: int, width: int) ->
     return tree[leaf].value * table
 
 
-def _split_tables(tree: _Tree, reached: dict[int, int], width: int) -> dict[int, np.ndarray]:
-    """The tables by the split above their leaves. Sibling leaves have the same cases, so theirs are added up."""
+def _split_tables(tree: _Tree, reached: dict[int, int], width: int) -> dict[tuple[int, ...], np.ndarray]:
+    """The tables by the splits above their leaves. Sibling leaves have the same cases, so theirs are added up.
+
+    The cases of sibling splits differ in their last bit only, so two of them share a table with both these bits.
+    """
     tables: dict[int, np.ndarray] = {}
     for number, node in tree.items():
         if node.feature is None and number > 1:
             tables[number // 2] = tables.get(number // 2, 0.0) + _leaf_table(tree, reached, number, width)
-    return tables
+    paired = {}
+    for left in [number for number in tables if number % 2 == 0 and number + 1 in tables]:
+        first, second = (tables.pop(number).reshape(-1, 2, width + 1) for number in (left, left + 1))
+        paired[left, left + 1] = (first[:, :, None] + second[:, None]).reshape(-1, width + 1)
+    return paired | {(number,): table for number, table in tables.items()}
 
 
 def shapley_values(model: DemandModel, train: DataFrame, rows: DataFrame) -> DataFrame:
@@ -136,7 +144,7 @@ def shapley_values(model: DemandModel, train: DataFrame, rows: DataFrame) -> Dat
     keys = list(PANEL_KEY)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, 2048) for whole in batches for start in range(0, whole.num_rows, 2048)):
+        for batch in batches:
             inputs = [column.to_numpy() for column in batch.columns[len(keys) :]]
             sums = np.zeros((batch.num_rows, width + 1))
             for tree, tables in zip(trees, shared.value):
@@ -144,8 +152,11 @@ def shapley_values(model: DemandModel, train: DataFrame, rows: DataFrame) -> Dat
                 for number, node in tree.items():
                     if node.feature is not None:
                         cases[number] = 2 * cases[number // 2] + (inputs[node.feature] > node.threshold)
-                for number, table in tables.items():
-                    sums += table.take(cases[number], axis=0)
+                for (number, *sibling), table in tables.items():
+                    case = 2 * cases[number] + (cases[sibling[0]] & 1) if sibling else cases[number]
+                    for start in range(0, batch.num_rows, _ROWS_PER_STEP):
+                        some = slice(start, start + _ROWS_PER_STEP)
+                        sums[some] += table.take(case[some], axis=0)
             values = [sums[:, width] + unsplit, np.full(batch.num_rows, base), *sums.T[:width]]
             yield pa.record_batch([*batch.columns[: len(keys)], *values], names=[*keys, *outputs])
 
