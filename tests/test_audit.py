@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfcast.errors import GuardError
-from shelfcast.jobs.audit import audit_movements
+from shelfcast.jobs.audit import audit_delivered_ledger, audit_movements
 from shelfcast.operators import audit_log, movements
 from shelfcast.operators.documents import REQUIRED_KEYS
 from shelfcast.operators.isolation import flag_anomalies
 from shelfcast.plans import audit
+from shelfcast.schemas import TABLES
 from shelfcast.settings import RiskSettings, Settings
 from shelfcast.sources.files import read_document
 from tests.support import assert_same_rows, data_dir, frame, land, moment, table_of
@@ -122,3 +123,13 @@ def test_a_large_audit_replaces_plain_files_by_the_same_lines_compressed(spark,
     for folder, text in zip(folders, plain):
         assert timeless(unzipped_lines(folder)) == timeless(text.splitlines())
         assert sum(file.stat().st_size for file in folder.glob("part-*")) < len(text) / 3
+
+
+def test_the_audit_of_a_large_delivery_is_compressed(spark, tmp_path):
+    records = [f"m{at},a,2024-01-0{at} 09:00:00,in,{at},PO-1234" for at in range(1, 4)]
+    (delivery := tmp_path / "deliveries" / "1").mkdir(parents=True)
+    (delivery / "stock_movements.csv").write_text("\n".join([",".join(TABLES["stock_movements"]), *records]))
+    result = audit_delivered_ledger(spark, str(delivery.parent), str(tmp_path / "out"), Settings(plain_text_rows=2))
+    assert result.select("delivered_records", "total_events").first() == (3, 3)
+    scores = map(json.loads, unzipped_lines(tmp_path / "out" / "risk_scores"))
+    assert sorted(score["movement_id"] for score in scores) == ["m1", "m2", "m3"]
