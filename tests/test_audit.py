@@ -20,7 +20,7 @@ from shelfcast.operators.isolation import flag_anomalies
 from shelfcast.plans import audit
 from shelfcast.schemas import TABLES
 from shelfcast.settings import RiskSettings, Settings
-from shelfcast.sources.files import read_document
+from shelfcast.sources.files import read_document, read_json_lines
 from tests.support import assert_same_rows, data_dir, frame, land, moment, table_of
 
 
@@ -133,3 +133,9 @@ def test_the_audit_of_a_large_delivery_is_compressed(spark, tmp_path):
     assert result.select("delivered_records", "total_events").first() == (3, 3)
     scores = map(json.loads, unzipped_lines(tmp_path / "out" / "risk_scores"))
     assert sorted(score["movement_id"] for score in scores) == ["m1", "m2", "m3"]
+
+
+def test_a_long_log_is_compressed_and_keeps_every_event_and_key(spark, awkward_dir, tmp_path):
+    events = audit.audit_events(spark, awkward_dir, str(tmp_path), plain_text_rows=10)
+    assert {tuple(json.loads(line)) for line in unzipped_lines(tmp_path / "audit_log")} == {tuple(events.columns)}
+    assert_same_rows(read_json_lines(spark, f"{tmp_path}/audit_log", events.schema), events)
