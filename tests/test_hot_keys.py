@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 from shelfcast.operators.asof import as_of_join
 from shelfcast.operators.keyed import split_hot_keys
 from shelfcast.operators.movements import RISK_COLUMNS, anomaly_features, movement_risk, profiled_movements
+from shelfcast.operators.panel import bounded_demand, demand_series, parts_metadata
 from shelfcast.operators.quantiles import higher_quantile, linear_quantile, ranked_values
 from shelfcast.operators.running import OrderedGroups
 from shelfcast.sources.tables import read_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, frame, moment, session_options
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    frame,
+    moment,
+    session_options,
+    table_of,
+)
 
 SCHEMA = "key string, place int, value double"
 
@@ -80,6 +90,19 @@ def test_busy_parts_are_scored_like_all_others(spark, awkward_dir, hot_key_rows)
     assert_matches_sql(anomaly_features(profiled).drop("moved_at"), "anomaly_features", awkward_dir)
 
 
+@pytest.mark.parametrize(("hot_key_rows", "gathered"), [(0, 10), (100, 35), (1000, 300)])
+def test_the_last_line_of_a_day_wins_and_busy_parts_are_reduced_first(spark, hot_key_rows, gathered):
+    numbers = random.Random(3).sample(range(300), 300)
+    lines = [("hot" if at >= 30 else "calm", day(at % 5), float(at), 0, None, line) for at, line in enumerate(numbers)]
+    latest = {line[:2]: line[2] for line in sorted(lines, key=lambda line: line[-1])}
+    bounded, days = bounded_demand(table_of(spark, "demand_history", lines), hot_key_rows), [*map(day, range(5))]
+    series = demand_series(bounded, parts_metadata(table_of(spark, "part_master", []))).collect()
+    assert bounded.count() == gathered
+    assert {row.part_id: (row.dates, row.quantities) for row in series} == {
+        name: (days, [latest[name, date] for date in days]) for name in ("hot", "calm")
+    }
+
+
 @pytest.mark.parametrize("bucket_days", [1, 16])
 def test_as_of_join_equals_a_search_through_all_facts(spark, bucket_days):
     draw, keys = random.Random(2), ["hot"] * 4 + ["a", "b", None]

@@ -11,7 +11,7 @@ from shelfcast.operators.boosting import DemandModel
 from shelfcast.operators.decisions import DecisionRun
 from shelfcast.operators.series_forecasts import conformal_forecast, routed_forecast
 from shelfcast.plans import audit, features, ingest
-from shelfcast.plans.inputs import CLOSED_FORM
+from shelfcast.plans.inputs import CLOSED_FORM, load_series
 from tests.support import AS_IF_LARGE, QUICK, data_dir, session_options
 
 
@@ -49,6 +49,13 @@ def test_the_ledger_is_shuffled_and_sorted_once(spark, plan_of):
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
 
 
+def test_demand_lines_are_shuffled_once_and_not_sorted_before(spark, plan_of):
+    with session_options(spark, AS_IF_LARGE):
+        plan = plan_of(load_series(spark, data_dir("sf0.001")))
+    lines = plan[plan.index("collect_list") : plan.index("demand_history.parquet")]
+    assert lines.count("Exchange") == 1 and "Sort" not in lines.partition("Exchange")[2]
+
+
 def test_unused_columns_are_not_read(spark, plan_of):
     assert columns_read(plan_of(ingest.snapshot_catalog(spark, data_dir("sf0.001")))) == {"snapshot_at", "resource"}
     assert "reference" not in columns_read(plan_of(audit.anomaly_features(spark, data_dir("sf0.001"))))
