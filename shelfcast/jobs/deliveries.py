@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.deliveries import FILE_KEY, Deliveries, ledger_rows
 from shelfcast.operators.keyed import keep_latest, latest_rows
@@ -38,7 +39,8 @@ def load_ledger_files(spark: SparkSession, deliveries_dir: str, output_dir: str
     and ``ledger_quarantine`` with the text and status of all others.
     """
     output_dir = output_dir or scratch_folder(spark)
-    rows = materialize(ledger_rows(materialize(read_deliveries(spark, deliveries_dir, f"{_LEDGER}.csv"))))
+    typed = ledger_rows(materialize(read_deliveries(spark, deliveries_dir, f"{_LEDGER}.csv")))
+    rows = materialize(typed.withColumn("record_text", F.expr("if(status = 'ok', null, record_text)")))
     refused = rows.where("status != 'ok'").select(*_RECORD_ORDER, "record_text", "status")
     run_together(
         spark,

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
 
 from shelfcast.jobs.audit import audit_delivered_ledger
 from shelfcast.jobs.deliveries import land_deliveries, load_ledger_files, validate_deliveries
+from shelfcast.operators.deliveries import FILE_KEY
+from shelfcast.operators.running import OrderedGroups
 from shelfcast.plans.audit import movement_risk
+from shelfcast.sources.csv_text import records_of_blocks
 from shelfcast.sources.files import write_csv
 from shelfcast.sources.tables import read_table
 from tests.awkward_tables import DELIVERED_FILES
-from tests.support import AS_IF_LARGE, assert_same_rows, data_dir, moment, session_options
+from tests.support import AS_IF_LARGE, assert_same_rows, data_dir, moment, session_options, table_of
 
 LEDGER = [
     (1, 1, "m1", "NA", moment(days=69, hours=2.5, microseconds=123456), "in", 1.0, 'two\r\n\n5,"lines"', "ok"),
@@ -55,6 +59,27 @@ def test_records_equal_a_walk_through_each_file(spark, awkward_dir, tmp_path, ta
     assert not validate_deliveries(spark, str(tmp_path)).isEmpty()
 
 
+def test_blocks_may_be_empty_repeated_and_cut_anywhere(spark):
+    # Made-up files: random runs of the characters that matter to CSV.
+    draw, blocks, expected = random.Random(5), [], []
+    for number in range(1500):
+        text = draw.choice(["", "\ufeff"]) + "".join(draw.choices('"",,\n\n\r \tab\u2028', k=draw.randrange(60)))
+        cuts = [0, *sorted(draw.choices(range(len(text) + 1), k=draw.randrange(15))), len(text)]
+        blocks += [(number, "a.csv", at, text[start:stop]) for at, (start, stop) in enumerate(zip(cuts, cuts[1:]))]
+        expected += [(number, "a.csv", at, *record) for at, record in enumerate(records_by_walking(text))]
+    delivered = table_of(spark, "delivery_blocks", blocks + blocks[::3])
+    with session_options(spark, AS_IF_LARGE):
+        assert_same_rows(records_of_blocks(delivered, FILE_KEY), expected)
+
+
+def test_records_are_numbered_without_sorting_their_text(spark, monkeypatch):
+    ordered, order = [], OrderedGroups.of
+    monkeypatch.setattr(OrderedGroups, "of", lambda rows, *by: ordered.extend(rows.collect()) or order(rows, *by))
+    blocks = table_of(spark, "delivery_blocks", [(1, "a.csv", at, "7,bolt\n" * 100) for at in range(3)])
+    assert sorted(row.record_no for row in records_of_blocks(blocks, FILE_KEY).collect()) == list(range(300))
+    assert len(ordered) <= 7 and "bolt" not in str(ordered)
+
+
 def test_the_ledger_is_the_same_from_blocks_and_from_files_in_any_time_zone(spark, awkward_dir, tmp_path):
     for (delivery_id, file_name), text in DELIVERED_FILES.items():
         (tmp_path / "files" / str(delivery_id)).mkdir(parents=True, exist_ok=True)
